@@ -38,7 +38,7 @@ def sql_file(module_dir: str, name: str) -> str:
 
 
 def _normalise(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float) and math.isnan(value):
         return None
