@@ -229,3 +229,13 @@ def series_preview_job(spark: SparkSession, root: str) -> DataFrame:
 
 def price_duration_percentiles_job(spark: SparkSession, root: str) -> DataFrame:
     return price_duration_percentiles(read_solution(spark, root))
+
+
+def solution_integrity_check_job(spark: SparkSession, root: str) -> DataFrame:
+    from gridlens.operators.quality import solution_integrity_check
+    return solution_integrity_check(read_solution(spark, root))
+
+
+def solution_inventory_job(spark: SparkSession, root: str) -> DataFrame:
+    from gridlens.operators.quality import solution_inventory
+    return solution_inventory(read_solution(spark, root))

@@ -25,6 +25,8 @@ JOBS = {
     "monthly_category_totals": reports.monthly_category_totals_job,
     "scenario_delta_vs_base": reports.scenario_delta_vs_base_job,
     "series_preview": reports.series_preview_job,
+    "solution_integrity_check": reports.solution_integrity_check_job,
+    "solution_inventory": reports.solution_inventory_job,
 }
 
 
@@ -79,3 +81,15 @@ def test_category_report_plan_reads_three_fact_columns(spark):
     assert "ReadSchema: struct<SeriesId:bigint,PeriodId:bigint,Value:double>" in plan
     assert "EqualTo(PhaseName,ST)" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_integrity_check_fails_on_wrong_type(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from gridlens.sources.tables import SchemaError, read_solution
+    bad = str(tmp_path / "bad")
+    for name in ("fullkeyinfo", "periods"):
+        spark.read.parquet(f"{SMALL}/{name}.parquet").write.parquet(f"{bad}/{name}.parquet")
+    (spark.read.parquet(f"{SMALL}/datapoints.parquet").withColumn("Value", F.col("Value").cast("string"))
+     .write.parquet(f"{bad}/datapoints.parquet"))
+    with pytest.raises(SchemaError):
+        reports.solution_integrity_check_job(spark, bad)
