@@ -47,18 +47,22 @@ def generation_capacity(solution: Solution, categories: Sequence[str] | None = N
 
 def category_report(solution: Solution, at: dt.datetime | None = None, categories: Sequence[str] | None = None,
                     band: int | None = None, start: dt.datetime | None = None,
-                    end: dt.datetime | None = None, solution_ids: DataFrame | None = None) -> DataFrame:
+                    end: dt.datetime | None = None,
+                    solution_ids: DataFrame | Sequence[str] | None = None) -> DataFrame:
     """Category totals per solution, label group and period, with period bounds and run stamp.
 
     ``categories`` and ``band`` narrow the series; ``start``/``end`` keep periods
     with ``start <= StartDate < end`` and are applied to the fact before summing;
-    ``solution_ids`` (one column ``SolutionId``) limits the report to some runs.
+    ``solution_ids`` (a list, or a DataFrame with a ``SolutionId`` column) limits
+    the report to some runs; a list reaches the series scan as a pushed filter.
     Groups whose PeriodId has no period row are dropped.  ``at=None`` stamps the
     local time of the query.
     """
     series = select_series(solution.fullkeyinfo, series_condition(categories=categories, band=band))
-    if solution_ids is not None:
+    if isinstance(solution_ids, DataFrame):
         series = series.join(solution_ids.select("SolutionId").distinct(), "SolutionId", "left_semi")
+    elif solution_ids is not None:
+        series = series.where(F.col("SolutionId").isin(*solution_ids))
     periods = solution.periods.select("PeriodId", "StartDate", "EndDate")
     if start is not None:
         periods = periods.where(F.col("StartDate") >= ntz_literal(start))
