@@ -164,7 +164,7 @@ def scan_run_reports(spark: SparkSession, root: str, prefix: str = "solution_dat
 
 def read_directory_mapping(spark: SparkSession, mapping_path: str) -> DataFrame:
     """The JSON directory mapping ``[{"Name": ..., "ParquetPath": ...}, ...]`` with each entry's position."""
-    text = spark.read.option("wholetext", "true").text(mapping_path)
+    text = spark.read.text(mapping_path, wholetext=True)
     entries = F.from_json("value", "array<struct<Name: string, ParquetPath: string>>")
     return text.select(F.posexplode(entries).alias("pos", "e")).select("pos", "e.Name", "e.ParquetPath")
 
