@@ -42,7 +42,8 @@ def solution_integrity_check(solution: Solution) -> DataFrame:
         F.sum(F.when(F.col("_series_ok").isNull(), F.col("_rows")).otherwise(0)).alias("orphan_series_rows"),
         F.sum(F.when(F.col("_period_ok").isNull(), F.col("_rows")).otherwise(0)).alias("orphan_period_rows"),
         F.sum("_nulls").alias("null_values"))
-    with_data = per_key.select("SeriesId").distinct().withColumn("_has_data", F.lit(True))
+    # Distinct series ids straight from the scan: deduplicated map-side, so only the ids are shuffled.
+    with_data = solution.datapoints.select("SeriesId").distinct().withColumn("_has_data", F.lit(True))
     series = (solution.fullkeyinfo.select("SolutionId", "SeriesId").join(with_data, "SeriesId", "left")
               .groupBy("SolutionId")
               .agg(F.count(F.lit(1)).alias("series"),

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridlens.sources.files import scan_run_reports
 from gridlens.sources.sinks import (
@@ -46,10 +45,8 @@ def consolidate_runs_csv(spark: SparkSession, runs_root: str, dst: str) -> str:
 
 
 def load_report_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Report CSV files read with the report schema; blank fields are NULL, malformed rows fail the job."""
-    df = scan_csv_table(spark, path, REPORT_SCHEMA)
-    strings = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
-    return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in strings else F.col(c) for c in df.columns])
+    """Report CSV files read with the report schema; blank and empty fields are NULL, malformed rows fail."""
+    return scan_csv_table(spark, path, REPORT_SCHEMA, empty_as_null=True)
 
 
 def write_membership_csv(memberships: DataFrame, folder: str) -> str:
@@ -59,3 +56,36 @@ def write_membership_csv(memberships: DataFrame, folder: str) -> str:
 
 def _report_columns() -> list[str]:
     return [part.strip().split(" ")[0] for part in REPORT_SCHEMA.split(",")]
+
+
+# Jobs over a dataset folder: write the export into a fresh shared folder and read it back.
+
+def category_report_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the category report (one zstd Parquet report per solution, CSV copy beside) and read it back."""
+    from gridlens.plans.reports import REPORT_AT, category_report
+    from gridlens.session import fresh_dir
+    from gridlens.sources.tables import read_solution
+    out = fresh_dir(spark, "category-reports")
+    path = publish_category_report(spark, category_report(read_solution(spark, root), at=REPORT_AT), out,
+                                   REPORT_AT.date(), with_csv=True)
+    return spark.read.parquet(path).select(*_report_columns())
+
+
+def detail_report_file_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the detail export as a timestamped Parquet report and read it back."""
+    from gridlens.plans.reports import detail_report
+    from gridlens.session import fresh_dir
+    from gridlens.sources.tables import read_solution
+    path = publish_detail_report(detail_report(read_solution(spark, root)), fresh_dir(spark, "detail-report"))
+    return spark.read.parquet(path)
+
+
+def membership_export_csv_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the membership export as memberships_data.csv and read the file back."""
+    from gridlens.operators.memberships import EXPORT_COLUMNS, resolve_memberships
+    from gridlens.session import fresh_dir
+    from gridlens.sources.tables import read_model_database
+    path = write_membership_csv(resolve_memberships(*read_model_database(spark, root)),
+                                fresh_dir(spark, "memberships"))
+    schema = ", ".join(f"{c} string" for c in EXPORT_COLUMNS)
+    return scan_csv_table(spark, path, schema)

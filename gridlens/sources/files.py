@@ -8,6 +8,7 @@ distributed Spark scan.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -162,20 +163,35 @@ def scan_run_reports(spark: SparkSession, root: str, prefix: str = "solution_dat
     return reader.parquet(*paths)
 
 
-def read_directory_mapping(spark: SparkSession, mapping_path: str) -> DataFrame:
-    """The JSON directory mapping ``[{"Name": ..., "ParquetPath": ...}, ...]`` with each entry's position."""
-    text = spark.read.text(mapping_path, wholetext=True)
-    entries = F.from_json("value", "array<struct<Name: string, ParquetPath: string>>")
-    return text.select(F.posexplode(entries).alias("pos", "e")).select("pos", "e.Name", "e.ParquetPath")
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        jvm = spark.sparkContext._jvm
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def directory_mapping(spark: SparkSession, mapping_path: str) -> list[tuple[str, str]]:
+    """The (Name, ParquetPath) entries of a JSON directory mapping, in file order.
+
+    The mapping is a small control file listing one folder per model, read
+    through the file system API because its name may start with a dot, which
+    Spark's file sources treat as hidden.
+    """
+    entries = json.loads(_read_text(spark, mapping_path))
+    if not isinstance(entries, list):
+        raise ValueError(f"{mapping_path}: expected a JSON array of {{Name, ParquetPath}} entries")
+    return [(e.get("Name"), e.get("ParquetPath")) for e in entries]
 
 
 def locate_model_solution(spark: SparkSession, mapping_path: str, model: str) -> str:
     """The solution folder of ``model``: the first mapping entry whose Name equals it exactly."""
-    hit = (read_directory_mapping(spark, mapping_path).where(F.col("Name") == model)
-           .agg(F.min_by("ParquetPath", "pos").alias("p")).first())
-    if hit is None or hit["p"] is None:
-        raise KeyError(f"model {model!r} not in {mapping_path}")
-    return hit["p"]
+    for name, folder in directory_mapping(spark, mapping_path):
+        if name == model:
+            return folder
+    raise KeyError(f"model {model!r} not in {mapping_path}")
 
 
 def scan_model_solution(spark: SparkSession, mapping_path: str, model: str, table: str) -> DataFrame:

@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 REPORT_ROW_GROUP_ROWS = 100_000
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 CSV_OPTIONS = {
-    "header": "true", "sep": ",", "quote": '"', "escape": '"', "nullValue": "",
+    "header": "true", "sep": ",", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": CSV_TIMESTAMP_FORMAT, "timestampFormat": CSV_TIMESTAMP_FORMAT,
 }
+# Read-side marker for NULL that never occurs in text: an unquoted blank field still reads as NULL,
+# while a quoted empty field ("") stays an empty string.
+_NO_NULL_TEXT = "\u0000"
 
 
 def report_name(day: dt.date) -> str:
@@ -110,9 +113,18 @@ def _csv_field(text: str) -> str:
     return text
 
 
-def scan_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def scan_csv_table(spark: SparkSession, path: str, schema: str, empty_as_null: bool = False,
+                   multi_line: bool = True) -> DataFrame:
     """Read CSV with an explicit schema; a malformed row fails the job instead of becoming NULLs.
 
     Blank fields read as NULL, white space is kept and blank lines are skipped.
+    A quoted empty field (``""``) reads as an empty string, so files written here
+    round-trip exactly, unless ``empty_as_null`` turns it into NULL as well.
+    ``multi_line`` allows line breaks inside quoted fields; each file is then read
+    by one task, so large exports should stay split into part files.  Turn it off
+    for files known to hold no line breaks to split them by bytes.
     """
-    return spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(path)
+    options = dict(CSV_OPTIONS, emptyValue="", multiLine=str(multi_line).lower())
+    if not empty_as_null:
+        options["nullValue"] = _NO_NULL_TEXT
+    return spark.read.options(**options).option("mode", "FAILFAST").schema(schema).csv(path)
