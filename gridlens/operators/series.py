@@ -113,3 +113,13 @@ def category_totals(series: DataFrame, datapoints: DataFrame) -> DataFrame:
     """Totals of a category's objects per solution, labels and PeriodId, before any period lookup."""
     sums, labels = group_period_sums(series, datapoints)
     return sums.join(labels, "group_id", "inner").select(*GROUP_KEYS, "PeriodId", "TotalValue")
+
+
+def with_solution_date(df: DataFrame, at: Column | None = None) -> DataFrame:
+    """Stamp every row with the run time: ``at``, or the local time of the query."""
+    return df.withColumn("SolutionDate", F.localtimestamp() if at is None else at)
+
+
+def preview_rows(df: DataFrame, n: int = 2, order_by: Sequence[str] | None = None) -> DataFrame:
+    """A quick look at a table: ``n`` rows, the first ``n`` by ``order_by`` when given (repeatable)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

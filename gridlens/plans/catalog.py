@@ -30,6 +30,26 @@ def manifest_frame(spark: SparkSession, rows=MANIFEST_ROWS) -> DataFrame:
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
+# Columns of a download manifest CSV file.
+MANIFEST_CSV_SCHEMA = "DatahubPath string, LocalPath string, Version int, SnapshotDateUtc timestamp_ntz"
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """A download manifest CSV (glob, local folder, optional version and UTC snapshot) as manifest rows.
+
+    Rows are numbered in file order.  A manifest is a short hand-written list,
+    so numbering it in one ordered pass is cheap.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from gridlens.sources.sinks import scan_csv_table
+    rows = scan_csv_table(spark, path, MANIFEST_CSV_SCHEMA, empty_as_null=True).withColumn(
+        "_pos", F.monotonically_increasing_id())
+    return rows.select(F.row_number().over(Window.orderBy("_pos")).cast("int").alias("manifest_row"),
+                       F.col("DatahubPath").alias("glob"), F.col("LocalPath").alias("local_folder"),
+                       F.col("Version").alias("version"), F.col("SnapshotDateUtc").alias("snapshot"))
+
+
 def catalog_search_job(spark: SparkSession, root: str) -> DataFrame:
     return C.catalog_search(read_table(spark, root, "catalog_entries"), SEARCH_GLOBS)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +83,47 @@ def _is_partition_dir(name: str) -> bool:
     return bool(_PARTITION_DIR.match(name))
 
 
+# The tables a solution folder holds, one subfolder each.
+STANDARD_TABLES = (
+    "aggregatedseries", "attribute", "attributedata", "category", "class", "classgroup", "collection", "config",
+    "customcolumn", "data", "fullkeyinfo", "membershipinfo", "memoobject", "object", "objectmeta", "period",
+    "phase", "property", "sampleweight", "unit",
+)
+
+
+def _table_frame(spark: SparkSession, folder: str) -> DataFrame:
+    has_parts = any(e.is_dir and _is_partition_dir(e.name) for e in list_dir(spark, folder))
+    return scan_partitioned_data(spark, folder) if has_parts else scan_parquet_tree(spark, folder)
+
+
+def register_solution_views(spark: SparkSession, root: str, tables: Sequence[str] = STANDARD_TABLES,
+                            persistent: bool = False) -> list[str]:
+    """One view per named table folder that exists below ``root``; returns the names registered.
+
+    Temporary views replace earlier ones of the same name and see the files as
+    listed now (register again, or refresh, after new files arrive).  With
+    ``persistent`` each table becomes an external table in the session catalog
+    over the same folder, so later sessions sharing the metastore can query it.
+    """
+    fs, _ = _fs(spark, root)
+    done = []
+    for table in tables:
+        folder = f"{root.rstrip('/')}/{table}"
+        if not fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)):
+            continue
+        if persistent:
+            partitioned = any(e.is_dir and _is_partition_dir(e.name) for e in list_dir(spark, folder))
+            lookup = "" if partitioned else ", recursiveFileLookup 'true', pathGlobFilter '*.parquet'"
+            spark.sql(f"DROP TABLE IF EXISTS `{table}`")
+            spark.sql(f"CREATE TABLE `{table}` USING parquet OPTIONS (path '{folder}'{lookup})")
+            if partitioned:
+                spark.catalog.recoverPartitions(table)
+        else:
+            _table_frame(spark, folder).createOrReplaceTempView(f"`{table}`")
+        done.append(table)
+    return done
+
+
 def discover_tables(spark: SparkSession, root: str) -> dict[str, str]:
     """View name -> folder for every folder of a solution that holds a table.
 
@@ -120,9 +161,7 @@ def discover_solution_views(spark: SparkSession, root: str) -> DataFrame:
     tables = discover_tables(spark, root)
     counts = []
     for view, folder in sorted(tables.items()):
-        has_parts = any(e.is_dir and _is_partition_dir(e.name) for e in list_dir(spark, folder))
-        df = scan_partitioned_data(spark, folder) if has_parts else scan_parquet_tree(spark, folder)
-        df.createOrReplaceTempView(f"`{view}`")
+        _table_frame(spark, folder).createOrReplaceTempView(f"`{view}`")
         counts.append(spark.table(f"`{view}`").agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(view).alias("view_name"), "row_count"))
     if not counts:

@@ -145,3 +145,42 @@ def test_file_inventory_checksums(spark, tmp_path):
     got = {r.rel_path: (r.size_bytes, r.checksum) for r in scan_file_inventory(spark, str(tmp_path / "d")).collect()}
     assert got == {"a.csv": (8, hashlib.sha256(b"x,y\n1,2\n").hexdigest()),
                    "e/b.bin": (256, hashlib.sha256(bytes(range(256))).hexdigest())}
+
+
+def test_register_named_views_temporary_and_persistent(spark, tmp_path):
+    root = tmp_path / "sol"
+    spark.range(3).write.parquet(str(root / "period" / "nested"))
+    spark.range(4).withColumn("dataFileId", F.col("id") % 2).write.partitionBy("dataFileId").parquet(
+        str(root / "data"))
+    assert files.register_solution_views(spark, str(root)) == ["data", "period"]
+    assert spark.table("period").count() == 3 and spark.table("data").count() == 4
+    assert files.register_solution_views(spark, str(root), ("data",), persistent=True) == ["data"]
+    assert spark.sql("SELECT count(*) FROM spark_catalog.default.data").first()[0] == 4
+    spark.sql("DROP TABLE spark_catalog.default.data")
+
+
+def test_manifest_csv_rows(spark, tmp_path):
+    from gridlens.plans.catalog import read_manifest
+    path = tmp_path / "manifest.csv"
+    path.write_text("DatahubPath,LocalPath,Version,SnapshotDateUtc\n"
+                    "Projects/*/Scripts/*.py,./scripts,,\n"
+                    "Projects/**/Models/*.xml,./models,,2026-01-01 00:00:00\n"
+                    "Projects/**/Inputs/**,./inputs,0,\n")
+    got = [tuple(r) for r in read_manifest(spark, str(path)).orderBy("manifest_row").collect()]
+    from gridlens.plans.catalog import MANIFEST_ROWS
+    assert got == [tuple(r) for r in MANIFEST_ROWS]
+
+
+def test_membership_export_from_sqlite_equals_parquet(spark, tmp_path):
+    from gridlens.operators.memberships import resolve_memberships
+    from gridlens.sources.sqlite import read_model_database_sqlite
+    from gridlens.sources.tables import read_model_database
+    db = tmp_path / "model.db"
+    con = sqlite3.connect(db)
+    parquet = read_model_database(spark, ODD)
+    for name, df in zip(("t_membership", "t_object", "t_collection", "t_class"), parquet):
+        pdf = df.toPandas()
+        pdf.to_sql(name, con, index=False)
+    con.close()
+    got = resolve_memberships(*read_model_database_sqlite(spark, str(db)))
+    assert_same_rows(spark_rows(got), spark_rows(resolve_memberships(*parquet)))
