@@ -161,7 +161,7 @@ def catalog_upload_actions(local: DataFrame, entries: DataFrame, versions: DataF
                           F.coalesce(F.col("_latest_version") + 1, F.lit(0)))
                    .when(F.col("action") == "create", F.lit(0)))
     return j.select("local_root", "rel_path", "path", "action", new_version.cast("int").alias("new_version"),
-                    "checksum", "size_bytes", "modified_at")
+                    "checksum", "size_bytes", "modified_at", F.col("_latest_version").alias("latest_version"))
 
 
 def upload_errors(actions: DataFrame) -> DataFrame:
@@ -174,35 +174,34 @@ def catalog_upload_apply(local: DataFrame, entries: DataFrame, versions: DataFra
     """The catalog after one upload round.
 
     When several mirrors offer a path, the latest ``modified_at`` wins, ties to the
-    smallest ``local_root``.  Applying the same round again changes nothing: each
-    applied file is then identical to the latest version and is skipped.
+    smallest ``local_root``.  Each applied upload names the version row it writes:
+    a new version for create, new_version and undelete_new_version, the latest
+    version for overwrite.  One full outer join per table then applies every
+    change at once.  Applying the same round again changes nothing: each applied
+    file is then identical to the latest version and is skipped.
     """
     actions = catalog_upload_actions(local, entries, versions)
     pick = Window.partitionBy("path").orderBy(F.col("modified_at").desc(), F.col("local_root").asc())
-    chosen = (actions.withColumn("_rn", F.row_number().over(pick)).where(F.col("_rn") == 1)
-              .drop("_rn").where(F.col("action") != "skip"))
-    created = chosen.where(F.col("action") == "create").select(
-        "path", F.lit(True).alias("is_versioned"), F.lit(False).alias("is_deleted"),
-        F.col("modified_at").alias("created_at"))
-    changes = chosen.select("path", F.col("action").alias("_action"))
-    next_entries = (entries.join(changes, "path", "left")
-                    .withColumn("is_deleted", F.when(F.col("_action").isin(*ACTIONS_CLEARING_DELETE), F.lit(False))
-                                .otherwise(F.col("is_deleted")))
-                    .select("path", "is_versioned", "is_deleted", "created_at")
-                    .unionByName(created))
-    base = distinct_versions(versions)
-    overwrites = (chosen.where(F.col("action") == "overwrite")
-                  .select("path", F.col("checksum").alias("_new_checksum"), F.col("size_bytes").alias("_new_size")))
-    latest_numbers = latest_versions(base).select("path", F.col("version").alias("_latest"))
-    rewritten = (base.join(overwrites, "path", "left").join(latest_numbers, "path", "left")
-                 .withColumn("_hit", F.col("_new_checksum").isNotNull() & (F.col("version") == F.col("_latest")))
-                 .select("path", "version", "committed_at",
-                         F.when(F.col("_hit"), F.col("_new_checksum")).otherwise(F.col("checksum")).alias("checksum"),
-                         F.when(F.col("_hit"), F.col("_new_size")).otherwise(F.col("size_bytes")).alias("size_bytes")))
-    added = (chosen.where(F.col("action").isin("create", *ACTIONS_WITH_NEW_VERSION))
-             .select("path", F.col("new_version").alias("version"), F.col("modified_at").alias("committed_at"),
-                     "checksum", "size_bytes"))
-    return CatalogState(next_entries, rewritten.unionByName(added))
+    target = (F.when(F.col("action").isin("create", *ACTIONS_WITH_NEW_VERSION), F.col("new_version"))
+              .when(F.col("action") == "overwrite", F.col("latest_version")))
+    chosen = (actions.withColumn("_rn", F.row_number().over(pick))
+              .where((F.col("_rn") == 1) & (F.col("action") != "skip"))
+              .select("path", F.col("action").alias("_action"), F.col("checksum").alias("_checksum"),
+                      F.col("size_bytes").alias("_size"), F.col("modified_at").alias("_at"),
+                      target.cast("int").alias("version")))
+    next_entries = (entries.join(chosen.select("path", "_action", "_at"), "path", "full_outer")
+                    .select("path",
+                            F.coalesce(F.col("is_versioned"), F.lit(True)).alias("is_versioned"),
+                            F.when(F.col("_action").isin("create", *ACTIONS_CLEARING_DELETE), F.lit(False))
+                            .otherwise(F.col("is_deleted")).alias("is_deleted"),
+                            F.coalesce(F.col("created_at"), F.col("_at")).alias("created_at")))
+    writes = chosen.where(F.col("version").isNotNull()).drop("_action")
+    changed = F.col("_checksum").isNotNull()
+    next_versions = (distinct_versions(versions).join(writes, ["path", "version"], "full_outer")
+                     .select("path", "version", F.coalesce(F.col("committed_at"), F.col("_at")).alias("committed_at"),
+                             F.when(changed, F.col("_checksum")).otherwise(F.col("checksum")).alias("checksum"),
+                             F.when(changed, F.col("_size")).otherwise(F.col("size_bytes")).alias("size_bytes")))
+    return CatalogState(next_entries, next_versions)
 
 
 def catalog_state_summary(state: CatalogState) -> DataFrame:

@@ -38,40 +38,32 @@ def _order_key():
     return F.struct(F.col("observed_at"), F.col("seq"))
 
 
-def first_terminal(polls: DataFrame) -> DataFrame:
-    """Per simulation, the (observed_at, seq) of its first terminal poll."""
-    return (polls.where(is_terminal(F.col("status")))
-            .groupBy("simulation_id")
-            .agg(F.min(_order_key()).alias("_stop")))
-
-
-def mark_changes(polls: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
-    """Flag each poll whose status differs from the previous poll of its simulation.
-
-    The previous poll is found inside the poll's time slice with ``lag``; for the
-    first poll of a slice it is the last status of the nearest earlier slice,
-    taken from a summary with one row per (simulation, slice).
+def run_status_changes(log: DataFrame, bucket: str = DEFAULT_BUCKET, keep: list[str] | None = None) -> DataFrame:
+    """First status and every change per simulation, up to and including its first terminal status.
+
+    One shuffle of the polls, by (simulation, time slice of ``bucket`` width).
+    Inside a slice, ``lag`` gives each poll its predecessor; copies of a poll sit
+    next to it in that order and are dropped there.  A small per-slice summary
+    (last status, earliest terminal poll) is ordered per simulation to give each
+    slice the status before it and each simulation its stop point, and is joined
+    back once.
     """
-    sliced = polls.withColumn("_slice", F.date_trunc(bucket, F.col("observed_at")))
+    sliced = log.withColumn("_slice", F.date_trunc(bucket, F.col("observed_at")))
     inside = Window.partitionBy("simulation_id", "_slice").orderBy("observed_at", "seq")
-    sliced = sliced.withColumn("_prev", F.lag("status").over(inside))
-    summary = (sliced.groupBy("simulation_id", "_slice")
-               .agg(F.max_by("status", _order_key()).alias("_last")))
-    before = summary.withColumn(
-        "_prev_slice", F.lag("_last").over(Window.partitionBy("simulation_id").orderBy("_slice"))
-    ).select("simulation_id", "_slice", "_prev_slice")
-    joined = sliced.join(before, ["simulation_id", "_slice"], "inner")
+    ordered = (sliced.withColumn("_prev", F.lag("status").over(inside))
+               .withColumn("_prev_seq", F.lag("seq").over(inside)))
+    terminal_key = F.when(is_terminal(F.col("status")), _order_key())
+    summary = (ordered.groupBy("simulation_id", "_slice")
+               .agg(F.max_by("status", _order_key()).alias("_last"), F.min(terminal_key).alias("_term")))
+    per_sim = Window.partitionBy("simulation_id")
+    before = summary.select(
+        "simulation_id", "_slice",
+        F.lag("_last").over(per_sim.orderBy("_slice")).alias("_prev_slice"),
+        F.min("_term").over(per_sim).alias("_stop"))
     prev = F.coalesce(F.col("_prev"), F.col("_prev_slice"))
-    return joined.withColumn("_change", prev.isNull() | (F.col("status") != prev)).drop(
-        "_prev", "_prev_slice", "_slice")
-
-
-def run_status_changes(log: DataFrame, bucket: str = DEFAULT_BUCKET, keep: list[str] | None = None) -> DataFrame:
-    """First status and every change per simulation, up to and including its first terminal status."""
-    polls = distinct_polls(log)
-    marked = mark_changes(polls, bucket).where(F.col("_change"))
-    stops = first_terminal(polls)
-    kept = (marked.join(stops, "simulation_id", "left")
+    kept = (ordered.join(before, ["simulation_id", "_slice"], "inner")
+            .where(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq")))
+            .where(prev.isNull() | (F.col("status") != prev))
             .where(F.col("_stop").isNull() | (_order_key() <= F.col("_stop"))))
     return kept.select(*CHANGE_COLUMNS, *(keep or []))
 
@@ -105,10 +97,14 @@ def successful_solutions(current: DataFrame, root: str = "/data/solutions") -> D
 
 
 def finished_execution_solutions(current: DataFrame, root: str = "/data/solutions") -> DataFrame:
-    """The successful solutions of executions whose simulations have all finished."""
-    done = execution_progress(current).where(F.col("finished")).select("execution_id")
-    return (successful_solutions(current, root).join(done, "execution_id", "left_semi")
-            .select("execution_id", "simulation_id", "solution_id", "download_dir"))
+    """The successful solutions of executions whose simulations have all finished.
+
+    The pending count of each execution is a window over its few simulations, so
+    the current-status table is read once.
+    """
+    pending = F.count_if(~F.col("finished")).over(Window.partitionBy("execution_id"))
+    done = current.withColumn("_pending", pending).where(F.col("_pending") == 0)
+    return successful_solutions(done, root).select("execution_id", "simulation_id", "solution_id", "download_dir")
 
 
 def new_runs(log: DataFrame, before: dt.datetime, after: dt.datetime) -> DataFrame:
@@ -123,12 +119,12 @@ def new_runs(log: DataFrame, before: dt.datetime, after: dt.datetime) -> DataFra
 
 def run_status_durations(changes: DataFrame) -> DataFrame:
     """Seconds from a simulation's first observation to its first terminal status; finished runs only."""
-    starts = (changes.groupBy("simulation_id")
-              .agg(F.min_by("execution_id", _order_key()).alias("execution_id"),
-                   F.min("observed_at").alias("first_seen")))
-    ends = (changes.where(is_terminal(F.col("status"))).groupBy("simulation_id")
-            .agg(F.min_by(F.struct("observed_at", "status"), _order_key()).alias("t")))
-    done = starts.join(ends, "simulation_id", "inner")
+    terminal_key = F.when(is_terminal(F.col("status")), _order_key())
+    per_sim = (changes.groupBy("simulation_id")
+               .agg(F.min_by("execution_id", _order_key()).alias("execution_id"),
+                    F.min("observed_at").alias("first_seen"),
+                    F.min_by(F.struct("observed_at", "status"), terminal_key).alias("t")))
+    done = per_sim.where(F.col("t").isNotNull())
     micros = F.timestamp_diff("MICROSECOND", F.col("first_seen"), F.col("t.observed_at"))
     return done.select("simulation_id", "execution_id", "first_seen", F.col("t.observed_at").alias("finished_at"),
                        F.col("t.status").alias("final_status"), (micros / 1e6).alias("seconds"))

@@ -21,6 +21,7 @@ from gridlens.operators.series import (
     SERIES_COLUMNS, category_totals, fact_values, group_period_sums, join_series_values, restrict_periods,
     select_series, series_condition,
 )
+from gridlens.session import ensure_checkpoint_dir
 from gridlens.sources.tables import Solution, read_solution, read_table
 
 REPORT_COLUMNS = [*GROUP_KEYS, "StartDate", "EndDate", "SolutionDate", "TotalValue"]
@@ -115,12 +116,15 @@ def scenario_delta_vs_base(category_months: DataFrame, base: str = BASE_SOLUTION
     """Each scenario run's monthly totals by category against the base run.
 
     One row per scenario solution and (category, month) found in that solution or
-    in the base.  The base side is one solution's categories x months, a size
-    fixed by the fuel list and the simulated horizon, so it is broadcast; the
-    scenario side is never shuffled for the product.
+    in the base.  The monthly totals are computed once and checkpointed to the
+    shared folder (they are read four times below, and are small: solutions x
+    categories x months).  The base side is one solution's categories x months,
+    a size fixed by the fuel list and the simulated horizon, so it is broadcast;
+    the scenario side is never shuffled for the product.
     """
+    ensure_checkpoint_dir(category_months.sparkSession)
     totals = category_months.where(F.col("PropertyName") == prop).select(
-        "SolutionId", "ChildObjectCategoryName", "Month", "Total")
+        "SolutionId", "ChildObjectCategoryName", "Month", "Total").checkpoint()
     base_rows = totals.where(F.col("SolutionId") == base).select(
         "ChildObjectCategoryName", "Month", F.col("Total").alias("base_total"))
     scenarios = totals.where(F.col("SolutionId") != base)
