@@ -233,11 +233,10 @@ def catalog_resolve_manifest(entries: DataFrame, versions: DataFrame, manifest:
     Per manifest row and live matching path: a pinned version if it exists, else
     the largest version committed at or before the snapshot, else the largest
     version; NULL version when nothing qualifies.  The manifest is a short list of
-    parameters and is broadcast.
+    parameters and is broadcast; paths meet patterns through their folders.
     """
     live = entries.where(~F.col("is_deleted")).select("path")
-    m = manifest.withColumn("_regex", regex_column(F.col("glob")))
-    matched = live.join(F.broadcast(m), F.regexp_like(F.col("path"), F.col("_regex")), "inner").drop("_regex")
+    matched = anchored_glob_join(F.broadcast(manifest), "glob", live, "path")
     cands = matched.join(distinct_versions(versions).select(
         "path", F.col("version").alias("_v"), F.col("checksum").alias("_c"), F.col("committed_at").alias("_t")),
         "path", "inner")

@@ -10,6 +10,8 @@ hot parent's partition when a lookup is too large to broadcast.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,8 +63,9 @@ def membership_ancestors(memberships: DataFrame, objects: DataFrame, max_depth:
 
     Breadth-first: each round joins the newest pairs to the edges once more and
     keeps only pairs not found before, so a cycle ends the search instead of
-    looping.  Each round's result is checkpointed to the shared folder, which
-    keeps the plan short and lets a lost executor recompute from the last round.
+    looping.  Each round's new pairs are checkpointed to the shared folder once
+    and never rewritten; the plan stays short and a lost executor recomputes
+    from the last round.
     The number of rounds is the depth of the graph, not the number of rows.
     """
     ensure_checkpoint_dir(objects.sparkSession)
@@ -73,21 +76,21 @@ def membership_ancestors(memberships: DataFrame, objects: DataFrame, max_depth:
              .join(ids.withColumnRenamed("object_id", "child"), "child", "left_semi")
              .distinct()
              .checkpoint())
-    found = edges.select(F.col("child").alias("object_id"), F.col("parent").alias("ancestor_id"),
+    level = edges.select(F.col("child").alias("object_id"), F.col("parent").alias("ancestor_id"),
                          F.lit(1).alias("depth")).checkpoint()
-    frontier = found
-    depth = 1
-    while max_depth is None or depth < max_depth:
-        step = (frontier.select("object_id", F.col("ancestor_id").alias("child"))
+    levels = [level]
+    while max_depth is None or len(levels) < max_depth:
+        known = reduce(DataFrame.unionByName, [lv.select("object_id", "ancestor_id") for lv in levels])
+        step = (level.select("object_id", F.col("ancestor_id").alias("child"))
                 .join(edges, "child", "inner")
                 .select("object_id", F.col("parent").alias("ancestor_id"))
                 .distinct()
-                .join(found.select("object_id", "ancestor_id"), ["object_id", "ancestor_id"], "left_anti")
-                .withColumn("depth", F.lit(depth + 1))
+                .join(known, ["object_id", "ancestor_id"], "left_anti")
+                .withColumn("depth", F.lit(len(levels) + 1))
                 .checkpoint())
         if step.isEmpty():
             break
-        found = found.unionByName(step).checkpoint()
-        frontier = step
-        depth += 1
+        levels.append(step)
+        level = step
+    found = reduce(DataFrame.unionByName, levels)
     return found.select("object_id", "ancestor_id", F.col("depth").cast("int"))

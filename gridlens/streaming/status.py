@@ -120,9 +120,17 @@ class StatusStreamTables:
         finally:
             touched.unpersist()
 
+    def _buckets(self, touched: DataFrame) -> list[int]:
+        # At most LOG_BUCKETS small integers.
+        return [r.bucket for r in touched.select("bucket").distinct().collect()]
+
+    def _earlier(self, spark: SparkSession, table: str, batch_id: int, touched: DataFrame) -> DataFrame | None:
+        """Rows of ``table`` written by earlier batches, in the touched simulations' buckets only."""
+        earlier = read_versions(spark, self.path(table), batch_id - 1)
+        return None if earlier is None else earlier.where(F.col("bucket").isin(self._buckets(touched)))
+
     def _history(self, spark: SparkSession, touched: DataFrame, batch_id: int) -> DataFrame:
-        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
-        log = read_versions(spark, self.path("log"), batch_id).where(F.col("bucket").isin(buckets))
+        log = read_versions(spark, self.path("log"), batch_id).where(F.col("bucket").isin(self._buckets(touched)))
         return log.join(touched.select("simulation_id"), "simulation_id", "left_semi").select(
             *STATUS_SCHEMA.fieldNames())
 
@@ -132,31 +140,39 @@ class StatusStreamTables:
             self._write(runs.run_status_changes(history), "changes", batch_id)
         current = None
         if {"current", "progress", "reports"} & set(self.outputs):
-            current = runs.run_current_status(history)
-            self._write(current, "current", batch_id)
+            current = runs.run_current_status(history).withColumn("ebucket", _bucket(F.col("execution_id")))
+            self._write(current, "current", batch_id, ["ebucket"])
+            current = current.drop("ebucket")
         if "progress" in self.outputs:
-            all_current = read_versions(spark, self.path("current"), batch_id)
-            executions = read_versions(spark, self.path("current"), batch_id).join(
-                touched.select("simulation_id"), "simulation_id", "left_semi").select("execution_id").distinct()
-            affected = latest_by_key(all_current.join(executions, "execution_id", "left_semi"), ["simulation_id"])
-            self._write(runs.execution_progress(affected), "progress", batch_id)
+            executions = history.select("execution_id").distinct().withColumn(
+                "ebucket", _bucket(F.col("execution_id"))).cache()
+            try:
+                ebuckets = [r.ebucket for r in executions.select("ebucket").distinct().collect()]
+                members = (read_versions(spark, self.path("current"), batch_id)
+                           .where(F.col("ebucket").isin(ebuckets))
+                           .join(executions.select("execution_id"), "execution_id", "left_semi"))
+                latest = latest_by_key(members, ["simulation_id"]).drop("ebucket")
+                self._write(runs.execution_progress(latest), "progress", batch_id)
+            finally:
+                executions.unpersist()
         if "announced" in self.outputs:
-            firsts = (history.join(touched.select("simulation_id"), "simulation_id", "left_semi")
-                      .groupBy("simulation_id")
+            firsts = (history.groupBy("simulation_id")
                       .agg(F.min_by("execution_id", F.struct("received_at", "seq")).alias("execution_id"),
-                           F.min("received_at").alias("first_received_at")))
-            earlier = read_versions(spark, self.path("announced"), batch_id - 1)
+                           F.min("received_at").alias("first_received_at"))
+                      .withColumn("bucket", _bucket(F.col("simulation_id"))))
+            earlier = self._earlier(spark, "announced", batch_id, touched)
             if earlier is not None:
                 firsts = firsts.join(earlier.select("simulation_id"), "simulation_id", "left_anti")
-            self._write(firsts, "announced", batch_id)
+            self._write(firsts, "announced", batch_id, ["bucket"])
         if "reports" in self.outputs:
-            self._collect_reports(spark, current, batch_id)
+            self._collect_reports(spark, current, touched, batch_id)
 
-    def _collect_reports(self, spark: SparkSession, current: DataFrame, batch_id: int) -> None:
+    def _collect_reports(self, spark: SparkSession, current: DataFrame, touched: DataFrame, batch_id: int) -> None:
         ready = (current.where(F.col("status") == SUCCESS_STATUS)
                  .select("simulation_id", F.get(F.col("solution_ids"), 0).alias("SolutionId"))
-                 .where(F.col("SolutionId").isNotNull()))
-        earlier = read_versions(spark, self.path("collected"), batch_id - 1)
+                 .where(F.col("SolutionId").isNotNull())
+                 .withColumn("bucket", _bucket(F.col("simulation_id"))))
+        earlier = self._earlier(spark, "collected", batch_id, touched)
         if earlier is not None:
             ready = ready.join(earlier.select("simulation_id"), "simulation_id", "left_anti")
         ready = ready.cache()
@@ -165,7 +181,7 @@ class StatusStreamTables:
             report = self.report_for(solutions)
             rows = ready.join(report, "SolutionId", "inner")
             self._write(rows.select("simulation_id", *report.columns), "reports", batch_id)
-            self._write(ready, "collected", batch_id)
+            self._write(ready, "collected", batch_id, ["bucket"])
         finally:
             ready.unpersist()
 
@@ -184,7 +200,8 @@ def status_changes_table(spark: SparkSession, tables: StatusStreamTables) -> Dat
 
 
 def current_status_table(spark: SparkSession, tables: StatusStreamTables) -> DataFrame:
-    return read_keyed_table(spark, tables.path("current"), ["simulation_id"], runs.CURRENT_COLUMNS)
+    versions = read_versions(spark, tables.path("current")).drop("ebucket")
+    return latest_by_key(versions, ["simulation_id"]).select(*runs.CURRENT_COLUMNS)
 
 
 def execution_progress_table(spark: SparkSession, tables: StatusStreamTables) -> DataFrame:
