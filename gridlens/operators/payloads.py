@@ -9,15 +9,21 @@ is a folder glob.
 
 from __future__ import annotations
 
+import sys
 import json
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.operators.catalog import anchored_glob_join, distinct_versions, latest_versions
 
+# The Python code here runs on executors; ship it with each task by value so the
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FILE_TYPE = T.StructType([T.StructField("Path", T.StringType()), T.StructField("Version", T.IntegerType())])
 TASK_TYPE = T.StructType([
     T.StructField("Name", T.StringType()), T.StructField("TaskType", T.StringType()),

@@ -13,12 +13,18 @@ Usage::
 
 from __future__ import annotations
 
+import sys
 import sqlite3
 from urllib.parse import quote
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+# The Python code here runs on executors; ship it with each task by value so the
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # SQLite declared type affinity -> Spark SQL type.
 _AFFINITY = (("INT", "bigint"), ("CHAR", "string"), ("CLOB", "string"), ("TEXT", "string"),
              ("BLOB", "binary"), ("REAL", "double"), ("FLOA", "double"), ("DOUB", "double"))
