@@ -123,3 +123,12 @@ def with_solution_date(df: DataFrame, at: Column | None = None) -> DataFrame:
 def preview_rows(df: DataFrame, n: int = 2, order_by: Sequence[str] | None = None) -> DataFrame:
     """A quick look at a table: ``n`` rows, the first ``n`` by ``order_by`` when given (repeatable)."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def project_report(df: DataFrame, columns: Sequence[str | Column],
+                   constants: dict[str, object] | None = None) -> DataFrame:
+    """Pick, order and rename report columns, then append constant columns (for example an empty name)."""
+    out = df.select(*columns)
+    for name, value in (constants or {}).items():
+        out = out.withColumn(name, F.lit(value))
+    return out

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.dates import month_start, ntz_literal
 from gridlens.operators.series import (
-    DEFAULT_FUEL_CATEGORIES, DETAIL_PROPERTIES, GENERATION_PROPERTIES, GROUP_KEYS, REPORT_LABELS,
-    SERIES_COLUMNS, category_totals, fact_values, group_period_sums, join_series_values, restrict_periods,
-    select_series, series_condition,
+    DEFAULT_FUEL_CATEGORIES, DETAIL_PROPERTIES, GROUP_KEYS, SERIES_COLUMNS, category_totals, fact_values,
+    group_period_sums, join_series_values, restrict_periods, select_series, series_condition,
 )
 from gridlens.session import ensure_checkpoint_dir
 from gridlens.sources.tables import Solution, read_solution, read_table
