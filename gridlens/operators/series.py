@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The fifteen series labels a category report keeps, in report order.
@@ -81,32 +81,34 @@ def restrict_periods(datapoints: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def series_groups(series: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give each category group a compact numeric id: the smallest SeriesId in it.
+    """Label each series with its category group, and give each group a compact id.
 
-    Returns ``(keymap, labels)``: SeriesId → group_id for the fact join, and one
-    row of labels per group.  Summing by ``(group_id, PeriodId)`` shuffles two
-    longs and a double per row instead of sixteen label strings; the labels are
-    joined back once per group and period.  NULL labels group together, as in
-    GROUP BY.
+    Returns ``(series_labels, groups)``: SeriesId with its labels packed in one
+    struct, and one row per group with its id (the smallest SeriesId in it) and
+    labels.  The ids come from an aggregate with partial aggregation, so a group
+    holding most series is no hot spot.  A struct is never NULL, so NULL labels
+    match each other, as they group together in GROUP BY.
     """
-    keyed = series.select("SeriesId", *GROUP_KEYS).withColumn(
-        "group_id", F.min("SeriesId").over(Window.partitionBy(*GROUP_KEYS)))
-    keymap = keyed.select("SeriesId", "group_id")
-    labels = keyed.where(F.col("SeriesId") == F.col("group_id")).select("group_id", *GROUP_KEYS)
-    return keymap, labels
+    series_labels = series.select("SeriesId", F.struct(*GROUP_KEYS).alias("_labels"))
+    groups = series_labels.groupBy("_labels").agg(F.min("SeriesId").alias("group_id"))
+    return series_labels, groups
 
 
 def group_period_sums(series: DataFrame, datapoints: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sum Value by category group and PeriodId; returns ``(sums, labels)``.
 
-    ``sum`` skips NULL values and gives NULL for a group whose values are all NULL.
-    Partial sums are taken before the shuffle.
+    Each value meets its series (on SeriesId) and then its group (on the label
+    struct; one row per group, small enough to broadcast), so the sum shuffles
+    two longs and a partial sum per group and period instead of sixteen label
+    strings.  ``sum`` skips NULL values and gives NULL for a group whose values
+    are all NULL.  Labels are joined back once per group and period.
     """
-    keymap, labels = series_groups(series)
-    sums = (fact_values(datapoints).join(keymap, "SeriesId", "inner")
+    series_labels, groups = series_groups(series)
+    sums = (fact_values(datapoints).join(series_labels, "SeriesId", "inner")
+            .join(groups, "_labels", "inner")
             .groupBy("group_id", "PeriodId")
             .agg(F.sum("Value").alias("TotalValue")))
-    return sums, labels
+    return sums, groups.select("group_id", "_labels.*")
 
 
 def category_totals(series: DataFrame, datapoints: DataFrame) -> DataFrame:
