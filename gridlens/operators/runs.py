@@ -99,12 +99,13 @@ def successful_solutions(current: DataFrame, root: str = "/data/solutions") -> D
 def finished_execution_solutions(current: DataFrame, root: str = "/data/solutions") -> DataFrame:
     """The successful solutions of executions whose simulations have all finished.
 
-    The pending count of each execution is a window over its few simulations, so
-    the current-status table is read once.
+    Progress is an aggregate per execution (partial aggregation, so one very
+    large execution is no hot spot); its finished executions then filter the
+    successful simulations with a semi-join.
     """
-    pending = F.count_if(~F.col("finished")).over(Window.partitionBy("execution_id"))
-    done = current.withColumn("_pending", pending).where(F.col("_pending") == 0)
-    return successful_solutions(done, root).select("execution_id", "simulation_id", "solution_id", "download_dir")
+    done = execution_progress(current).where(F.col("finished")).select("execution_id")
+    return (successful_solutions(current, root).join(done, "execution_id", "left_semi")
+            .select("execution_id", "simulation_id", "solution_id", "download_dir"))
 
 
 def new_runs(log: DataFrame, before: dt.datetime, after: dt.datetime) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import runs
+from gridlens.session import ensure_checkpoint_dir
 from gridlens.sources.tables import read_table
 
 # Default folder below which each run's solution is downloaded.
@@ -34,7 +35,10 @@ def successful_solutions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def finished_execution_solutions_job(spark: SparkSession, root: str) -> DataFrame:
-    return runs.finished_execution_solutions(runs.run_current_status(_log(spark, root)), SOLUTIONS_ROOT)
+    # The current-status table (one row per simulation) is read twice; checkpoint it once.
+    ensure_checkpoint_dir(spark)
+    current = runs.run_current_status(_log(spark, root)).checkpoint()
+    return runs.finished_execution_solutions(current, SOLUTIONS_ROOT)
 
 
 def new_runs_job(spark: SparkSession, root: str) -> DataFrame:
