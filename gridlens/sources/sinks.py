@@ -73,10 +73,11 @@ def parquet_to_csv(spark: SparkSession, src: str, dst: str | None = None) -> str
 def write_single_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as one CSV file with a header at ``path``.
 
-    Rows are encoded by parallel tasks into part files without headers; the
-    parts are then appended, in order, after the header line into the single
-    target file, streaming bytes inside the JVM.  The part folder is created by
-    this call and removed once merged.
+    Rows are encoded by parallel tasks into part files without headers.  The
+    header goes into the target file, and the parts are appended in order: by the
+    file system's metadata-only ``concat`` where it has one (HDFS), otherwise by
+    copying the bytes once, streamed inside the JVM.  The part folder is created by this call
+    and removed once merged.
     """
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
@@ -86,27 +87,55 @@ def write_single_csv(df: DataFrame, path: str) -> str:
     if fs.exists(target):
         raise FileExistsError(path)
     parts_dir = f"{path}.parts-{uuid.uuid4().hex[:8]}"
-    options = dict(CSV_OPTIONS, header="false")
-    df.write.mode("errorifexists").options(**options).csv(parts_dir)
+    df.write.mode("errorifexists").options(**dict(CSV_OPTIONS, header="false")).csv(parts_dir)
     parts_path = jvm.org.apache.hadoop.fs.Path(parts_dir)
     parts = sorted((s.getPath() for s in fs.listStatus(parts_path)
-                    if s.getPath().getName().startswith("part-")), key=lambda p: p.getName())
+                    if s.getPath().getName().startswith("part-") and s.getLen() > 0), key=lambda p: p.getName())
     out = fs.create(target, False)
     try:
-        header = ",".join(_csv_field(c) for c in df.columns) + "\n"
-        out.write(bytearray(header.encode("utf-8")))
-        for part in parts:
-            stream = fs.open(part)
-            try:
-                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, conf, False)
-            finally:
-                stream.close()
+        out.write(bytearray((",".join(_csv_field(c) for c in df.columns) + "\n").encode("utf-8")))
     finally:
         out.close()
+    if parts and not _concat(jvm, fs, target, parts):
+        _rewrite_with_parts(jvm, fs, conf, target, parts)
     fs.delete(parts_path, True)
     return path
 
 
+def _concat(jvm, fs, target, parts) -> bool:
+    """Append ``parts`` to ``target`` without copying bytes, where the file system allows it."""
+    try:
+        array = jvm.java.lang.reflect.Array.newInstance(jvm.org.apache.hadoop.fs.Path, len(parts))
+        for i, part in enumerate(parts):
+            array[i] = part
+        fs.concat(target, array)
+        return True
+    except Exception:
+        return False
+
+
+def _copy_into(jvm, fs, conf, part, out) -> None:
+    stream = fs.open(part)
+    try:
+        jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, conf, False)
+    finally:
+        stream.close()
+
+
+def _rewrite_with_parts(jvm, fs, conf, target, parts) -> None:
+    """Without ``concat``: copy the header and the parts into a new file that replaces ``target``."""
+    staged = jvm.org.apache.hadoop.fs.Path(target.toString() + ".merging")
+    out = fs.create(staged, False)
+    try:
+        _copy_into(jvm, fs, conf, target, out)
+        for part in parts:
+            _copy_into(jvm, fs, conf, part, out)
+    finally:
+        out.close()
+    fs.delete(target, False)
+    fs.rename(staged, target)
+
+
 def _csv_field(text: str) -> str:
     if any(ch in text for ch in ',"\n\r'):
         return '"' + text.replace('"', '""') + '"'
