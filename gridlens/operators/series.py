@@ -33,7 +33,7 @@ SERIES_COLUMNS = [
 GENERATION_PROPERTIES = ("Generation", "Available Capacity")
 # Properties of the series-by-series system report.
 DETAIL_PROPERTIES = ("Load", "Generation", "Dump Energy", "Price", "Generation Capacity")
-# The reference's optional fuel-category list for the generation report.
+# Fuel categories of the generation report's optional category filter.
 DEFAULT_FUEL_CATEGORIES = ("Solar PV", "Wind Onshore", "Wind Offshore", "Run of River", "Reservoir Hydro",
                            "Biomass")
 

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, dataset folders and a DuckDB reader for reference SQL."""
+"""Shared fixtures: one local Spark session, dataset folders and a DuckDB reader for expected SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Catalog jobs against reference SQL, plus decision-table and law checks on built rows."""
+"""Catalog jobs against expected SQL, plus decision-table and law checks on built rows."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ JOBS = {
 
 @pytest.mark.parametrize("folder", [SMALL, ODD, MEDIUM], ids=["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_catalog_matches_reference_sql(spark, folder, name):
+def test_catalog_matches_expected_sql(spark, folder, name):
     expected = duck_connection(folder).execute(sql_file(PLANS, name)).df()
     actual = spark_rows(JOBS[name](spark, folder))
     assert_same_rows(actual, expected)

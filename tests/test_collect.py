@@ -14,7 +14,7 @@ PLANS = str(Path(collect.__file__).parent)
 
 
 @pytest.mark.parametrize("folder", [SMALL, ODD, MEDIUM], ids=["sf0.001", "odd", "sf0.01"])
-def test_collect_matches_reference_sql(spark, folder):
+def test_collect_matches_expected_sql(spark, folder):
     expected = duck_connection(folder).execute(sql_file(PLANS, "collect_new_run_reports")).df()
     assert_same_rows(spark_rows(collect.collect_new_run_reports_job(spark, folder)), expected)
 

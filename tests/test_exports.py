@@ -27,7 +27,7 @@ JOBS = {
 
 @pytest.mark.parametrize("folder", [SMALL, ODD], ids=["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_exports_match_reference_sql(spark, folder, name):
+def test_exports_match_expected_sql(spark, folder, name):
     expected = duck_connection(folder).execute(sql_file(PLANS, name)).df()
     assert_same_rows(spark_rows(JOBS[name](spark, folder)), expected)
 

@@ -1,4 +1,4 @@
-"""Model database jobs against reference SQL and built graphs."""
+"""Model database jobs against expected SQL and built graphs."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ JOBS = {
 
 @pytest.mark.parametrize("folder", [SMALL, ODD, MEDIUM], ids=["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_memberships_match_reference_sql(spark, folder, name):
+def test_memberships_match_expected_sql(spark, folder, name):
     expected = duck_connection(folder).execute(sql_file(PLANS, name)).df()
     assert_same_rows(spark_rows(JOBS[name](spark, folder)), expected)
 
@@ -68,6 +68,6 @@ def test_ancestors_handle_cycles(spark):
 
 
 @pytest.mark.parametrize("folder", [SMALL, ODD, MEDIUM], ids=["sf0.001", "odd", "sf0.01"])
-def test_ancestors_match_reference_sql(spark, folder):
+def test_ancestors_match_expected_sql(spark, folder):
     expected = duck_connection(folder).execute(sql_file(PLANS, "membership_ancestors")).df()
     assert_same_rows(spark_rows(jobs.membership_ancestors_job(spark, folder)), expected)

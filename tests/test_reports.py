@@ -1,4 +1,4 @@
-"""Solution reports against reference SQL over the same tables."""
+"""Solution reports against expected SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ JOBS = {
 
 @pytest.mark.parametrize("folder", [SMALL, ODD, MEDIUM], ids=["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_report_matches_reference_sql(spark, folder, name):
+def test_report_matches_expected_sql(spark, folder, name):
     expected = duck_connection(folder).execute(sql_file(PLANS, name)).df()
     actual = spark_rows(JOBS[name](spark, folder))
     assert_same_rows(actual, expected)

@@ -26,7 +26,7 @@ JOBS = {
 
 @pytest.mark.parametrize("folder", [SMALL, ODD, MEDIUM], ids=["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_requests_match_reference_sql(spark, folder, name):
+def test_requests_match_expected_sql(spark, folder, name):
     expected = duck_connection(folder).execute(sql_file(PLANS, name)).df()
     assert_same_rows(spark_rows(JOBS[name](spark, folder)), expected)
 

@@ -1,4 +1,4 @@
-"""Run-status jobs against reference SQL, plus edge cases on hand-built logs."""
+"""Run-status jobs against expected SQL, plus edge cases on hand-built logs."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ JOBS = {
 
 @pytest.mark.parametrize("folder", [SMALL, ODD, MEDIUM], ids=["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_runs_match_reference_sql(spark, folder, name):
+def test_runs_match_expected_sql(spark, folder, name):
     expected = duck_connection(folder).execute(sql_file(PLANS, name)).df()
     actual = spark_rows(JOBS[name](spark, folder))
     assert_same_rows(actual, expected)
