@@ -50,7 +50,8 @@ def dangling_memberships(memberships: DataFrame, objects: DataFrame, collections
     flagged = memberships.select("membership_id", *[c for _, c, _ in ROLES])
     for role, column, table in ROLES:
         lookup = {"classes": classes, "collections": collections, "objects": objects}[table]
-        ids = lookup.select(F.col(_KEYS[table]).alias(column)).distinct().withColumn(f"_ok_{role}", F.lit(True))
+        # Lookup ids are unique keys, so the flag join adds no rows.
+        ids = lookup.select(F.col(_KEYS[table]).alias(column)).withColumn(f"_ok_{role}", F.lit(True))
         flagged = flagged.join(ids, column, "left")
     roles = F.array(*[F.struct(F.lit(role).alias("role"), F.col(column).alias("missing_id"),
                                F.col(f"_ok_{role}").isNull().alias("missing")) for role, column, _ in ROLES])
@@ -69,7 +70,7 @@ def membership_ancestors(memberships: DataFrame, objects: DataFrame, max_depth:
     The number of rounds is the depth of the graph, not the number of rows.
     """
     ensure_checkpoint_dir(objects.sparkSession)
-    ids = objects.select(F.col("object_id")).distinct()
+    ids = objects.select(F.col("object_id"))
     edges = (memberships.select(F.col("parent_object_id").alias("parent"), F.col("child_object_id").alias("child"))
              .where(F.col("parent") != F.col("child"))
              .join(ids.withColumnRenamed("object_id", "parent"), "parent", "left_semi")

@@ -32,8 +32,9 @@ def solution_integrity_check(solution: Solution) -> DataFrame:
         F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
         (F.min("Value") < F.max("Value")).alias("_conflict"),
         F.sum(F.when(F.col("Value").isNull(), F.col("_n")).otherwise(0)).alias("_nulls"))
-    known_series = solution.fullkeyinfo.select("SeriesId").distinct().withColumn("_series_ok", F.lit(True))
-    known_periods = solution.periods.select("PeriodId").distinct().withColumn("_period_ok", F.lit(True))
+    # SeriesId and PeriodId are unique keys of their dimensions, so the flags add no rows.
+    known_series = solution.fullkeyinfo.select("SeriesId").withColumn("_series_ok", F.lit(True))
+    known_periods = solution.periods.select("PeriodId").withColumn("_period_ok", F.lit(True))
     flagged = per_key.join(known_series, "SeriesId", "left").join(known_periods, "PeriodId", "left")
     values = flagged.groupBy("SolutionId").agg(
         F.sum("_rows").alias("data_rows"),
