@@ -125,3 +125,52 @@ def test_conflict_path_names(spark):
     df = spark.createDataFrame([("a/b/file.csv",), ("a/b.d/file",), ("a/x.tar.gz",)], "path string")
     got = [r[0] for r in df.select(C.conflict_path(F.col("path"))).collect()]
     assert got == ["a/b/file.conflict.csv", "a/b.d/file.conflict", "a/x.tar.conflict.gz"]
+
+
+def test_manifest_pins_snapshots_and_latest(spark):
+    t = dt.datetime
+    e, v = _catalog(spark, [("P/a.xml", True, False, T0), ("P/b.xml", True, False, T0), ("P/gone.xml", True, True, T0)],
+                    [("P/a.xml", 0, t(2025, 6, 1), "a0", 1), ("P/a.xml", 1, t(2026, 1, 1), "a1", 1),
+                     ("P/a.xml", 2, t(2026, 3, 1), "a2", 1), ("P/b.xml", 0, t(2026, 2, 1), "b0", 1),
+                     ("P/gone.xml", 0, t(2025, 1, 1), "g0", 1)])
+    manifest = spark.createDataFrame([
+        (1, "P/*.xml", "./pinned", 1, None), (2, "P/*.xml", "./unknown", 7, None),
+        (3, "P/*.xml", "./snap", None, t(2026, 1, 1)), (4, "P/*.xml", "./latest", None, None)],
+        "manifest_row int, glob string, local_folder string, version int, snapshot timestamp_ntz")
+    got = {(r.manifest_row, r.path): (r.version, r.checksum, r.local_path)
+           for r in C.catalog_resolve_manifest(e, v, manifest).collect()}
+    assert got == {
+        (1, "P/a.xml"): (1, "a1", "./pinned/a.xml"), (1, "P/b.xml"): (None, None, "./pinned/b.xml"),
+        (2, "P/a.xml"): (None, None, "./unknown/a.xml"), (2, "P/b.xml"): (None, None, "./unknown/b.xml"),
+        # exactly on the snapshot counts; a path first committed after it has none
+        (3, "P/a.xml"): (1, "a1", "./snap/a.xml"), (3, "P/b.xml"): (None, None, "./snap/b.xml"),
+        (4, "P/a.xml"): (2, "a2", "./latest/a.xml"), (4, "P/b.xml"): (0, "b0", "./latest/b.xml"),
+    }
+
+
+def test_sync_decision_table(spark):
+    e, v = _catalog(spark, [(f"R/{n}", True, False, T0) for n in
+                            ("same", "never", "gap0", "gap1clean", "gap1edited", "gap2", "remote_only")]
+                    + [("R/deleted", True, True, T0), ("Other/x", True, False, T0)],
+                    [("R/same", 0, T0, "s", 1), ("R/never", 0, T0, "n0", 1), ("R/gap0", 0, T0, "g0", 1),
+                     ("R/gap1clean", 0, T0, "c0", 1), ("R/gap1clean", 1, T0, "c1", 1),
+                     ("R/gap1edited", 0, T0, "e0", 1), ("R/gap1edited", 1, T0, "e1", 1),
+                     ("R/gap2", 0, T0, "h0", 1), ("R/gap2", 1, T0, "h1", 1), ("R/gap2", 2, T0, "h2", 1),
+                     ("R/remote_only", 0, T0, "r0", 1), ("R/deleted", 0, T0, "d0", 1), ("Other/x", 0, T0, "x", 1)])
+    local = spark.createDataFrame(
+        [("L", "R", name, chk, base, 1, T0) for name, chk, base in
+         [("same", "s", 0), ("never", "mine", None), ("gap0", "edited", 0), ("gap1clean", "c0", 0),
+          ("gap1edited", "mine", 0), ("gap2", "mine", 0), ("local_only.csv", "l", None), ("deleted", "d0", 0),
+          ("nohash", None, 0)]],
+        "local_root string, remote_root string, rel_path string, checksum string, base_version int, "
+        "size_bytes bigint, modified_at timestamp_ntz")
+    got = {r.path: (r.action, r.target_path) for r in C.catalog_sync_diff(local, e, v).collect()}
+    assert got == {
+        "R/same": ("none", "R/same"), "R/never": ("download", "R/never"), "R/gap0": ("upload", "R/gap0"),
+        "R/gap1clean": ("download", "R/gap1clean"), "R/gap1edited": ("conflict_copy", "R/gap1edited.conflict"),
+        "R/gap2": ("conflict_copy", "R/gap2.conflict"), "R/local_only.csv": ("upload", "R/local_only.csv"),
+        "R/remote_only": ("download", "R/remote_only"), "R/deleted": ("upload", "R/deleted"),
+        "R/nohash": ("upload", "R/nohash"),
+    }
+    replaced = {r.path: r.action for r in C.catalog_sync_diff(local, e, v, replace_on_conflict=True).collect()}
+    assert replaced["R/gap1edited"] == "replace_local" and replaced["R/gap2"] == "replace_local"
