@@ -48,13 +48,18 @@ def generation_capacity(solution: Solution, categories: Sequence[str] | None = N
 def category_report(solution: Solution, at: dt.datetime | None = None, categories: Sequence[str] | None = None,
                     band: int | None = None, start: dt.datetime | None = None,
                     end: dt.datetime | None = None,
-                    solution_ids: DataFrame | Sequence[str] | None = None) -> DataFrame:
+                    solution_ids: DataFrame | Sequence[str] | None = None,
+                    values_of_listed_runs_only: bool = False) -> DataFrame:
     """Category totals per solution, label group and period, with period bounds and run stamp.
 
     ``categories`` and ``band`` narrow the series; ``start``/``end`` keep periods
     with ``start <= StartDate < end`` and are applied to the fact before summing;
     ``solution_ids`` (a list, or a DataFrame with a ``SolutionId`` column) limits
     the report to some runs; a list reaches the series scan as a pushed filter.
+    Values are matched to series by SeriesId alone, so by default the whole value
+    table is scanned.  Where every value row carries its own run's SolutionId
+    (the service's layout, one folder per run), ``values_of_listed_runs_only``
+    also filters the value table by the listed runs, which prunes its partitions.
     Groups whose PeriodId has no period row are dropped.  ``at=None`` stamps the
     local time of the query.
     """
@@ -69,6 +74,8 @@ def category_report(solution: Solution, at: dt.datetime | None = None, categorie
     if end is not None:
         periods = periods.where(F.col("StartDate") < ntz_literal(end))
     datapoints = solution.datapoints
+    if values_of_listed_runs_only and solution_ids is not None and not isinstance(solution_ids, DataFrame):
+        datapoints = datapoints.where(F.col("SolutionId").isin(*solution_ids))
     if start is not None or end is not None:
         datapoints = restrict_periods(fact_values(datapoints), periods)
     sums, labels = group_period_sums(series, datapoints)

@@ -93,3 +93,16 @@ def test_integrity_check_fails_on_wrong_type(spark, tmp_path):
      .write.parquet(f"{bad}/datapoints.parquet"))
     with pytest.raises(SchemaError):
         reports.solution_integrity_check_job(spark, bad)
+
+
+def test_report_for_listed_runs(spark):
+    from pyspark.sql import functions as F
+    from gridlens.sources.tables import read_solution
+    sol = read_solution(spark, SMALL)
+    ids = [r[0] for r in sol.fullkeyinfo.select("SolutionId").distinct().orderBy("SolutionId").limit(3).collect()]
+    full = reports.category_report(sol, at=reports.REPORT_AT).where(F.col("SolutionId").isin(*ids))
+    listed = reports.category_report(sol, at=reports.REPORT_AT, solution_ids=ids)
+    pruned = reports.category_report(sol, at=reports.REPORT_AT, solution_ids=ids, values_of_listed_runs_only=True)
+    assert_same_rows(spark_rows(listed), spark_rows(full))
+    assert_same_rows(spark_rows(pruned), spark_rows(full))
+    assert "In(SolutionId" in plan_text(pruned)
