@@ -253,3 +253,42 @@ def solution_integrity_check_job(spark: SparkSession, root: str) -> DataFrame:
 def solution_inventory_job(spark: SparkSession, root: str) -> DataFrame:
     from gridlens.operators.quality import solution_inventory
     return solution_inventory(read_solution(spark, root))
+
+
+def monthly_capacity_factor(report: DataFrame, band: int = 1) -> DataFrame:
+    """Monthly generation over available capacity per solution and fuel category.
+
+    Both properties are hourly MW values, so the ratio of their sums is the share
+    of available energy that was generated.  One aggregation with conditional
+    sums; NULL when the category has no capacity (or zero) that month.
+    """
+    gen = F.sum(F.when(F.col("PropertyName") == "Generation", F.col("TotalValue")))
+    cap = F.sum(F.when(F.col("PropertyName") == "Available Capacity", F.col("TotalValue")))
+    agg = (report.where(F.col("BandId") == band)
+           .groupBy("SolutionId", "ChildObjectCategoryName", month_start(F.col("StartDate")).alias("Month"))
+           .agg(gen.alias("generation"), cap.alias("available_capacity")))
+    ratio = F.when(F.col("available_capacity") != 0, F.col("generation") / F.col("available_capacity"))
+    return agg.withColumn("capacity_factor", ratio)
+
+
+def unserved_energy_summary(solution: Solution, band: int = 1) -> DataFrame:
+    """Per solution, region and sample: hours with unserved energy, the total and the peak.
+
+    Interval ST series of regions' Unserved Energy; only values whose period is
+    known count.  NULL values are ignored.
+    """
+    series = select_series(solution.fullkeyinfo, series_condition(
+        child_class="Region", parent_class=None, properties=("Unserved Energy",), band=band))
+    values = restrict_periods(fact_values(solution.datapoints), solution.periods)
+    return (values.join(series.select("SeriesId", "SolutionId", "ChildObjectName", "SampleName"), "SeriesId")
+            .groupBy("SolutionId", F.col("ChildObjectName").alias("Region"), "SampleName")
+            .agg(F.count_if(F.col("Value") > 0).alias("hours_unserved"),
+                 F.sum("Value").alias("unserved_total"), F.max("Value").alias("peak_unserved")))
+
+
+def monthly_capacity_factor_job(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_capacity_factor(_band_one_report(spark, root))
+
+
+def unserved_energy_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return unserved_energy_summary(read_solution(spark, root))

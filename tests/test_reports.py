@@ -27,6 +27,8 @@ JOBS = {
     "series_preview": reports.series_preview_job,
     "solution_integrity_check": reports.solution_integrity_check_job,
     "solution_inventory": reports.solution_inventory_job,
+    "monthly_capacity_factor": reports.monthly_capacity_factor_job,
+    "unserved_energy_summary": reports.unserved_energy_summary_job,
 }
 
 
