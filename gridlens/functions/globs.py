@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 # Characters with a meaning in regular expressions; each is escaped with a backslash.
 _REGEX_META = set("\\.^$|?*+()[]{}")
-_WILDCARDS = ("*",)
 
 
 def glob_to_regex(glob: str) -> str:
@@ -37,21 +36,6 @@ def glob_to_regex(glob: str) -> str:
     return "".join(parts)
 
 
-def glob_anchor(glob: str) -> str:
-    """The longest leading folder path of a glob that holds no wildcard.
-
-    Every path a glob can match lies below this folder, so an equality join on it
-    narrows candidate paths before the regular expression runs.  ``''`` means the
-    catalog root.
-    """
-    cut = min((glob.find(w) for w in _WILDCARDS if w in glob), default=-1)
-    fixed = glob if cut < 0 else glob[:cut]
-    if cut < 0:
-        # A literal path: its own folder is the anchor.
-        return fixed.rsplit("/", 1)[0] if "/" in fixed else ""
-    return fixed.rsplit("/", 1)[0] if "/" in fixed else ""
-
-
 def matches_any(path: Column, globs: list[str] | tuple[str, ...]) -> Column:
     """A boolean column: does ``path`` match at least one of ``globs``."""
     if not globs:
@@ -73,7 +57,11 @@ def regex_column(glob: Column) -> Column:
 
 
 def anchor_column(glob: Column) -> Column:
-    """Per-row ``glob_anchor``: the wildcard-free leading folder of each pattern."""
+    """The longest leading folder of each pattern that holds no wildcard (``''``: the root).
+
+    Every path a glob can match lies below this folder, so an equality join on it
+    narrows candidate paths before the regular expression runs.
+    """
     fixed = F.regexp_extract(glob, r"^([^*]*)", 1)
     has_slash = F.instr(fixed, "/") > 0
     return F.when(has_slash, F.regexp_extract(fixed, r"^(.*)/[^/]*$", 1)).otherwise(F.lit(""))

@@ -115,7 +115,8 @@ def register_solution_views(spark: SparkSession, root: str, tables: Sequence[str
             partitioned = any(e.is_dir and _is_partition_dir(e.name) for e in list_dir(spark, folder))
             lookup = "" if partitioned else ", recursiveFileLookup 'true', pathGlobFilter '*.parquet'"
             spark.sql(f"DROP TABLE IF EXISTS `{table}`")
-            spark.sql(f"CREATE TABLE `{table}` USING parquet OPTIONS (path '{folder}'{lookup})")
+            location = folder.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"CREATE TABLE `{table}` USING parquet OPTIONS (path '{location}'{lookup})")
             if partitioned:
                 spark.catalog.recoverPartitions(table)
         else:
