@@ -95,11 +95,21 @@ def _is_glob(path):
     return path.endswith("/**")
 
 
+def _glob_matches(refs: DataFrame, live: DataFrame) -> DataFrame:
+    """(ref_path, path) for every distinct folder glob among ``refs`` and each live path it matches.
+
+    Many simulations reference the same globs, so each distinct pattern is
+    expanded once and joined back to its references by text.
+    """
+    patterns = refs.where(_is_glob(F.col("ref_path"))).select("ref_path").distinct()
+    return anchored_glob_join(patterns, "ref_path", live, "path")
+
+
 def _resolved_paths(refs: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(glob matches, literal refs flagged live) for a set of file references."""
     live = entries.where(~F.col("is_deleted")).select("path")
     globs = refs.where(_is_glob(F.col("ref_path")))
-    matches = anchored_glob_join(globs, "ref_path", live, "path")
+    matches = globs.join(_glob_matches(refs, live), "ref_path", "inner")
     literals = (refs.where(~_is_glob(F.col("ref_path"))).withColumn("path", F.col("ref_path"))
                 .join(live.withColumn("_live", F.lit(True)), "path", "left")
                 .withColumn("_live", F.coalesce(F.col("_live"), F.lit(False))))
@@ -131,12 +141,12 @@ def task_file_versions(requests: DataFrame, entries: DataFrame, versions: DataFr
 def unresolved_task_files(requests: DataFrame, entries: DataFrame, versions: DataFrame) -> DataFrame:
     """File references the catalog cannot satisfy, with the reason."""
     refs = task_file_refs(requests)
-    matches, literals = _resolved_paths(refs, entries)
+    live = entries.where(~F.col("is_deleted")).select("path")
     key = ["simulation_id", "execution_order", "ref_path", "requested_version"]
-    globs = refs.where(_is_glob(F.col("ref_path")))
-    empty = globs.alias("g").join(matches.select(*key).alias("m"),
-                                  [F.col(f"g.{k}").eqNullSafe(F.col(f"m.{k}")) for k in key], "left_anti")
-    empty = empty.select(*key, F.lit("empty_glob").alias("reason"))
+    matched_patterns = _glob_matches(refs, live).select("ref_path").distinct()
+    empty = (refs.where(_is_glob(F.col("ref_path"))).join(matched_patterns, "ref_path", "left_anti")
+             .select(*key, F.lit("empty_glob").alias("reason")))
+    _, literals = _resolved_paths(refs.where(~_is_glob(F.col("ref_path"))), entries)
     counts = distinct_versions(versions).groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
     exact = distinct_versions(versions).select("path", F.col("version").alias("requested_version"),
                                                F.lit(True).alias("_exists"))
