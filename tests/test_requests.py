@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-import gridlens.plans.requests as jobs
+import gridlens.plans.run_requests as jobs
 from gridlens.operators import horizon as H
 from gridlens.operators import payloads as P
 from conftest import MEDIUM, ODD, SMALL, assert_same_rows, duck_connection, spark_rows, sql_file
