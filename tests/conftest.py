@@ -78,6 +78,6 @@ def spark_rows(df) -> pd.DataFrame:
     return pd.DataFrame([tuple(r) for r in rows], columns=df.columns)
 
 
-def plan_text(df) -> str:
-    """The formatted physical plan of ``df``, untruncated."""
-    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan of ``df``, untruncated."""
+    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
