@@ -176,17 +176,27 @@ def discover_solution_views(spark: SparkSession, root: str) -> DataFrame:
 def find_reports(spark: SparkSession, root: str, prefix: str = "solution_data") -> list[str]:
     """Paths of every report below ``root`` whose name starts with ``prefix``.
 
-    A report is a ``.parquet`` file or a folder of part files; the walk does not
-    descend into a report folder.
+    A report is a ``.parquet`` file or a folder of part files.  The tree is
+    listed by Spark's file index (in parallel for large trees, file contents
+    untouched); each file is mapped to the first folder or file on its path,
+    below ``root``, whose name starts with ``prefix``.
     """
-    found = []
-    stack = [root.rstrip("/")]
-    while stack:
-        for e in list_dir(spark, stack.pop()):
-            if e.name.startswith(prefix) and (e.is_dir or e.name.endswith(".parquet")):
-                found.append(e.path)
-            elif e.is_dir:
-                stack.append(e.path)
+    jvm = spark.sparkContext._jvm
+    base_path = jvm.org.apache.hadoop.fs.Path(root)
+    base = base_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(
+        base_path).toString().rstrip("/")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(root).inputFiles())
+    found = set()
+    for uri in files:
+        qualified = jvm.org.apache.hadoop.fs.Path(uri).toString()
+        if not qualified.startswith(base + "/"):
+            continue
+        parts = qualified[len(base) + 1:].split("/")
+        for i, name in enumerate(parts):
+            if name.startswith(prefix):
+                found.add(base + "/" + "/".join(parts[: i + 1]))
+                break
     return sorted(found)
 
 
