@@ -50,13 +50,14 @@ def write_category_reports(report: DataFrame, root: str, day: dt.date, mode: str
     """One report per solution: ``<root>/solution_data_<day>.parquet/SolutionId=<id>/``.
 
     All solutions are written by one parallel job; reading the report folder
-    restores SolutionId from the folder names.  Rows are range-partitioned by
-    (SolutionId, StartDate): a large solution is split by time over several
-    tasks instead of landing in one, every file covers one solution and a
-    contiguous time range, and row groups can be skipped by StartDate.
+    restores SolutionId from the folder names.  Rows are rebalanced by
+    SolutionId: each solution's rows meet in few tasks (few files per report),
+    while adaptive execution splits a solution too large for one task and packs
+    small ones together.  Files are sorted by StartDate within a solution, so
+    row groups can be skipped by time.
     """
     path = f"{root.rstrip('/')}/{report_name(day)}"
-    ordered = report.repartitionByRange("SolutionId", "StartDate").sortWithinPartitions("SolutionId", "StartDate")
+    ordered = report.hint("rebalance", "SolutionId").sortWithinPartitions("SolutionId", "StartDate")
     write_parquet_report(ordered, path, mode=mode, partition_by=["SolutionId"])
     return path
 
