@@ -25,10 +25,10 @@ MEMBERSHIP_FILE = "memberships_data.csv"
 
 def publish_category_report(spark: SparkSession, report: DataFrame, root: str, day: dt.date,
                             with_csv: bool = False) -> str:
-    """Write the day's report per solution; optionally a CSV copy beside it, read back from the Parquet."""
+    """Write the day's report per solution; optionally a CSV copy of each, read back from the Parquet."""
     path = write_category_reports(report, root, day)
     if with_csv:
-        parquet_to_csv(spark, path)
+        parquet_to_csv(spark, path, partition_by=["SolutionId"])
     return path
 
 

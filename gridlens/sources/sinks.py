@@ -62,16 +62,28 @@ def write_category_reports(report: DataFrame, root: str, day: dt.date, mode: str
     return path
 
 
-def write_csv_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of CSV part files with a header each."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+def write_csv_report(df: DataFrame, path: str, mode: str = "errorifexists",
+                     partition_by: list[str] | None = None) -> None:
+    """Write a folder of CSV part files with a header each (one subfolder per partition value if asked)."""
+    writer = df.write.mode(mode).options(**CSV_OPTIONS)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
+
 
+def parquet_to_csv(spark: SparkSession, src: str, dst: str | None = None,
+                   partition_by: list[str] | None = None) -> str:
+    """Re-read a written Parquet report and write it as CSV beside it (``.parquet`` suffix -> ``.csv``).
 
-def parquet_to_csv(spark: SparkSession, src: str, dst: str | None = None) -> str:
-    """Re-read a written Parquet report and write it as CSV beside it (``.parquet`` suffix -> ``.csv``)."""
+    With ``partition_by`` (for example the SolutionId folders of a day's report),
+    each report folder gets its own CSV folder.
+    """
     if dst is None:
         dst = src[: -len(".parquet")] + ".csv" if src.endswith(".parquet") else src + ".csv"
-    write_csv_report(spark.read.parquet(src), dst)
+    df = spark.read.parquet(src)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    write_csv_report(df, dst, partition_by=partition_by)
     return dst
 
 

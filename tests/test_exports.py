@@ -42,7 +42,8 @@ def test_report_files_layout(spark, tmp_path):
     meta = pq.ParquetFile(part).metadata
     assert meta.row_group(0).column(0).compression == "ZSTD"
     assert all(meta.row_group(i).num_rows <= 100_000 for i in range(meta.num_row_groups))
-    assert Path(str(tmp_path / "solution_data_2026-09-01.csv")).is_dir()
+    csv_root = tmp_path / "solution_data_2026-09-01.csv"
+    assert {p.name for p in csv_root.iterdir() if p.is_dir()} == solutions
 
 
 def test_single_csv_quoting_and_round_trip(spark, tmp_path):
