@@ -2,7 +2,7 @@
 
 A solution is a folder with one subfolder per table.  Tables are Parquet files
 at any depth, or a value table split into ``dataFileId=<n>`` partition folders.
-Folder walks list metadata only, on the Spark driver; every read of rows is a
+Folder listings are metadata only, done by Spark's file index; every read of rows is a
 distributed Spark scan.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,16 +43,6 @@ def list_dir(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(out)
 
 
-def walk(spark: SparkSession, root: str) -> Iterator[tuple[str, list[Entry]]]:
-    """Each folder below ``root`` (itself included) with its listed children, depth first."""
-    stack = [root.rstrip("/")]
-    while stack:
-        folder = stack.pop()
-        children = list_dir(spark, folder)
-        yield folder, children
-        stack.extend(e.path for e in reversed(children) if e.is_dir)
-
-
 def scan_parquet_tree(spark: SparkSession, path: str) -> DataFrame:
     """Every ``*.parquet`` file at any depth below ``path`` as one table.
 
@@ -125,31 +115,43 @@ def register_solution_views(spark: SparkSession, root: str, tables: Sequence[str
     return done
 
 
+def _parquet_files(spark: SparkSession, root: str) -> tuple[str, list[str]]:
+    """The qualified root and every ``*.parquet`` file below it, listed by Spark's file index."""
+    jvm = spark.sparkContext._jvm
+    base_path = jvm.org.apache.hadoop.fs.Path(root)
+    base = base_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(
+        base_path).toString().rstrip("/")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(root).inputFiles())
+    return base, [jvm.org.apache.hadoop.fs.Path(uri).toString() for uri in files]
+
+
 def discover_tables(spark: SparkSession, root: str) -> dict[str, str]:
     """View name -> folder for every folder of a solution that holds a table.
 
     A folder holds a table when it has Parquet files of its own or partition
-    folders below it.  The view name is the folder's path relative to ``root``
-    with separators removed.  Partition folders get no view of their own, but the
-    walk continues below them.  Two folders giving one name is an error.
+    folders below it: each file's folder, with trailing ``key=value`` partition
+    folders stripped, is a table folder.  The view name is that folder's path
+    relative to ``root`` with separators removed.  Partition folders get no view
+    of their own, but folders below them do.  Two folders giving one name is an
+    error.  The tree is listed once by Spark's file index.
     """
-    base = root.rstrip("/")
-    found: dict[str, str] = {}
-    fs_root, _ = _fs(spark, base)
-    qualified_root = fs_root.makeQualified(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)).toString()
-    for folder, children in walk(spark, base):
-        name = folder.rsplit("/", 1)[-1]
-        if folder != base and _is_partition_dir(name):
-            continue
-        has_files = any(not e.is_dir and e.name.endswith(".parquet") for e in children)
-        has_parts = any(e.is_dir and _is_partition_dir(e.name) for e in children)
-        if folder.rstrip("/") in (base, qualified_root) or not (has_files or has_parts):
+    base, files = _parquet_files(spark, root)
+    folders = set()
+    for path in files:
+        if not path.startswith(base + "/"):
             continue
-        rel = folder[len(qualified_root):] if folder.startswith(qualified_root) else folder[len(base):]
-        view = rel.strip("/").replace("/", "")
+        parts = path[len(base) + 1:].split("/")[:-1]
+        while parts and _is_partition_dir(parts[-1]):
+            parts.pop()
+        if parts:
+            folders.add("/".join(parts))
+    found: dict[str, str] = {}
+    for rel in sorted(folders):
+        view = rel.replace("/", "")
         if view in found:
-            raise ValueError(f"folders {found[view]} and {folder} both give view name {view!r}")
-        found[view] = folder
+            raise ValueError(f"folders {found[view]} and {base}/{rel} both give view name {view!r}")
+        found[view] = f"{base}/{rel}"
     return found
 
 
@@ -177,22 +179,16 @@ def find_reports(spark: SparkSession, root: str, prefix: str = "solution_data")
     """Paths of every report below ``root`` whose name starts with ``prefix``.
 
     A report is a ``.parquet`` file or a folder of part files.  The tree is
-    listed by Spark's file index (in parallel for large trees, file contents
-    untouched); each file is mapped to the first folder or file on its path,
-    below ``root``, whose name starts with ``prefix``.
+    listed once by Spark's file index (in parallel for large trees, file
+    contents untouched); each file is mapped to the first folder or file on its
+    path, below ``root``, whose name starts with ``prefix``.
     """
-    jvm = spark.sparkContext._jvm
-    base_path = jvm.org.apache.hadoop.fs.Path(root)
-    base = base_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(
-        base_path).toString().rstrip("/")
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.parquet").load(root).inputFiles())
+    base, files = _parquet_files(spark, root)
     found = set()
-    for uri in files:
-        qualified = jvm.org.apache.hadoop.fs.Path(uri).toString()
-        if not qualified.startswith(base + "/"):
+    for path in files:
+        if not path.startswith(base + "/"):
             continue
-        parts = qualified[len(base) + 1:].split("/")
+        parts = path[len(base) + 1:].split("/")
         for i, name in enumerate(parts):
             if name.startswith(prefix):
                 found.add(base + "/" + "/".join(parts[: i + 1]))
