@@ -135,7 +135,14 @@ class StatusStreamTables:
             *STATUS_SCHEMA.fieldNames())
 
     def _update(self, spark: SparkSession, touched: DataFrame, batch_id: int) -> None:
-        history = self._history(spark, touched, batch_id)
+        # The touched simulations' history feeds every output; read it from the log once.
+        history = self._history(spark, touched, batch_id).cache()
+        try:
+            self._update_outputs(spark, history, touched, batch_id)
+        finally:
+            history.unpersist()
+
+    def _update_outputs(self, spark: SparkSession, history: DataFrame, touched: DataFrame, batch_id: int) -> None:
         if "changes" in self.outputs:
             self._write(runs.run_status_changes(history), "changes", batch_id)
         current = None
