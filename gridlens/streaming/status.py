@@ -73,9 +73,10 @@ def latest_by_key(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def read_keyed_table(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The current rows of a table kept per key: for each key, the rows of the latest batch that wrote it."""
     versions = read_versions(spark, path)
     if versions is None:
-        return spark.createDataFrame([], spark.read.parquet(path).schema) if _exists(spark, path) else None
+        raise FileNotFoundError(f"no batch has written {path} yet")
     return latest_by_key(versions, keys).select(*columns)
 
 
