@@ -83,3 +83,24 @@ def test_rejected_payloads_have_no_tasks(spark):
     rejected = P.payload_rejects(reqs).select("simulation_id")
     assert P.payload_tasks(reqs).join(rejected, "simulation_id", "left_semi").count() == 0
     assert rejected.count() > 0
+
+
+def test_ole_dates_match_calendar_arithmetic(spark):
+    """Days and whole seconds since 1899-12-30, for instants on both sides of it."""
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+    from gridlens.functions.dates import ole_date
+
+    instants = st.lists(st.datetimes(min_value=dt.datetime(1800, 1, 1), max_value=dt.datetime(2200, 1, 1)),
+                        min_size=1, max_size=30)
+
+    @settings(max_examples=5, deadline=None)
+    @given(instants)
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "t timestamp_ntz")
+        got = [r[0] for r in df.select(ole_date(F.col("t"))).collect()]
+        zero = dt.datetime(1899, 12, 30)
+        expected = [(v - zero).days + (v - zero).seconds / 86400 for v in values]
+        assert got == pytest.approx(expected, abs=1e-9)
+
+    check()
