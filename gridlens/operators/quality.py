@@ -1,10 +1,10 @@
 """Checks and inventories of solution stars before reporting.
 
 Both jobs reduce the large value table to a few counts per solution.  The
-integrity check shuffles the values once, by (SolutionId, SeriesId, PeriodId):
-exact copies and restated values of one key then sit in the same task, and the
-later groupings by all five columns and by the key reuse that partitioning
-instead of shuffling again.
+integrity check first counts identical rows with a grouping on all five
+columns, whose partial aggregation collapses copies before any shuffle (so a
+row copied millions of times is no hot spot), and then reduces those counts per
+(SolutionId, SeriesId, PeriodId) key.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ def _zero(c: str):
 
 def solution_integrity_check(solution: Solution) -> DataFrame:
     """Per solution: value rows, exact repeats, restated keys, orphans, NULL values and empty series."""
-    dp = solution.datapoints.select(*_KEY, "Value", "dataFileId").repartition(*_KEY)
+    dp = solution.datapoints.select(*_KEY, "Value", "dataFileId")
     copies = dp.groupBy(*_KEY, "Value", "dataFileId").agg(F.count(F.lit(1)).alias("_n"))
     per_key = copies.groupBy(*_KEY).agg(
         F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),

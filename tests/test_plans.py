@@ -26,10 +26,15 @@ def test_status_changes_shuffle_raw_polls_once(spark):
            "status:string>" in plan
 
 
-def test_integrity_check_shuffles_values_once(spark):
+def test_integrity_check_collapses_copies_before_shuffling(spark):
     plan = plan_text(report_jobs.solution_integrity_check_job(spark, SMALL), "simple")
-    by_key = [e for e in _exchanges(plan) if "SeriesId" in e and "PeriodId" in e]
-    assert len(by_key) == 1, by_key
+    assert "REPARTITION_BY_COL" not in plan
+    lines = plan.splitlines()
+    by_row = [i for i, line in enumerate(lines)
+              if "Exchange hashpartitioning(SolutionId" in line and "dataFileId" in line]
+    assert by_row
+    for i in by_row:
+        assert "partial_count" in lines[i + 1], lines[i + 1]
 
 
 def test_glob_joins_avoid_nested_loops(spark):
