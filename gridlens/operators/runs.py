@@ -41,17 +41,17 @@ def _order_key():
 def run_status_changes(log: DataFrame, bucket: str = DEFAULT_BUCKET, keep: list[str] | None = None) -> DataFrame:
     """First status and every change per simulation, up to and including its first terminal status.
 
-    One shuffle of the polls, by (simulation, time slice of ``bucket`` width).
-    Inside a slice, ``lag`` gives each poll its predecessor; copies of a poll sit
-    next to it in that order and are dropped there.  A small per-slice summary
-    (last status, earliest terminal poll) is ordered per simulation to give each
-    slice the status before it and each simulation its stop point, and is joined
-    back once.
+    Copies are dropped first, by an aggregate that collapses them map-side, so a
+    poll delivered a million times is no hot spot.  The distinct polls are then
+    shuffled by (simulation, time slice of ``bucket`` width); inside a slice,
+    ``lag`` gives each poll its predecessor.  A small per-slice summary (last
+    status, earliest terminal poll) is ordered per simulation to give each slice
+    the status before it and each simulation its stop point, and is joined back
+    once.
     """
-    sliced = log.withColumn("_slice", F.date_trunc(bucket, F.col("observed_at")))
+    sliced = distinct_polls(log).withColumn("_slice", F.date_trunc(bucket, F.col("observed_at")))
     inside = Window.partitionBy("simulation_id", "_slice").orderBy("observed_at", "seq")
-    ordered = (sliced.withColumn("_prev", F.lag("status").over(inside))
-               .withColumn("_prev_seq", F.lag("seq").over(inside)))
+    ordered = sliced.withColumn("_prev", F.lag("status").over(inside))
     terminal_key = F.when(is_terminal(F.col("status")), _order_key())
     summary = (ordered.groupBy("simulation_id", "_slice")
                .agg(F.max_by("status", _order_key()).alias("_last"), F.min(terminal_key).alias("_term")))
@@ -62,7 +62,6 @@ def run_status_changes(log: DataFrame, bucket: str = DEFAULT_BUCKET, keep: list[
         F.min("_term").over(per_sim).alias("_stop"))
     prev = F.coalesce(F.col("_prev"), F.col("_prev_slice"))
     kept = (ordered.join(before, ["simulation_id", "_slice"], "inner")
-            .where(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq")))
             .where(prev.isNull() | (F.col("status") != prev))
             .where(F.col("_stop").isNull() | (_order_key() <= F.col("_stop"))))
     return kept.select(*CHANGE_COLUMNS, *(keep or []))

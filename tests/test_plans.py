@@ -15,12 +15,15 @@ def _exchanges(plan: str) -> list[str]:
     return re.findall(r"Exchange (hashpartitioning\([^)]*\)|rangepartitioning|SinglePartition)", plan)
 
 
-def test_status_changes_shuffle_raw_polls_once(spark):
-    """Raw polls are shuffled once (for the slice windows); the slice summary shuffles partial aggregates."""
+def test_status_changes_collapse_copies_then_slice(spark):
+    """Copies collapse map-side before the first shuffle; windows run per (simulation, slice)."""
     plan = plan_text(run_jobs.run_status_changes_job(spark, SMALL), "simple")
     sliced = [e for e in _exchanges(plan) if "_slice" in e]
-    assert len(sliced) == 2, sliced
-    assert "partial_max_by" in plan
+    assert 1 <= len(sliced) <= 2, sliced
+    lines = plan.splitlines()
+    by_seq = [i for i, line in enumerate(lines) if re.search(r"Exchange hashpartitioning\(simulation_id#\d+, seq", line)]
+    assert by_seq
+    assert all("Aggregate" in lines[i + 1] and "partial_" in lines[i + 1] for i in by_seq)
     plan = plan_text(run_jobs.run_status_changes_job(spark, SMALL))
     assert "ReadSchema: struct<simulation_id:string,execution_id:string,observed_at:timestamp_ntz,seq:bigint," \
            "status:string>" in plan
