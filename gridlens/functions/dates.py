@@ -12,7 +12,7 @@ OLE_EPOCH = dt.date(1899, 12, 30)
 SECONDS_PER_DAY = 86400
 
 # Month/day/two-digit-year, month and day with one or two digits, nothing else.
-HORIZON_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2})$"
+HORIZON_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2})\z"
 # Two-digit years from this value up belong to the 1900s, below it to the 2000s.
 CENTURY_PIVOT = 69
 

@@ -3,7 +3,7 @@
 A glob matches a whole catalog path: ``**`` matches any run of characters,
 slashes included; ``*`` matches any run without a slash; every other character
 matches itself, case-sensitively.  The regex text works in Spark (Java regex)
-and in RE2-style engines alike.
+and in Python alike; line breaks are characters like any other.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ _REGEX_META = set("\\.^$|?*+()[]{}")
 
 def glob_to_regex(glob: str) -> str:
     """Translate one glob into an anchored regular expression."""
-    parts = ["^"]
+    parts = ["(?s)^"]
     i = 0
     while i < len(glob):
         if glob.startswith("**", i):
@@ -32,7 +32,7 @@ def glob_to_regex(glob: str) -> str:
             ch = glob[i]
             parts.append("\\" + ch if ch in _REGEX_META else ch)
             i += 1
-    parts.append("$")
+    parts.append("(?!.)")
     return "".join(parts)
 
 
@@ -53,7 +53,7 @@ def regex_column(glob: Column) -> Column:
     # Protect '**' before expanding single stars.
     marked = F.regexp_replace(escaped, r"\*\*", "\u0000")
     single = F.regexp_replace(marked, r"\*", "[^/]*")
-    return F.concat(F.lit("^"), F.regexp_replace(single, "\u0000", ".*"), F.lit("$"))
+    return F.concat(F.lit("(?s)^"), F.regexp_replace(single, "\u0000", ".*"), F.lit(r"\z"))
 
 
 def anchor_column(glob: Column) -> Column:
@@ -64,7 +64,7 @@ def anchor_column(glob: Column) -> Column:
     """
     fixed = F.regexp_extract(glob, r"^([^*]*)", 1)
     has_slash = F.instr(fixed, "/") > 0
-    return F.when(has_slash, F.regexp_extract(fixed, r"^(.*)/[^/]*$", 1)).otherwise(F.lit(""))
+    return F.when(has_slash, F.regexp_extract(fixed, r"(?s)^(.*)/[^/]*\z", 1)).otherwise(F.lit(""))
 
 
 def folder_prefixes(path: Column) -> Column:

@@ -63,5 +63,5 @@ def write_overrides_xml(overrides: DataFrame, path: str) -> None:
 def read_overrides_xml(spark: SparkSession, path: str) -> DataFrame:
     """Read the override documents back, one row per ``Attributes`` element."""
     schema = "Class string, Name string, Attribute string, Value double, simulation_id string"
-    return (spark.read.format("xml").option("rowTag", XML_ROW).schema(schema).load(path)
+    return (spark.read.format("xml").option("rowTag", XML_ROW).option("ignoreSurroundingSpaces", "false").schema(schema).load(path)
             .select(*OVERRIDE_COLUMNS))

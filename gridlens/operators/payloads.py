@@ -40,11 +40,15 @@ TASK_COLUMNS = ["simulation_id", "task_name", "task_type", "execution_order", "a
                 "file_count"]
 
 
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
 def _one_object(text: str | None) -> bool:
     if text is None:
         return False
     try:
-        return isinstance(json.loads(text), dict)
+        return isinstance(json.loads(text, parse_constant=_refuse), dict)
     except ValueError:
         return False
 

@@ -6,9 +6,9 @@ simulation's rows by ``(observed_at, seq)`` and stops at its first terminal
 status.
 
 Scale: a single simulation may own a large share of all polls.  Change
-detection therefore never sorts a whole simulation in one task: rows are cut
-into (simulation, time bucket) slices, each slice is ordered on its own, and the
-status that precedes a slice comes from a small per-slice summary.  Per-simulation
+detection therefore never sorts all polls of a simulation in one task: rows are
+cut into (simulation, time bucket) slices, each slice is ordered on its own, and
+only its changes are ordered per simulation.  Per-simulation
 results use aggregates with partial aggregation (``min_by``/``max_by``).
 """
 
@@ -43,28 +43,19 @@ def run_status_changes(log: DataFrame, bucket: str = DEFAULT_BUCKET, keep: list[
 
     Copies are dropped first, by an aggregate that collapses them map-side, so a
     poll delivered a million times is no hot spot.  The distinct polls are then
-    shuffled by (simulation, time slice of ``bucket`` width); inside a slice,
-    ``lag`` gives each poll its predecessor.  A small per-slice summary (last
-    status, earliest terminal poll) is ordered per simulation to give each slice
-    the status before it and each simulation its stop point, and is joined back
-    once.
+    shuffled by (simulation, time slice of ``bucket`` width); inside a slice only
+    changes stay.  One window per simulation over these few rows drops repeats at
+    the slices' edges and everything after the first terminal status.
     """
     sliced = distinct_polls(log).withColumn("_slice", F.date_trunc(bucket, F.col("observed_at")))
     inside = Window.partitionBy("simulation_id", "_slice").orderBy("observed_at", "seq")
-    ordered = sliced.withColumn("_prev", F.lag("status").over(inside))
-    terminal_key = F.when(is_terminal(F.col("status")), _order_key())
-    summary = (ordered.groupBy("simulation_id", "_slice")
-               .agg(F.max_by("status", _order_key()).alias("_last"), F.min(terminal_key).alias("_term")))
-    per_sim = Window.partitionBy("simulation_id")
-    before = summary.select(
-        "simulation_id", "_slice",
-        F.lag("_last").over(per_sim.orderBy("_slice")).alias("_prev_slice"),
-        F.min("_term").over(per_sim).alias("_stop"))
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_slice"))
-    kept = (ordered.join(before, ["simulation_id", "_slice"], "inner")
-            .where(prev.isNull() | (F.col("status") != prev))
-            .where(F.col("_stop").isNull() | (_order_key() <= F.col("_stop"))))
-    return kept.select(*CHANGE_COLUMNS, *(keep or []))
+    changes = (sliced.withColumn("_prev", F.lag("status").over(inside))
+               .where(F.col("_prev").isNull() | (F.col("status") != F.col("_prev"))))
+    whole = Window.partitionBy("simulation_id").orderBy("observed_at", "seq")
+    ended = F.max(is_terminal(F.col("status"))).over(whole.rowsBetween(Window.unboundedPreceding, -1))
+    return (changes.withColumns({"_prev": F.lag("status").over(whole), "_ended": ended})
+            .where(F.col("_prev").isNull() | (F.col("status") != F.col("_prev")))
+            .where(~F.coalesce("_ended", F.lit(False))).select(*CHANGE_COLUMNS, *(keep or [])))
 
 
 def run_current_status(log: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:

@@ -97,15 +97,14 @@ def series_groups(series: DataFrame) -> tuple[DataFrame, DataFrame]:
 def group_period_sums(series: DataFrame, datapoints: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sum Value by category group and PeriodId; returns ``(sums, labels)``.
 
-    Each value meets its series (on SeriesId) and then its group (on the label
-    struct; one row per group, small enough to broadcast), so the sum shuffles
-    two longs and a partial sum per group and period instead of sixteen label
-    strings.  ``sum`` skips NULL values and gives NULL for a group whose values
+    Each series finds its group within the series table, so a value row only meets
+    a pair of longs, and the sum shuffles two longs and a partial sum per group
+    and period instead of sixteen label strings.  ``sum`` skips NULL values and gives NULL for a group whose values
     are all NULL.  Labels are joined back once per group and period.
     """
     series_labels, groups = series_groups(series)
-    sums = (fact_values(datapoints).join(series_labels, "SeriesId", "inner")
-            .join(groups, "_labels", "inner")
+    group_of = series_labels.join(groups, "_labels", "inner").select("SeriesId", "group_id")
+    sums = (fact_values(datapoints).join(group_of, "SeriesId", "inner")
             .groupBy("group_id", "PeriodId")
             .agg(F.sum("Value").alias("TotalValue")))
     return sums, groups.select("group_id", "_labels.*")
@@ -115,22 +114,3 @@ def category_totals(series: DataFrame, datapoints: DataFrame) -> DataFrame:
     """Totals of a category's objects per solution, labels and PeriodId, before any period lookup."""
     sums, labels = group_period_sums(series, datapoints)
     return sums.join(labels, "group_id", "inner").select(*GROUP_KEYS, "PeriodId", "TotalValue")
-
-
-def with_solution_date(df: DataFrame, at: Column | None = None) -> DataFrame:
-    """Stamp every row with the run time: ``at``, or the local time of the query."""
-    return df.withColumn("SolutionDate", F.localtimestamp() if at is None else at)
-
-
-def preview_rows(df: DataFrame, n: int = 2, order_by: Sequence[str] | None = None) -> DataFrame:
-    """A quick look at a table: ``n`` rows, the first ``n`` by ``order_by`` when given (repeatable)."""
-    return (df.orderBy(*order_by) if order_by else df).limit(n)
-
-
-def project_report(df: DataFrame, columns: Sequence[str | Column],
-                   constants: dict[str, object] | None = None) -> DataFrame:
-    """Pick, order and rename report columns, then append constant columns (for example an empty name)."""
-    out = df.select(*columns)
-    for name, value in (constants or {}).items():
-        out = out.withColumn(name, F.lit(value))
-    return out

@@ -3,8 +3,8 @@
 After runs finish, the category report of every newly successful run is
 appended to a combined report table, tagged with its simulation id.  Each
 collection round writes its rows to ``reports/round=<k>`` and then records the
-collected simulations in ``collected/round=<k>``; readers only see rounds that
-have a ledger entry.  A round stopped half way is simply redone under the same
+simulations in ``collected/round=<k>``; readers follow each simulation's latest
+ledger entry.  A round stopped half way is simply redone under the same
 number, so reruns and restarts never add a row twice.
 """
 
@@ -21,6 +21,7 @@ from gridlens.plans.reports import REPORT_AT, REPORT_COLUMNS, category_report
 from gridlens.session import fresh_dir
 from gridlens.sources.tables import Solution, read_solution, read_table
 
+LEDGER_SCHEMA = "simulation_id string, SolutionId string, round int"
 COLLECTED_COLUMNS = ["simulation_id", *REPORT_COLUMNS]
 
 
@@ -30,39 +31,50 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def ready_runs(log: DataFrame) -> DataFrame:
-    """Simulations whose current status is a success naming a first solution id."""
-    return (run_current_status(log).where(F.col("status") == SUCCESS_STATUS)
-            .select("simulation_id", F.get(F.col("solution_ids"), 0).alias("SolutionId"))
-            .where(F.col("SolutionId").isNotNull()))
+def run_solutions(log: DataFrame) -> DataFrame:
+    """Each simulation with the first solution id of its current status, or null unless that is a success."""
+    solution = F.when(F.col("status") == SUCCESS_STATUS, F.get(F.col("solution_ids"), 0))
+    return run_current_status(log).select("simulation_id", solution.alias("SolutionId"))
+
+
+def _latest(ledger: DataFrame) -> DataFrame:
+    return ledger.groupBy("simulation_id").agg(F.max_by("SolutionId", "round").alias("_known"), F.max("round").alias("round"))
 
 
 def collect_new_run_reports(spark: SparkSession, log: DataFrame, solution: Solution, table_root: str,
                             at: dt.datetime | None = REPORT_AT) -> int:
-    """Append the reports of runs not collected yet; returns the round number used."""
+    """Append the reports of runs not collected yet; returns the round number used.
+
+    A run whose current status is no longer a success, because an earlier failure was polled late, gets a ledger
+    entry without a solution, which withdraws its report.
+    """
     ledger_path = f"{table_root.rstrip('/')}/collected"
-    ledger = spark.read.parquet(ledger_path) if _exists(spark, ledger_path) else None
-    round_id = 0 if ledger is None else (ledger.agg(F.max("round")).first()[0] + 1)
-    ready = ready_runs(log)
-    if ledger is not None:
-        ready = ready.join(ledger.select("simulation_id"), "simulation_id", "left_anti")
-    ready = ready.cache()
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path) if _exists(spark, ledger_path) else None
+    changed, round_id = run_solutions(log), 0
+    if ledger is None:
+        changed = changed.where(F.col("SolutionId").isNotNull())
+    else:
+        round_id = (ledger.agg(F.max("round")).first()[0] or 0) + 1
+        changed = (changed.join(_latest(ledger).drop("round"), "simulation_id", "left")
+                   .where(~F.col("SolutionId").eqNullSafe(F.col("_known"))).drop("_known"))
+    changed = changed.cache()
     try:
-        solutions = [r.SolutionId for r in ready.select("SolutionId").distinct().collect()]
-        report = category_report(solution, at=at, solution_ids=solutions)
-        rows = ready.join(report, "SolutionId", "inner").select(*COLLECTED_COLUMNS)
+        collected = changed.where(F.col("SolutionId").isNotNull())
+        report = category_report(solution, at=at, solution_ids=collected.select("SolutionId"))
+        rows = collected.join(report, "SolutionId", "inner").select(*COLLECTED_COLUMNS)
         rows.write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/reports/round={round_id}")
-        ready.write.mode("overwrite").parquet(f"{ledger_path}/round={round_id}")
+        changed.write.mode("overwrite").parquet(f"{ledger_path}/round={round_id}")
     finally:
-        ready.unpersist()
+        changed.unpersist()
     return round_id
 
 
 def read_collected_reports(spark: SparkSession, table_root: str) -> DataFrame:
-    """The combined report table: rows of every committed round."""
+    """The combined report table: for each run the rows of the committed round that last collected it."""
     root = table_root.rstrip("/")
-    rounds = spark.read.parquet(f"{root}/collected").select("round").distinct()
-    return spark.read.parquet(f"{root}/reports").join(rounds, "round", "left_semi").select(*COLLECTED_COLUMNS)
+    counting = _latest(spark.read.schema(LEDGER_SCHEMA).parquet(f"{root}/collected")).where("_known is not null")
+    return (spark.read.parquet(f"{root}/reports").join(counting, ["simulation_id", "round"], "left_semi")
+            .select(*COLLECTED_COLUMNS))
 
 
 def collect_new_run_reports_job(spark: SparkSession, root: str) -> DataFrame:

@@ -89,8 +89,7 @@ def detail_report(solution: Solution, properties: Sequence[str] = DETAIL_PROPERT
     """Series-by-series system values; values whose period is unknown are dropped, NULLs kept."""
     cond = series_condition(child_class=None, properties=properties)
     series = select_series(solution.fullkeyinfo, cond)
-    values = restrict_periods(fact_values(solution.datapoints), solution.periods)
-    return series.join(values, "SeriesId", "inner").select(*DETAIL_COLUMNS)
+    return restrict_periods(join_series_values(series, solution.datapoints), solution.periods).select(*DETAIL_COLUMNS)
 
 
 def monthly_totals(report: DataFrame, band: int = 1, properties: Sequence[str] | None = None) -> DataFrame:
@@ -274,16 +273,22 @@ def monthly_capacity_factor(report: DataFrame, band: int = 1) -> DataFrame:
 def unserved_energy_summary(solution: Solution, band: int = 1) -> DataFrame:
     """Per solution, region and sample: hours with unserved energy, the total and the peak.
 
-    Interval ST series of regions' Unserved Energy; only values whose period is
-    known count.  NULL values are ignored.
+    Interval ST series of regions' Unserved Energy; only values whose period is known count.  Hours are the
+    lengths of the different periods with a positive value.  Exact repeats of a value row count once; a
+    second, different value for the same series and period adds to the total.  NULL values are ignored.
     """
     series = select_series(solution.fullkeyinfo, series_condition(
         child_class="Region", parent_class=None, properties=("Unserved Energy",), band=band))
-    values = restrict_periods(fact_values(solution.datapoints), solution.periods)
-    return (values.join(series.select("SeriesId", "SolutionId", "ChildObjectName", "SampleName"), "SeriesId")
-            .groupBy("SolutionId", F.col("ChildObjectName").alias("Region"), "SampleName")
-            .agg(F.count_if(F.col("Value") > 0).alias("hours_unserved"),
-                 F.sum("Value").alias("unserved_total"), F.max("Value").alias("peak_unserved")))
+    values = join_series_values(series.select("SeriesId", "SolutionId", "ChildObjectName", "SampleName"),
+                                solution.datapoints).distinct()
+    hours = F.timestamp_diff("SECOND", F.col("StartDate"), F.col("EndDate")) / 3600
+    periods = solution.periods.select("PeriodId", hours.alias("_hours"))
+    keys = ["SolutionId", F.col("ChildObjectName").alias("Region"), "SampleName"]
+    by_period = values.join(periods, "PeriodId").groupBy(*keys, "PeriodId", "_hours").agg(
+        F.sum("Value").alias("_total"), F.max("Value").alias("_peak"))
+    return by_period.groupBy("SolutionId", "Region", "SampleName").agg(
+        F.coalesce(F.sum(F.when(F.col("_peak") > 0, F.col("_hours"))), F.lit(0.0)).alias("hours_unserved"),
+        F.sum("_total").alias("unserved_total"), F.max("_peak").alias("peak_unserved"))
 
 
 def monthly_capacity_factor_job(spark: SparkSession, root: str) -> DataFrame:

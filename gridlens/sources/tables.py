@@ -10,7 +10,6 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 # Columns each job reads, with their Spark SQL types.
 SERIES_COLUMNS = {
@@ -65,38 +64,10 @@ def require_columns(df: DataFrame, columns: dict[str, str], table: str) -> DataF
     return df
 
 
-# Checked schemas by (path, modification time, size): inferring a Parquet schema runs a small Spark
-# job, which later reads of an unchanged table in the same process skip.
-_CHECKED_SCHEMAS: dict[tuple[str, int, int], StructType] = {}
-
-
-def _table_version(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    try:
-        status = fs.getFileStatus(hpath)
-    except Exception:
-        return None
-    return fs.makeQualified(hpath).toString(), status.getModificationTime(), status.getLen()
-
-
 def read_table(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` and check the columns jobs rely on.
-
-    The schema of an unchanged table (same modification time and size) is
-    inferred and checked once per process; later reads pass it explicitly.
-    """
-    path = f"{root.rstrip('/')}/{name}.parquet"
-    version = _table_version(spark, path)
-    if version is not None and version in _CHECKED_SCHEMAS:
-        return spark.read.schema(_CHECKED_SCHEMAS[version]).parquet(path)
-    df = spark.read.parquet(path)
-    if check and name in TABLE_COLUMNS:
-        require_columns(df, TABLE_COLUMNS[name], name)
-    if version is not None and check:
-        _CHECKED_SCHEMAS[version] = df.schema
-    return df
+    """Read ``<root>/<name>.parquet`` and check the columns jobs rely on."""
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return require_columns(df, TABLE_COLUMNS[name], name) if check and name in TABLE_COLUMNS else df
 
 
 class Solution(NamedTuple):

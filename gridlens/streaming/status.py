@@ -39,6 +39,7 @@ STATUS_SCHEMA = T.StructType([
 ])
 # Number of hash buckets the poll log is split into by simulation_id.
 LOG_BUCKETS = 64
+LEDGER_SCHEMA = "simulation_id string, SolutionId string, batch_id int, bucket int"
 OUTPUTS = ("changes", "current", "progress", "announced", "reports")
 
 
@@ -58,11 +59,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def read_versions(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame | None:
-    """All batch versions of a table (with ``batch_id``), up to a batch id; None before the first."""
+def read_versions(spark: SparkSession, path: str, upto: int | None = None, schema: str | None = None) -> DataFrame | None:
+    """All batch versions of a table (with ``batch_id``), up to a batch id; None before the first.
+
+    Tables that a batch may leave empty need their ``schema``, since no file tells it then.
+    """
     if not _exists(spark, path):
         return None
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
     return df if upto is None else df.where(F.col("batch_id") <= upto)
 
 
@@ -86,8 +90,9 @@ class StatusStreamTables:
     Tables: ``changes`` (status changes, replaced per simulation), ``current``
     (one row per simulation), ``progress`` (one row per execution), ``announced``
     (each simulation once, when first seen) and ``reports`` (category report rows
-    of each newly successful run, appended once, with a ``collected`` ledger).
-    ``reports`` needs ``report_for`` (solution ids -> report rows).
+    of each successful run).  Both parts of ``reports`` only grow: the rows, and a ``collected`` ledger whose
+    latest entry for a simulation says which solution counts, or none after a late poll showed that it failed.
+    ``reports`` needs ``report_for`` (a table of ``SolutionId`` -> report rows).
     """
 
     def __init__(self, root: str, outputs: Sequence[str] = OUTPUTS, report_for=None):
@@ -176,22 +181,25 @@ class StatusStreamTables:
             self._collect_reports(spark, current, touched, batch_id)
 
     def _collect_reports(self, spark: SparkSession, current: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        ready = (current.where(F.col("status") == SUCCESS_STATUS)
-                 .select("simulation_id", F.get(F.col("solution_ids"), 0).alias("SolutionId"))
-                 .where(F.col("SolutionId").isNotNull())
-                 .withColumn("bucket", _bucket(F.col("simulation_id"))))
-        earlier = self._earlier(spark, "collected", batch_id, touched)
-        if earlier is not None:
-            ready = ready.join(earlier.select("simulation_id"), "simulation_id", "left_anti")
-        ready = ready.cache()
+        solution = F.when(F.col("status") == SUCCESS_STATUS, F.get(F.col("solution_ids"), 0))
+        now = current.select("simulation_id", solution.alias("SolutionId"), _bucket(F.col("simulation_id")).alias("bucket"))
+        earlier = read_versions(spark, self.path("collected"), batch_id - 1, LEDGER_SCHEMA)
+        if earlier is None:
+            changed = now.where(F.col("SolutionId").isNotNull())
+        else:
+            known = latest_by_key(earlier.where(F.col("bucket").isin(self._buckets(touched))), ["simulation_id"]).select(
+                "simulation_id", F.col("SolutionId").alias("_known"))
+            changed = (now.join(known, "simulation_id", "left").where(~F.col("SolutionId").eqNullSafe(F.col("_known")))
+                       .drop("_known"))
+        changed = changed.cache()
         try:
-            solutions = [r.SolutionId for r in ready.select("SolutionId").distinct().collect()]
-            report = self.report_for(solutions)
-            rows = ready.join(report, "SolutionId", "inner")
+            collected = changed.where(F.col("SolutionId").isNotNull())
+            report = self.report_for(collected.select("SolutionId").distinct())
+            rows = collected.join(report, "SolutionId", "inner")
             self._write(rows.select("simulation_id", *report.columns), "reports", batch_id)
-            self._write(ready, "collected", batch_id, ["bucket"])
+            self._write(changed, "collected", batch_id, ["bucket"])
         finally:
-            ready.unpersist()
+            changed.unpersist()
 
 
 def run_status_stream(stream: DataFrame, tables: StatusStreamTables, checkpoint: str,
@@ -221,4 +229,9 @@ def announced_runs_table(spark: SparkSession, tables: StatusStreamTables) -> Dat
 
 
 def collected_reports_table(spark: SparkSession, tables: StatusStreamTables) -> DataFrame:
-    return spark.read.parquet(tables.path("reports")).drop("batch_id")
+    """Report rows that still count: those written with the latest ledger entry of their simulation."""
+    ledger = read_versions(spark, tables.path("collected"), schema=LEDGER_SCHEMA)
+    newest = ledger.groupBy("simulation_id").agg(F.max_by("SolutionId", "batch_id").alias("_solution"),
+                                                 F.max("batch_id").alias("batch_id")).where("_solution is not null")
+    return (spark.read.parquet(tables.path("reports")).join(newest, ["simulation_id", "batch_id"], "left_semi")
+            .drop("batch_id"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import gridlens.plans.catalog as jobs
 from gridlens.functions.globs import glob_to_regex
 from gridlens.operators import catalog as C
-from conftest import MEDIUM, ODD, SMALL, assert_same_rows, duck_connection, spark_rows, sql_file
+from row_checks import MEDIUM, ODD, SMALL, assert_same_rows, duck_connection, spark_rows, sql_file
 
 PLANS = str(Path(jobs.__file__).parent)
 

@@ -8,7 +8,7 @@ import pytest
 
 import gridlens.plans.collect as collect
 from gridlens.sources.tables import read_solution, read_table
-from conftest import MEDIUM, ODD, SMALL, assert_same_rows, duck_connection, spark_rows, sql_file
+from row_checks import MEDIUM, ODD, SMALL, assert_same_rows, duck_connection, spark_rows, sql_file
 
 PLANS = str(Path(collect.__file__).parent)
 

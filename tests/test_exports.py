@@ -15,7 +15,7 @@ from gridlens.plans.reports import REPORT_AT, category_report
 from gridlens.sources import files, sinks
 from gridlens.sources.sqlite import scan_sqlite_table
 from gridlens.sources.tables import read_solution
-from conftest import ODD, SMALL, assert_same_rows, duck_connection, spark_rows, sql_file
+from row_checks import ODD, SMALL, assert_same_rows, duck_connection, spark_rows, sql_file
 
 PLANS = str(Path(exports.__file__).parent)
 JOBS = {

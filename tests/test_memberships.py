@@ -9,7 +9,7 @@ import pytest
 
 import gridlens.plans.memberships as jobs
 from gridlens.operators import memberships as M
-from conftest import MEDIUM, ODD, SMALL, assert_same_rows, duck_connection, spark_rows, sql_file
+from row_checks import MEDIUM, ODD, SMALL, assert_same_rows, duck_connection, spark_rows, sql_file
 
 PLANS = str(Path(jobs.__file__).parent)
 JOBS = {

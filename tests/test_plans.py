@@ -8,7 +8,7 @@ import gridlens.plans.catalog as catalog_jobs
 import gridlens.plans.reports as report_jobs
 import gridlens.plans.run_requests as request_jobs
 import gridlens.plans.runs as run_jobs
-from conftest import SMALL, plan_text
+from row_checks import SMALL, plan_text
 
 
 def _exchanges(plan: str) -> list[str]:

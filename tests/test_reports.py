@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 import gridlens.plans.reports as reports
-from conftest import MEDIUM, ODD, SMALL, assert_same_rows, duck_connection, plan_text, spark_rows, sql_file
+from row_checks import MEDIUM, ODD, SMALL, assert_same_rows, duck_connection, plan_text, spark_rows, sql_file
 
 PLANS = str(Path(reports.__file__).parent)
 

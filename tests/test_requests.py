@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import gridlens.plans.run_requests as jobs
 from gridlens.operators import horizon as H
 from gridlens.operators import payloads as P
-from conftest import MEDIUM, ODD, SMALL, assert_same_rows, duck_connection, spark_rows, sql_file
+from row_checks import MEDIUM, ODD, SMALL, assert_same_rows, duck_connection, spark_rows, sql_file
 
 PLANS = str(Path(jobs.__file__).parent)
 JOBS = {

@@ -12,7 +12,7 @@ from gridlens.operators import runs
 from gridlens.plans.reports import REPORT_AT, category_report
 from gridlens.sources.tables import read_solution
 from gridlens.streaming import status as S
-from conftest import ODD, SMALL, assert_same_rows, spark_rows
+from row_checks import ODD, SMALL, assert_same_rows, spark_rows
 
 
 def _stage(spark, log, folder: Path, files: int, shuffle: bool):
@@ -76,8 +76,8 @@ def test_rerun_of_a_batch_does_not_repeat_rows(spark, tmp_path):
     tables(log, 0)
     tables(log, 0)
     tables(log, 1)
-    from gridlens.plans.collect import ready_runs
-    ready = ready_runs(log)
+    from gridlens.plans.collect import run_solutions
+    ready = run_solutions(log).where("SolutionId is not null")
     expected = ready.join(category_report(solution, at=REPORT_AT), "SolutionId").select(
         "simulation_id", *category_report(solution, at=REPORT_AT).columns)
     assert_same_rows(spark_rows(S.collected_reports_table(spark, tables)), spark_rows(expected))
