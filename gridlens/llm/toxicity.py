@@ -179,7 +179,9 @@ def _find_entries(entries: dict[str, int]):
 
 def _fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 400) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by accelerated gradient steps."""
-    w, b, v, c = np.zeros(x.shape[1]), 0.0, np.zeros(x.shape[1]), 0.0
+    # One precision throughout: mixed ones would copy the whole table at every step.
+    w, v, y = np.zeros(x.shape[1], x.dtype), np.zeros(x.shape[1], x.dtype), y.astype(x.dtype)
+    b = c = 0.0
     rate = 4 / (1 + float((x**2).sum(axis=1).max(initial=0)))
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ (w + 0.9 * v) + b + 0.9 * c, -30, 30)))
