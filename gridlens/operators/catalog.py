@@ -164,6 +164,21 @@ def catalog_upload_actions(local: DataFrame, entries: DataFrame, versions: DataF
                     "checksum", "size_bytes", "modified_at", F.col("_latest_version").alias("latest_version"))
 
 
+def catalog_version_history(entries: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every version of each catalog path, with the seconds since the version before it.
+
+    ``predated`` marks a version that a later one was committed before.  Repeated rows count once; versions of paths missing from the
+    catalog are left out.
+    """
+    known = (versions.select("path", "version", "committed_at").distinct()
+             .join(entries.select("path").distinct(), "path", "left_semi"))
+    by_version = Window.partitionBy("path").orderBy("version")
+    later = F.min("committed_at").over(by_version.rowsBetween(1, Window.unboundedFollowing))
+    seconds = F.timestamp_diff("MICROSECOND", F.lag("committed_at").over(by_version), F.col("committed_at")) / 1e6
+    return known.select("path", "version", "committed_at", seconds.alias("seconds_since_previous"),
+                        F.coalesce(later < F.col("committed_at"), F.lit(False)).alias("predated"))
+
+
 def upload_errors(actions: DataFrame) -> DataFrame:
     """The uploads the catalog refuses as unchanged, with a message per file."""
     return actions.where(F.col("action") == "skip").select(

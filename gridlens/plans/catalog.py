@@ -58,6 +58,10 @@ def catalog_version_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return C.catalog_version_summary(*read_catalog(spark, root))
 
 
+def catalog_version_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return C.catalog_version_history(*read_catalog(spark, root))
+
+
 def catalog_folder_listing_job(spark: SparkSession, root: str) -> DataFrame:
     return C.catalog_folder_listing(*read_catalog(spark, root), MODEL_FOLDER_GLOB)
 

@@ -18,6 +18,7 @@ PLANS = str(Path(jobs.__file__).parent)
 JOBS = {
     "catalog_search": jobs.catalog_search_job,
     "catalog_version_summary": jobs.catalog_version_summary_job,
+    "catalog_version_history": jobs.catalog_version_history_job,
     "catalog_folder_listing": jobs.catalog_folder_listing_job,
     "catalog_resolve_latest": jobs.catalog_resolve_latest_job,
     "catalog_snapshot_as_of": jobs.catalog_snapshot_as_of_job,
