@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters with a meaning in regular expressions; each is escaped with a backslash.
@@ -67,12 +67,16 @@ def anchor_column(glob: Column) -> Column:
     return F.when(has_slash, F.regexp_extract(fixed, r"(?s)^(.*)/[^/]*\z", 1)).otherwise(F.lit(""))
 
 
-def folder_prefixes(path: Column) -> Column:
-    """Every ancestor folder of a path, the root ``''`` included, as an array."""
-    parts = F.split(path, "/")
-    n = F.size(parts)
-    return F.concat(
-        F.array(F.lit("")),
-        F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-                    lambda k: F.array_join(F.slice(parts, 1, k), "/")),
-    )
+def with_ancestors(paths: DataFrame, path_col: str, folders: DataFrame, folder_col: str, out: str) -> DataFrame:
+    """Each path with its ancestor folders in ``out``, one row for each depth at which ``folders`` has any.
+
+    The root ``''`` has depth 0 and appears only if it is among the folders, so it never gathers all paths needlessly.
+    """
+    def depth(folder: Column) -> Column:
+        return F.when(folder == "", F.lit(0)).otherwise(F.size(F.split(folder, "/")))
+
+    depths = folders.select(F.collect_set(depth(F.col(folder_col)))).scalar()
+    rows = paths.withColumn("_depths", depths).withColumn("_depth", F.explode("_depths"))
+    below = rows.where(F.col("_depth") < F.size(F.split(F.col(path_col), "/")))
+    return below.withColumn(out, F.call_function("substring_index", F.col(path_col), F.lit("/"), F.col("_depth"))).drop(
+        "_depths", "_depth")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.dates import ntz_literal
-from gridlens.functions.globs import anchor_column, folder_prefixes, matches_any, regex_column
+from gridlens.functions.globs import anchor_column, matches_any, regex_column, with_ancestors
 
 ACTIONS_WITH_NEW_VERSION = ("new_version", "undelete_new_version")
 ACTIONS_CLEARING_DELETE = ("undelete", "new_version", "undelete_new_version", "overwrite")
@@ -230,14 +230,14 @@ def catalog_state_summary(state: CatalogState) -> DataFrame:
 def anchored_glob_join(patterns: DataFrame, glob_col: str, paths: DataFrame, path_col: str = "path") -> DataFrame:
     """Pair each pattern row with every path it matches, without a nested-loop join.
 
-    Each path is expanded to its ancestor folders (bounded by path depth) and
-    equi-joined to the pattern's wildcard-free leading folder; only those
+    Each path is expanded to its ancestor folders, at the depths that patterns
+    use, and equi-joined to the pattern's wildcard-free leading folder; only those
     candidates are tested with the regular expression.  Pattern and path
     columns of both inputs are kept.
     """
     pats = (patterns.withColumn("_anchor", anchor_column(F.col(glob_col)))
             .withColumn("_regex", regex_column(F.col(glob_col))))
-    cands = paths.withColumn("_anchor", F.explode(F.array_distinct(folder_prefixes(F.col(path_col)))))
+    cands = with_ancestors(paths, path_col, pats, "_anchor", "_anchor")
     return (pats.join(cands, "_anchor", "inner").where(F.regexp_like(F.col(path_col), F.col("_regex")))
             .drop("_anchor", "_regex"))
 
@@ -288,8 +288,8 @@ def catalog_sync_diff(local: DataFrame, entries: DataFrame, versions: DataFrame,
     """Per mirror and path, the sync action: upload, download, none, replace_local or conflict_copy.
 
     Catalog files are matched to mirrors by folder: each catalog path is expanded
-    to its ancestor folders and equi-joined on the mirror's remote root, so no
-    nested-loop join is needed.  A conflict copy keeps the local entry and writes
+    to its ancestor folders, at the depths that mirrors map, and equi-joined on
+    the mirror's remote root, so no nested-loop join is needed.  A conflict copy keeps the local entry and writes
     the catalog content beside it.
     """
     lp = with_catalog_path(local).select("local_root", "remote_root", "path",
@@ -298,8 +298,7 @@ def catalog_sync_diff(local: DataFrame, entries: DataFrame, versions: DataFrame,
     latest = latest_versions(versions).select("path", F.col("version").alias("_latest"),
                                               F.col("checksum").alias("_remote"))
     live = entries.where(~F.col("is_deleted")).select("path").join(latest, "path", "inner")
-    catalog_side = (live.withColumn("remote_root", F.explode(F.array_distinct(folder_prefixes(F.col("path")))))
-                    .where(F.col("remote_root") != "")
+    catalog_side = (with_ancestors(live, "path", mirrors.where(F.col("remote_root") != ""), "remote_root", "remote_root")
                     .join(mirrors, "remote_root", "inner")
                     .select("local_root", "path", "_latest", "_remote"))
     both = lp.join(catalog_side, ["local_root", "path"], "full_outer")

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import catalog as C
+from gridlens.session import fresh_dir
+from gridlens.sources.catalog_store import save_catalog
 from gridlens.sources.tables import read_catalog, read_table
 
 # Patterns the workflow uses: scripts to run, archived results, results to clear, models.
@@ -75,7 +77,8 @@ def catalog_snapshot_as_of_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_delete_job(spark: SparkSession, root: str) -> DataFrame:
-    state = C.catalog_delete(*read_catalog(spark, root), DELETE_GLOBS)
+    """Delete matching files and store the catalog's next state."""
+    state = save_catalog(C.catalog_delete(*read_catalog(spark, root), DELETE_GLOBS), fresh_dir(spark, "catalog"))
     return state.entries.select("path", "is_versioned", "is_deleted")
 
 
@@ -104,8 +107,9 @@ def catalog_upload_actions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_upload_apply_job(spark: SparkSession, root: str) -> DataFrame:
-    cat = read_catalog(spark, root)
-    return C.catalog_state_summary(C.catalog_upload_apply(read_table(spark, root, "local_files"), *cat))
+    """Apply one upload round and store the catalog's next state."""
+    after = C.catalog_upload_apply(read_table(spark, root, "local_files"), *read_catalog(spark, root))
+    return C.catalog_state_summary(save_catalog(after, fresh_dir(spark, "catalog")))
 
 
 def catalog_resolve_manifest_job(spark: SparkSession, root: str) -> DataFrame:

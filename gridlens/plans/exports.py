@@ -6,30 +6,25 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.sources.files import scan_run_reports
+from gridlens.sources.files import REPORT_SCHEMA, scan_run_reports
 from gridlens.sources.sinks import (
-    detail_report_name, parquet_to_csv, scan_csv_table, write_category_reports, write_parquet_report,
-    write_single_csv,
+    detail_report_name, report_name, scan_csv_table, write_category_reports, write_parquet_report, write_single_csv,
 )
 
-# The combined report's twenty columns, in file order.
-REPORT_SCHEMA = (
-    "SolutionId string, PhaseName string, BandId int, PeriodTypeName string, ParentObjectCategoryName string, "
-    "ParentObjectName string, ChildObjectCategoryName string, ParentClassName string, CollectionName string, "
-    "ChildClassName string, PropertyName string, UnitValue string, TimesliceName string, ModelName string, "
-    "SampleId int, SampleName string, StartDate timestamp_ntz, EndDate timestamp_ntz, SolutionDate timestamp_ntz, "
-    "TotalValue double"
-)
 MEMBERSHIP_FILE = "memberships_data.csv"
 
 
 def publish_category_report(spark: SparkSession, report: DataFrame, root: str, day: dt.date,
-                            with_csv: bool = False) -> str:
-    """Write the day's report per solution; optionally a CSV copy of each, read back from the Parquet."""
-    path = write_category_reports(report, root, day)
+                            with_csv: bool = False) -> DataFrame:
+    """Write the day's report of every solution below ``root`` and return them as read back from the files.
+
+    With ``with_csv``, each gets a CSV copy beside it, made from the written Parquet.
+    """
+    write_category_reports(report, root, day)
+    written = scan_run_reports(spark, root, prefix=report_name(day))
     if with_csv:
-        parquet_to_csv(spark, path, partition_by=["SolutionId"])
-    return path
+        write_category_reports(written, root, day, as_csv=True)
+    return written
 
 
 def publish_detail_report(report: DataFrame, root: str, at: dt.datetime | None = None) -> str:
@@ -65,10 +60,8 @@ def category_report_files_job(spark: SparkSession, root: str) -> DataFrame:
     from gridlens.plans.reports import REPORT_AT, category_report
     from gridlens.session import fresh_dir
     from gridlens.sources.tables import read_solution
-    out = fresh_dir(spark, "category-reports")
-    path = publish_category_report(spark, category_report(read_solution(spark, root), at=REPORT_AT), out,
-                                   REPORT_AT.date(), with_csv=True)
-    return spark.read.parquet(path).select(*_report_columns())
+    return publish_category_report(spark, category_report(read_solution(spark, root), at=REPORT_AT),
+                                   fresh_dir(spark, "category-reports"), REPORT_AT.date(), with_csv=True)
 
 
 def detail_report_file_job(spark: SparkSession, root: str) -> DataFrame:

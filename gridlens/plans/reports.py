@@ -20,7 +20,7 @@ from gridlens.operators.series import (
     DEFAULT_FUEL_CATEGORIES, DETAIL_PROPERTIES, GROUP_KEYS, SERIES_COLUMNS, category_totals, fact_values,
     group_period_sums, join_series_values, restrict_periods, select_series, series_condition,
 )
-from gridlens.session import ensure_checkpoint_dir
+from gridlens.session import ensure_checkpoint_dir, fresh_dir
 from gridlens.sources.tables import Solution, read_solution, read_table
 
 REPORT_COLUMNS = [*GROUP_KEYS, "StartDate", "EndDate", "SolutionDate", "TotalValue"]
@@ -195,7 +195,10 @@ def category_totals_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return category_report(read_solution(spark, root), at=REPORT_AT)
+    """Write every run's report file and return all of them, read back as one table."""
+    from gridlens.plans.exports import publish_category_report
+    return publish_category_report(spark, category_report(read_solution(spark, root), at=REPORT_AT),
+                                   fresh_dir(spark, "category-reports"), REPORT_AT.date())
 
 
 def category_report_by_fuel_job(spark: SparkSession, root: str) -> DataFrame:
@@ -217,7 +220,8 @@ def _band_one_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_totals_job(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_totals(_band_one_report(spark, root))
+    """Monthly totals over the report files of all runs."""
+    return monthly_totals(category_report_job(spark, root))
 
 
 def monthly_generation_job(spark: SparkSession, root: str) -> DataFrame:

@@ -62,9 +62,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return base
 
 
+def fresh_name(name: str) -> str:
+    """``name`` with a random ending that no other file or folder has."""
+    return f"{name}-{uuid.uuid4().hex[:12]}"
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark)}/{fresh_name(name)}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -17,6 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# The category report's twenty columns, in file order.
+REPORT_SCHEMA = (
+    "SolutionId string, PhaseName string, BandId int, PeriodTypeName string, ParentObjectCategoryName string, "
+    "ParentObjectName string, ChildObjectCategoryName string, ParentClassName string, CollectionName string, "
+    "ChildClassName string, PropertyName string, UnitValue string, TimesliceName string, ModelName string, "
+    "SampleId int, SampleName string, StartDate timestamp_ntz, EndDate timestamp_ntz, SolutionDate timestamp_ntz, "
+    "TotalValue double"
+)
+
+
 class Entry(NamedTuple):
     """One listed file or folder."""
 
@@ -25,7 +35,8 @@ class Entry(NamedTuple):
     is_dir: bool
 
 
-def _fs(spark: SparkSession, path: str):
+def path_in(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as that file system's object."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -33,7 +44,7 @@ def _fs(spark: SparkSession, path: str):
 
 def list_dir(spark: SparkSession, path: str) -> list[Entry]:
     """Direct children of a folder, hidden names (``.`` or ``_`` prefix) left out."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = path_in(spark, path)
     out = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
@@ -95,7 +106,7 @@ def register_solution_views(spark: SparkSession, root: str, tables: Sequence[str
     ``persistent`` each table becomes an external table in the session catalog
     over the same folder, so later sessions sharing the metastore can query it.
     """
-    fs, _ = _fs(spark, root)
+    fs, _ = path_in(spark, root)
     done = []
     for table in tables:
         folder = f"{root.rstrip('/')}/{table}"
@@ -175,42 +186,21 @@ def discover_solution_views(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def find_reports(spark: SparkSession, root: str, prefix: str = "solution_data") -> list[str]:
-    """Paths of every report below ``root`` whose name starts with ``prefix``.
-
-    A report is a ``.parquet`` file or a folder of part files.  The tree is
-    listed once by Spark's file index (in parallel for large trees, file
-    contents untouched); each file is mapped to the first folder or file on its
-    path, below ``root``, whose name starts with ``prefix``.
-    """
-    base, files = _parquet_files(spark, root)
-    found = set()
-    for path in files:
-        if not path.startswith(base + "/"):
-            continue
-        parts = path[len(base) + 1:].split("/")
-        for i, name in enumerate(parts):
-            if name.startswith(prefix):
-                found.add(base + "/" + "/".join(parts[: i + 1]))
-                break
-    return sorted(found)
-
-
-def scan_run_reports(spark: SparkSession, root: str, prefix: str = "solution_data",
-                     schema: str | None = None) -> DataFrame:
+def scan_run_reports(spark: SparkSession, root: str, prefix: str = "solution_data", schema: str = REPORT_SCHEMA) -> DataFrame:
     """All runs' reports named ``<prefix>*`` at any depth, files and folders alike, as one table.
 
-    Every report counts, so a report copied twice counts twice.
+    Every report counts, so a report copied twice counts twice; without any, the table is empty.  Reports are told by
+    their paths, a condition that Spark applies to its file listing, so other files are never opened.
     """
-    paths = find_reports(spark, root, prefix)
-    if not paths:
-        raise FileNotFoundError(f"no report named {prefix}* below {root}")
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(*paths)
+    fs, folder = path_in(spark, root)
+    above = len([part for part in fs.makeQualified(folder).toString().split("/") if part])
+    named = F.col("_metadata.file_path").rlike(f"^([^/]+/+){{{above}}}([^/]+/)*{re.escape(prefix)}")
+    return (spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+            .parquet(root).where(named))
 
 
 def _read_text(spark: SparkSession, path: str) -> str:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = path_in(spark, path)
     stream = fs.open(hpath)
     try:
         jvm = spark.sparkContext._jvm

@@ -12,6 +12,10 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridlens.session import fresh_name
+from gridlens.sources.files import path_in
 
 # Largest number of rows per Parquet row group in report files.
 REPORT_ROW_GROUP_ROWS = 100_000
@@ -46,20 +50,37 @@ def write_parquet_report(df: DataFrame, path: str, mode: str = "errorifexists",
     writer.parquet(path)
 
 
-def write_category_reports(report: DataFrame, root: str, day: dt.date, mode: str = "errorifexists") -> str:
-    """One report per solution: ``<root>/solution_data_<day>.parquet/SolutionId=<id>/``.
+def write_category_reports(report: DataFrame, root: str, day: dt.date, as_csv: bool = False) -> None:
+    """One report per solution, ``<root>/<SolutionId>/solution_data_<day>.parquet`` (or ``.csv``), with SolutionId kept inside.
 
-    All solutions are written by one parallel job; reading the report folder
-    restores SolutionId from the folder names.  Rows are rebalanced by
-    SolutionId: each solution's rows meet in few tasks (few files per report),
-    while adaptive execution splits a solution too large for one task and packs
-    small ones together.  Files are sorted by StartDate within a solution, so
-    row groups can be skipped by time.
+    All solutions are written by one parallel job into a staging folder; each solution's folder then moves to
+    its place, so an unfinished report is never seen.  A report that exists already is an error, found before
+    anything moves.  Rows are rebalanced by solution: each one's rows meet in few tasks (few files per report),
+    while adaptive execution splits a solution too large for one task and packs small ones together.  Files are
+    sorted by StartDate, so row groups can be skipped by time.
     """
-    path = f"{root.rstrip('/')}/{report_name(day)}"
-    ordered = report.hint("rebalance", "SolutionId").sortWithinPartitions("SolutionId", "StartDate")
-    write_parquet_report(ordered, path, mode=mode, partition_by=["SolutionId"])
-    return path
+    spark, root = report.sparkSession, root.rstrip("/")
+    name = report_name(day).removesuffix(".parquet") + ".csv" if as_csv else report_name(day)
+    run = F.when(F.length("SolutionId") > 0, F.col("SolutionId")).otherwise("unknown")
+    ordered = report.withColumn("_run", run).hint("rebalance", "_run").sortWithinPartitions("_run", "StartDate")
+    staged = f"{root}/{fresh_name('_staged')}"
+    (write_csv_report if as_csv else write_parquet_report)(ordered, staged, partition_by=["_run"])
+    fs, folder = path_in(spark, staged)
+    try:
+        moves = []
+        for status in fs.listStatus(folder):
+            if status.isDirectory():
+                source = status.getPath()
+                moves.append((source, path_in(spark, f"{root}/{source.getName().partition('=')[2]}/{name}")[1]))
+        for _, target in moves:
+            if fs.exists(target):
+                raise FileExistsError(target.toString())
+        for source, target in moves:
+            fs.mkdirs(target.getParent())
+            if not fs.rename(source, target):
+                raise OSError(f"could not move {source.toString()} to {target.toString()}")
+    finally:
+        fs.delete(folder, True)
 
 
 def write_csv_report(df: DataFrame, path: str, mode: str = "errorifexists",
@@ -71,19 +92,10 @@ def write_csv_report(df: DataFrame, path: str, mode: str = "errorifexists",
     writer.csv(path)
 
 
-def parquet_to_csv(spark: SparkSession, src: str, dst: str | None = None,
-                   partition_by: list[str] | None = None) -> str:
-    """Re-read a written Parquet report and write it as CSV beside it (``.parquet`` suffix -> ``.csv``).
-
-    With ``partition_by`` (for example the SolutionId folders of a day's report),
-    each report folder gets its own CSV folder.
-    """
-    if dst is None:
-        dst = src[: -len(".parquet")] + ".csv" if src.endswith(".parquet") else src + ".csv"
-    df = spark.read.parquet(src)
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    write_csv_report(df, dst, partition_by=partition_by)
+def parquet_to_csv(spark: SparkSession, src: str, dst: str | None = None) -> str:
+    """Re-read a written Parquet report and write it as CSV beside it (``.parquet`` suffix -> ``.csv``)."""
+    dst = dst or src.removesuffix(".parquet") + ".csv"
+    write_csv_report(spark.read.parquet(src), dst)
     return dst
 
 

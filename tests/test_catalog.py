@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import gridlens.plans.catalog as jobs
-from gridlens.functions.globs import glob_to_regex
+from gridlens.functions.globs import glob_to_regex, with_ancestors
 from gridlens.operators import catalog as C
+from gridlens.sources.catalog_store import load_catalog, save_catalog
 from row_checks import MEDIUM, ODD, SMALL, assert_same_rows, duck_connection, spark_rows, sql_file
 
 PLANS = str(Path(jobs.__file__).parent)
@@ -175,3 +176,38 @@ def test_sync_decision_table(spark):
     }
     replaced = {r.path: r.action for r in C.catalog_sync_diff(local, e, v, replace_on_conflict=True).collect()}
     assert replaced["R/gap1edited"] == "replace_local" and replaced["R/gap2"] == "replace_local"
+
+
+def test_stored_catalog_survives_a_stop_and_a_rerun(spark, tmp_path):
+    root = str(tmp_path / "catalog")
+    e, v = _catalog(spark, [("P/a", True, False, T0), ("P/b", False, False, T0)], [("P/a", 0, T0, "a0", 1), ("P/b", 0, T0, "b0", 1)])
+    start = save_catalog(C.CatalogState(e, v), root)
+    local = spark.createDataFrame([("L", "P", "a", "a1", 0, 2, T0), ("L", "P", "b", "b0", 0, 1, T0)],
+                                  "local_root string, remote_root string, rel_path string, checksum string, base_version int, "
+                                  "size_bytes bigint, modified_at timestamp_ntz")
+    refused = C.upload_errors(C.catalog_upload_actions(local, *start)).collect()
+    assert [(r.path, r.error) for r in refused] == [("P/b", "file already exists with identical content")]
+    changes = [lambda s: C.catalog_upload_apply(local, *s), lambda s: C.catalog_delete(*s, ("P/*",)),
+               lambda s: C.CatalogState(C.catalog_undelete(s.entries, ("P/*",)), s.versions)]
+    for change in changes:
+        before = load_catalog(spark, root)
+        expected = change(before)
+        # Stopped between its tables: the state before it stays in force.
+        expected.entries.write.parquet(f"{root}/state-99-stopped/entries")
+        assert_same_rows(spark_rows(load_catalog(spark, root).entries), spark_rows(before.entries))
+        once = save_catalog(expected, root)
+        twice = save_catalog(change(load_catalog(spark, root)), root)
+        for a, b in zip(once, twice):
+            assert_same_rows(spark_rows(a), spark_rows(b))
+        (tmp_path / "catalog" / "state-99-stopped").rename(tmp_path / f"stopped-{changes.index(change)}")
+    assert [tuple(r) for r in load_catalog(spark, root).versions.select("path", "version", "checksum").orderBy("version").collect()] == [
+        ("P/a", 0, "a0"), ("P/a", 1, "a1")]
+
+
+def test_root_folder_gathers_paths_only_for_patterns_that_start_there(spark):
+    paths = spark.createDataFrame([("a/b/c",), ("a/d",), ("e",)], "path string")
+    def anchors(*folders):
+        found = with_ancestors(paths, "path", spark.createDataFrame([(f,) for f in folders], "f string"), "f", "folder")
+        return sorted(map(tuple, found.collect()))
+    assert anchors("a", "x") == [("a/b/c", "a"), ("a/d", "a")]
+    assert anchors("", "a/b") == [("a/b/c", ""), ("a/b/c", "a/b"), ("a/d", ""), ("e", "")]

@@ -32,18 +32,21 @@ def test_exports_match_expected_sql(spark, folder, name):
     assert_same_rows(spark_rows(JOBS[name](spark, folder)), expected)
 
 
-def test_report_files_layout(spark, tmp_path):
+def test_reports_of_two_days_are_one_table(spark, tmp_path):
     report = category_report(read_solution(spark, SMALL), at=REPORT_AT)
-    path = exports.publish_category_report(spark, report, str(tmp_path), dt.date(2026, 9, 1), with_csv=True)
-    assert path.endswith("solution_data_2026-09-01.parquet")
-    solutions = {p.name for p in Path(path).iterdir() if p.is_dir()}
-    assert solutions == {f"SolutionId={r[0]}" for r in report.select("SolutionId").distinct().collect()}
-    part = next(Path(path).rglob("*.parquet"))
-    meta = pq.ParquetFile(part).metadata
+    first = exports.publish_category_report(spark, report, str(tmp_path), dt.date(2026, 9, 1), with_csv=True)
+    assert_same_rows(spark_rows(first), spark_rows(report))
+    exports.publish_category_report(spark, report, str(tmp_path), dt.date(2026, 9, 2))
+    assert_same_rows(spark_rows(files.scan_run_reports(spark, str(tmp_path))), spark_rows(report.unionByName(report)))
+    assert {p.name for p in tmp_path.iterdir()} == {r[0] for r in report.select("SolutionId").distinct().collect()}
+    for run in tmp_path.iterdir():
+        assert {p.name for p in run.iterdir()} == {
+            "solution_data_2026-09-01.parquet", "solution_data_2026-09-01.csv", "solution_data_2026-09-02.parquet"}
+    meta = pq.ParquetFile(next(tmp_path.rglob("part-*.parquet"))).metadata
     assert meta.row_group(0).column(0).compression == "ZSTD"
     assert all(meta.row_group(i).num_rows <= 100_000 for i in range(meta.num_row_groups))
-    csv_root = tmp_path / "solution_data_2026-09-01.csv"
-    assert {p.name for p in csv_root.iterdir() if p.is_dir()} == solutions
+    with pytest.raises(FileExistsError):
+        exports.publish_category_report(spark, report, str(tmp_path), dt.date(2026, 9, 2))
 
 
 def test_single_csv_quoting_and_round_trip(spark, tmp_path):
@@ -116,7 +119,9 @@ def test_run_reports_scan_files_and_folders(spark, tmp_path):
     part = next((root / "r1" / "tmp").glob("part-*.parquet"))
     part.rename(root / "r1" / "solution_data_2026-09-01.parquet")
     report.write.parquet(str(root / "r2" / "deeper" / "solution_data_copy.parquet"))
-    report.limit(5).write.parquet(str(root / "x" / "Report_1.parquet"))
+    # A file of another name is never opened: this one is no Parquet.
+    (root / "x").mkdir()
+    (root / "x" / "Report_1.parquet").write_text("other")
     got = files.scan_run_reports(spark, str(root)).select(*report.columns)
     expected = spark_rows(report.unionByName(report))
     assert_same_rows(spark_rows(got), expected)
