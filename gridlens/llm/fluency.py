@@ -2,8 +2,8 @@
 
 The network sees two words on either side of a position and predicts the word there: first its class, then the word within
 the class by its share.  A text's score is the sum of these conditional log-probabilities over all of its words.  Word counts
-come from the whole corpus.  Training is spread out: every task takes gradient steps on its own part of the corpus, and the
-parameters are averaged after each round, weighted by the positions seen.
+come from the whole corpus.  Training predicts every word of every text in each round and is spread out: every task takes gradient steps on its own part of
+the corpus, and the parameters are averaged after each round, weighted by the positions seen.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ CLASSES = 96
 WIDTH = 16
 OFFSETS = (-2, -1, 1, 2)
 ROUNDS = 2
-# One position in so many is a training target; all positions serve as context, and all are scored.
-TARGET_EVERY = 8
 BATCH = 1024
 CHUNK = 4096
 
@@ -139,11 +137,10 @@ def _train(vocabulary: Vocabulary, start: np.ndarray, rate: float):
         for batch in pieces(batches):
             for text in batch.column(0).to_pylist():
                 ids = vocabulary.encode(text)
-                at = np.arange(len(ids) % TARGET_EVERY, len(ids), TARGET_EVERY)
-                if len(at):
-                    around.append(windows(ids, vocabulary.edge)[at])
-                    target.append(vocabulary.class_of[ids[at]])
-                    waiting += len(at)
+                if len(ids):
+                    around.append(windows(ids, vocabulary.edge))
+                    target.append(vocabulary.class_of[ids])
+                    waiting += len(ids)
                 if waiting >= BATCH:
                     x, y = np.concatenate(around), np.concatenate(target)
                     for k in range(0, len(x), BATCH):

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -186,6 +187,15 @@ def test_fluency_prefers_the_corpus_order(spark):
     assert score[0] > score[1] and score[2] is None
 
 
+def test_fluency_learns_from_every_word(spark):
+    rng = random.Random(9)
+    texts = [sentence(rng, n) for n in range(1, 30)]
+    vocabulary = fluency.fit_vocabulary(spark.createDataFrame([(t,) for t in texts], "text string"))
+    train = fluency._train(vocabulary, fluency.Network().flat, 0.5)
+    trained = next(train(iter([pa.RecordBatch.from_arrays([pa.array([None, "", *texts])], ["text"])])))
+    assert set(trained.column("seen").to_pylist()) == {sum(range(1, 30))}
+
+
 def test_arc_to_warc_round_trip(spark, tmp_path):
     # Two made-up archives, one of each version of the format; the second is compressed.
     def document(fetch, body, more=b""):
