@@ -1,14 +1,14 @@
 """Fluency scores: masked pseudo-likelihood of a text under a small bidirectional network.
 
 The network sees two words on either side of a position and predicts the word there: first its class, then the word within
-the class by its share.  A text's score is the sum of these conditional log-probabilities over all of its words.  Word counts
-come from the whole corpus.  Training predicts every word of every text in each round and is spread out: every task takes gradient steps on its own part of
+the class.  Frequent words have ids of their own.  All others are predicted as one of many buckets, and then by their exact share
+of the bucket, which comes from a table with the counts of the whole corpus's words.  A text's score is the sum of these
+conditional log-probabilities over all of its words.  Training predicts every word of every text in each round and is spread out: every task takes gradient steps on its own part of
 the corpus, and the parameters are averaged after each round, weighted by the positions seen.
 """
 
 from __future__ import annotations
 
-import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -20,37 +20,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm.common import extended, pieces, read_corpus_table
+from gridlens.llm.common import extended, pieces, read_corpus_table, written
 
-VOCABULARY = 8000
-RARE = 64  # buckets for all other words
+VOCABULARY = 8000  # words with ids of their own
+RARE = 1024  # buckets for all other words
 CLASSES = 96
+RARE_CLASSES = 8  # of these, classes of buckets
 WIDTH = 16
 OFFSETS = (-2, -1, 1, 2)
 ROUNDS = 2
-BATCH = 1024
+BATCH = 2048
 CHUNK = 4096
 
 
 class Vocabulary(NamedTuple):
-    """Word ids, each id's class, and the log-share of a word within its class."""
+    """Ids of words and buckets in order of class, their classes and log-shares within these, and the buckets' words."""
 
     ids: dict[str, int]
     class_of: np.ndarray
     within: np.ndarray
+    mass: np.ndarray  # log of a bucket's word count, with one more for words never seen; 0 for single words
+    rare: DataFrame | None  # ``word`` and ``log_n`` of the words in buckets that occur more than once
 
     @property
     def edge(self) -> int:
         """The id of positions beyond the text's ends."""
         return len(self.class_of)
 
-    def encode(self, text: str | None) -> np.ndarray:
-        words, first = (text or "").lower().split(), len(self.class_of) - RARE
-        get = self.ids.get
+    def encode(self, words: list[str]) -> np.ndarray:
+        first, get = len(self.class_of) - RARE, self.ids.get
         return np.fromiter((i if (i := get(w)) is not None else first + zlib.crc32(w.encode()) % RARE for w in words),
                            dtype=np.int32, count=len(words))
 
 
+def _words(text: str | None) -> list[str]:
+    return (text or "").lower().split()
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter = Counter()
 
@@ -58,7 +64,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
     for batch in pieces(batches):
         for text in batch.column(0).to_pylist():
-            counts.update((text or "").lower().split())
+            counts.update(_words(text))
         if len(counts) > 500_000:
             yield emit()
             counts.clear()
@@ -66,61 +72,95 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_vocabulary(texts: DataFrame) -> Vocabulary:
-    """The most frequent words of the whole corpus, in classes of about equal mass; rare words share buckets."""
-    counted = texts.mapInArrow(_count_words, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")).persist()
-    kinds, total = counted.agg(F.count("*"), F.sum("n")).first()
+    """All words of the corpus with their counts; the most frequent get ids and classes of about equal mass."""
+    counted = written(texts.mapInArrow(_count_words, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     top = counted.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
-    counted.unpersist()
-    rare_kinds = max(RARE, kinds - len(top))
-    rare_mass = max(1.0, float((total or 0) - sum(r.n for r in top)))
-    n = np.array([r.n for r in top] + [rare_mass / RARE] * RARE, dtype=float)
-    # Frequent words get classes of their own, the long tail is grouped; rare words have theirs.
-    reached = np.cumsum(np.sqrt(n[:len(top)]))
-    class_of = np.concatenate(((reached / (reached[-1] if len(top) else 1) * (CLASSES - 2)).astype(int), np.full(RARE, CLASSES - 1)))
-    within = np.log(n / np.bincount(class_of, n, CLASSES)[class_of])
-    within[len(top):] -= math.log(rare_kinds / RARE)
-    return Vocabulary({r.word: i for i, r in enumerate(top)}, class_of, within)
+    last = top[-1] if top else None
+    others = counted.where((F.col("n") < last.n) | ((F.col("n") == last.n) & (F.col("word") > last.word))) if top else counted
+    masses = np.ones(RARE)
+    for bucket, n in others.groupBy(F.crc32(F.col("word").cast("binary")) % RARE).agg(F.sum("n")).collect():
+        masses[bucket] += n
+    n = np.concatenate(([float(r.n) for r in top], masses))
+    # Frequent words get classes of their own, the long tail is grouped.
+    reached, own = np.cumsum(np.sqrt(n[:len(top)])), CLASSES - RARE_CLASSES
+    class_of = np.concatenate(((reached / (reached[-1] if top else 1) * (own - 1)).astype(int), own + np.arange(RARE) * RARE_CLASSES // RARE))
+    within = np.log(n / np.bincount(class_of, n, CLASSES)[class_of]).astype(np.float32)
+    return Vocabulary({r.word: i for i, r in enumerate(top)}, class_of, within, np.concatenate((np.zeros(len(top)), np.log(masses))),
+                      others.where("n > 1").select("word", F.log("n").alias("log_n")))
+
+
+def _log_shares(scores: np.ndarray) -> np.ndarray:
+    """Log-probabilities in each row."""
+    scores -= scores.max(axis=1, keepdims=True)
+    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return scores
 
 
 class Network:
-    """Context words to class probabilities: weighted word vectors, one bend, one linear layer."""
+    """Context words to probabilities: weighted word vectors, one bend, a linear layer for classes and one for each class's words."""
 
-    SHAPES = {"words": (VOCABULARY + RARE + 1, WIDTH), "place": (len(OFFSETS), WIDTH), "out": (WIDTH, CLASSES), "bias": (1, CLASSES)}
-
-    def __init__(self, flat: np.ndarray | None = None):
+    def __init__(self, vocabulary: Vocabulary, flat: np.ndarray | None = None):
+        self.class_of, self.share = vocabulary.class_of, vocabulary.within
+        self.starts = np.searchsorted(self.class_of, np.arange(CLASSES + 1))
+        size = len(self.class_of)
+        shapes = {"words": (size + 1, WIDTH), "place": (len(OFFSETS), WIDTH), "out": (WIDTH, CLASSES), "bias": (1, CLASSES), "inner": (size, WIDTH)}
         if flat is None:
             rng = np.random.default_rng(3)
-            parts = [rng.normal(0, 0.3, self.SHAPES["words"]), np.ones(self.SHAPES["place"]),
-                     rng.normal(0, 0.1, self.SHAPES["out"]), np.zeros(self.SHAPES["bias"])]
+            # A class without words is never predicted.
+            bias = np.where(np.diff(self.starts) > 0, 0.0, -1e4)
+            parts = [rng.normal(0, 0.3, shapes["words"]), np.ones(shapes["place"]),
+                     rng.normal(0, 0.1, shapes["out"]), bias, np.zeros(shapes["inner"])]
             flat = np.concatenate([p.ravel() for p in parts])
         self.flat = flat.astype(np.float32)
         at = 0
-        for name, shape in self.SHAPES.items():
+        for name, shape in shapes.items():
             setattr(self, name, self.flat[at:at + shape[0] * shape[1]].reshape(shape))
             at += shape[0] * shape[1]
 
     def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hidden values and class log-probabilities for rows of context word ids."""
         hidden = np.tanh(sum(self.words[around[:, k]] * self.place[k] for k in range(len(OFFSETS))))
-        scores = hidden @ self.out
-        scores += self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-        return hidden, scores
+        return hidden, _log_shares(hidden @ self.out + self.bias)
+
+    def in_classes(self, hidden: np.ndarray, target: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
+        """For each class of several ids in ``target``: its rows, its ids, and these ids' log-probabilities within the class."""
+        kinds = self.class_of[target]
+        order = np.argsort(kinds, kind="stable")
+        ends = np.searchsorted(kinds[order], np.arange(CLASSES + 1))
+        for c in np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.starts) > 1)):
+            rows, ids = order[ends[c]:ends[c + 1]], slice(self.starts[c], self.starts[c + 1])
+            yield rows, ids, _log_shares(hidden[rows] @ self.inner[ids].T + self.share[ids])
+
+    def log_probabilities(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Of each target id, given the ids around it."""
+        hidden, scores = self.forward(around)
+        found = scores[np.arange(len(target)), self.class_of[target]]
+        for rows, ids, inner in self.in_classes(hidden, target):
+            found[rows] += inner[np.arange(len(rows)), target[rows] - ids.start]
+        return found
 
     def learn(self, around: np.ndarray, target: np.ndarray, rate: float) -> None:
         """One step down the gradient of the cross-entropy."""
         hidden, scores = self.forward(around)
         error = np.exp(scores)
-        error[np.arange(len(target)), target] -= 1
-        back = (error @ self.out.T) * (1 - hidden**2)
+        error[np.arange(len(target)), self.class_of[target]] -= 1
+        back = error @ self.out.T
+        for rows, ids, inner in self.in_classes(hidden, target):
+            wrong = np.exp(inner)
+            wrong[np.arange(len(rows)), target[rows] - ids.start] -= 1
+            back[rows] += wrong @ self.inner[ids]
+            # Only a class's own positions move its words, so the step follows their number.
+            self.inner[ids] -= rate / max(32, len(rows)) * (wrong.T @ hidden[rows])
+        back *= 1 - hidden**2
         self.out -= rate / len(target) * (hidden.T @ error)
         self.bias -= rate / len(target) * error.sum(axis=0)
-        for k in range(len(OFFSETS)):
-            vectors = self.words[around[:, k]]
-            # Word vectors are touched rarely, so they take larger steps than the shared layers.
-            np.add.at(self.words, around[:, k], -rate * 8 / len(target) * back * self.place[k])
-            self.place[k] -= rate / len(target) * (back * vectors).sum(axis=0)
+        # Word vectors are touched rarely, so they take larger steps than the shared layers.
+        steps = (-rate * 8 / len(target) * back[:, None] * self.place).reshape(-1, WIDTH)
+        self.place -= rate / len(target) * (back[:, None] * self.words[around]).sum(axis=0)
+        order = np.argsort(around, axis=None, kind="stable")
+        ids = around.ravel()[order]
+        first = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
+        self.words[ids[first]] += np.add.reduceat(steps[order], first)
 
 
 def windows(ids: np.ndarray, edge: int) -> np.ndarray:
@@ -132,14 +172,14 @@ def windows(ids: np.ndarray, edge: int) -> np.ndarray:
 def _train(vocabulary: Vocabulary, start: np.ndarray, rate: float):
     """Arrow function: one task's texts to its trained parameters, in chunks, with the positions seen."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, seen = Network(start.copy()), 0
+        network, seen = Network(vocabulary, start), 0
         around, target, waiting = [], [], 0
         for batch in pieces(batches):
             for text in batch.column(0).to_pylist():
-                ids = vocabulary.encode(text)
+                ids = vocabulary.encode(_words(text))
                 if len(ids):
                     around.append(windows(ids, vocabulary.edge))
-                    target.append(vocabulary.class_of[ids])
+                    target.append(ids)
                     waiting += len(ids)
                 if waiting >= BATCH:
                     x, y = np.concatenate(around), np.concatenate(target)
@@ -165,31 +205,39 @@ def _average(parts: pd.DataFrame) -> pd.DataFrame:
 
 def fit_network(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Network:
     """Train on every text; an empty corpus leaves the network as it starts."""
-    network = Network()
+    plain = vocabulary._replace(rare=None)
+    network = Network(plain)
     for k in range(rounds):
-        tasks = texts.mapInArrow(_train(vocabulary, network.flat, 0.5 / (k + 1)), "chunk int, seen bigint, values binary")
+        tasks = texts.mapInArrow(_train(plain, network.flat, 0.5 / (k + 1)), "chunk int, seen bigint, values binary")
         averaged = tasks.groupBy("chunk").applyInPandas(_average, "chunk int, values binary").collect()
         if averaged:
-            network = Network(np.concatenate([np.frombuffer(values, dtype=np.float32) for _, values in sorted(map(tuple, averaged))]))
+            network = Network(plain, np.concatenate([np.frombuffer(values, dtype=np.float32) for _, values in sorted(map(tuple, averaged))]))
     return network
 
 
 def _score(vocabulary: Vocabulary, flat: np.ndarray):
+    """Arrow function: the last column's texts to their size, their sum as if each rare word were new, and their rare words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = Network(flat)
+        network, first = Network(vocabulary, flat), len(vocabulary.class_of) - RARE
         for batch in pieces(batches):
-            texts = [vocabulary.encode(t) for t in batch.column(batch.num_columns - 1).to_pylist()]
-            sizes, sums = [len(t) for t in texts], []
-            for ids in texts:
-                total = 0.0
-                around = windows(ids, vocabulary.edge)
-                for k in range(0, len(ids), 4 * BATCH):
-                    here = ids[k:k + 4 * BATCH]
-                    _, scores = network.forward(around[k:k + 4 * BATCH])
-                    total += float(scores[np.arange(len(here)), vocabulary.class_of[here]].sum() + vocabulary.within[here].sum())
-                sums.append(total)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes, pa.int64()), pa.array(sums, pa.float64())],
-                                             [*batch.schema.names, "n_words", "log_likelihood"])
+            texts, rare = [], []
+            for text in batch.column(batch.num_columns - 1).to_pylist():
+                words = _words(text)
+                texts.append(vocabulary.encode(words))
+                rare.append([words[i] for i in np.flatnonzero(texts[-1] >= first)])
+            # All texts in one row, with edges between them, so that short ones are scored together.
+            gap = np.full(2, vocabulary.edge, dtype=np.int32)
+            ids = np.concatenate([gap, *(part for t in texts for part in (t, gap))])
+            at, sizes = np.flatnonzero(ids != vocabulary.edge), np.array([len(t) for t in texts])
+            found = np.zeros(len(at) + 1)
+            for k in range(0, len(at), 4 * BATCH):
+                here = at[k:k + 4 * BATCH]
+                target = ids[here]
+                found[k:k + len(here)] = network.log_probabilities(ids[here[:, None] + OFFSETS], target) - vocabulary.mass[target]
+            sums = np.where(sizes > 0, np.add.reduceat(found, np.cumsum(sizes) - sizes), 0.0)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.array(sizes, pa.int64()), pa.array(sums, pa.float64()), pa.array(rare, pa.list_(pa.string()))],
+                [*batch.schema.names[:-1], "n_words", "_sum", "_rare"])
     return run
 
 
@@ -198,9 +246,15 @@ def with_fluency(docs: DataFrame, vocabulary: Vocabulary, network: Network, text
 
     Null and blank texts have no words, a sum of 0 and a null fluency.  Existing columns of these names are replaced.
     """
-    rows = docs.drop("n_words", "log_likelihood", "fluency").withColumn("_body", F.col(text))
-    scored = rows.mapInArrow(_score(vocabulary, network.flat), extended(rows, "n_words bigint, log_likelihood double"))
-    return scored.drop("_body").withColumn("fluency", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
+    rows = docs.drop("n_words", "log_likelihood", "fluency").withColumn("_row", F.monotonically_increasing_id())
+    scored = written(rows.withColumn("_body", F.col(text)).mapInArrow(
+        _score(vocabulary._replace(rare=None), network.flat), extended(rows, "n_words bigint, _sum double, _rare array<string>")), "scored-texts")
+    # A rare word seen n times is n times as likely as a new one.
+    more = (scored.select("_row", F.explode("_rare").alias("word")).join(vocabulary.rare, "word")
+            .groupBy("_row").agg(F.sum("log_n").alias("_more")))
+    total = scored.join(more, "_row", "left").withColumn("log_likelihood", F.col("_sum") + F.coalesce("_more", F.lit(0.0)))
+    return (total.withColumn("fluency", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
+            .drop("_row", "_sum", "_rare", "_more"))
 
 
 def fluency_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -191,11 +191,38 @@ def test_fluency_learns_from_every_word(spark):
     rng = random.Random(9)
     texts = [sentence(rng, n) for n in range(1, 30)]
     vocabulary = fluency.fit_vocabulary(spark.createDataFrame([(t,) for t in texts], "text string"))
-    train = fluency._train(vocabulary, fluency.Network().flat, 0.5)
+    train = fluency._train(vocabulary, fluency.Network(vocabulary).flat, 0.5)
     trained = next(train(iter([pa.RecordBatch.from_arrays([pa.array([None, "", *texts])], ["text"])])))
     assert set(trained.column("seen").to_pylist()) == {sum(range(1, 30))}
 
 
+def test_fluency_knows_every_word(spark, monkeypatch):
+    monkeypatch.setattr(fluency, "VOCABULARY", 3)
+    bucket = {}
+    for word in WORDS * 2 + [a + b for a in WORDS[:60] for b in WORDS[:60]]:
+        bucket.setdefault(zlib.crc32(word.encode()) % fluency.RARE, []).append(word)
+    often, once, new = next(list(dict.fromkeys(b))[:3] for b in bucket.values() if len(set(b)) > 2)
+    texts = spark.createDataFrame([("a b c " * 20,)] + [(f"a {often} b",)] * 8 + [(f"a {once} b",)], "text string")
+    vocabulary = fluency.fit_vocabulary(texts)
+    tests = spark.createDataFrame([(w, f"a {w} b") for w in (often, once, new)], "word string, text string")
+    score = {r.word: r.log_likelihood for r in fluency.with_fluency(tests, vocabulary, fluency.Network(vocabulary)).collect()}
+    assert score[often] - score[once] == pytest.approx(np.log(8)) and score[once] == pytest.approx(score[new])
+
+
+def test_fluency_context_predicts_the_word_within_its_class():
+    # Ids 2 and 3 share a class; 2 stands between zeros, 3 between ones.
+    size = 4 + fluency.RARE
+    class_of = np.concatenate(([0, 1, 2, 2], np.full(fluency.RARE, 3)))
+    within = np.log(1 / np.bincount(class_of)[class_of]).astype(np.float32)
+    network = fluency.Network(fluency.Vocabulary({}, class_of, within, np.zeros(size), None))
+    around, target = np.repeat([[0] * 4, [1] * 4], 50, axis=0), np.repeat([2, 3], 50)
+    for _ in range(50):
+        network.learn(around, target, 0.5)
+    right, wrong = network.log_probabilities(around, target), network.log_probabilities(around, 5 - target)
+    assert (right > wrong + 1).all()
+    assert np.exp(network.log_probabilities(np.zeros((size, 4), int), np.arange(size))).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_arc_to_warc_round_trip(spark, tmp_path):
     # Two made-up archives, one of each version of the format; the second is compressed.
     def document(fetch, body, more=b""):
