@@ -248,18 +248,25 @@ def similar_text_components(docs: DataFrame, percent: int = 85, width: int = 4,
 
 
 def drop_similar(docs: DataFrame, percent: int = 80, width: int = 5, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document, that with the least id, of each component; of repeated ids one row stays.
+    """``docs`` with one document, that with the least id, of each component.
 
+    Rows are told apart by id and text, so documents that share an id, or have none, are judged each by its own text.
     Texts without words link with nothing and stay.
     """
-    found = written(similar_text_components(docs, percent, width, id_column, text), "components")
-    extra = found.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct()
+    keyed = docs.withColumn("_key", F.xxhash64(id_column, text))
+    found = written(similar_text_components(keyed, percent, width, "_key", text), "components").where("n_shingles > 0")
+    named = keyed.select("_key", F.col(id_column).alias("id")).distinct()
+    members = cut(found.select("_key", "component_id").distinct().join(named, "_key"))
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "_key")).alias("least"))
+    extra = members.join(first.select(F.col("least._key").alias("_key")), "_key", "left_anti").select("_key")
     if extra.count() <= MOST_BROADCAST_IDS:
         extra = F.broadcast(extra)
-    kept = docs.join(extra, id_column, "left_anti").select(*docs.columns)
-    if found.groupBy(id_column).count().where("count > 1").isEmpty():
-        return kept
-    return kept.dropDuplicates([id_column])
+    kept = keyed.join(extra, "_key", "left_anti")
+    if not found.groupBy("_key").count().where("count > 1").isEmpty():
+        # Of rows with the same id and text one stays.
+        kept = kept.withColumn("_own", F.when(F.col(text).rlike(r"[^\x20\x09-\x0D]"), 0).otherwise(F.monotonically_increasing_id()))
+        kept = kept.dropDuplicates(["_key", "_own"])
+    return kept.select(*docs.columns)
 
 
 def _all_rows(key: str):
