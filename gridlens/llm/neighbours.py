@@ -2,8 +2,8 @@
 
 Vectors are grouped around centroids into posting lists.  A vector near a boundary is copied to the lists on the other side, so
 few lists have to be read for a query.  The centroids sit in memory as a graph: a query walks it from the nearest
-found so far and selects every list whose centroid is at most a fixed ratio farther than the closest one.  That ratio is the
-smallest that reaches the wanted recall on a sample.  Long lists are split into blocks, which are searched by separate tasks.
+found so far and selects every list whose centroid is at most a fixed ratio farther than the closest one, and the next closest
+until the lists surely hold enough vectors.  That ratio is the smallest that reaches the wanted recall on a sample.  Long lists are split into blocks, which are searched by separate tasks.
 """
 
 from __future__ import annotations
@@ -29,12 +29,14 @@ BLOCK = 5000
 
 
 class Centroids(NamedTuple):
-    """Centroids in the space where the closest point has the largest inner product, their graph, and the ratio."""
+    """Centroids in the space where the closest point has the largest inner product, their graph, the ratio, and the lists' lengths."""
 
     points: np.ndarray
     links: np.ndarray
     longest: float
     ratio: float
+    sizes: np.ndarray
+    enough: int = 0  # entries that a query's lists hold together at least, if there are as many
 
 
 def _lifted(x: np.ndarray, longest: float) -> np.ndarray:
@@ -69,7 +71,7 @@ def _graph(points: np.ndarray) -> np.ndarray:
 
 
 def select_lists(query: np.ndarray, index: Centroids) -> list[int]:
-    """Lists within the index's ratio of the closest centroid, found by a best-first walk over the graph."""
+    """Lists within the index's ratio of the closest centroid, and more if these are short, by a best-first walk over the graph."""
     def measure(nodes: np.ndarray) -> np.ndarray:
         return np.sqrt(((index.points[nodes] - query) ** 2).sum(axis=1))
 
@@ -78,19 +80,26 @@ def select_lists(query: np.ndarray, index: Centroids) -> list[int]:
     seen[start] = True
     waiting = list(zip(measure(start).tolist(), start.tolist()))
     heapq.heapify(waiting)
-    found, closest, beyond = [], waiting[0][0], 0
-    while waiting and beyond < 2 * LINKS:
+    found, closest, beyond, held = [], waiting[0][0], 0, 0
+    while waiting and (beyond < 2 * LINKS or held < index.enough):
         distance, node = heapq.heappop(waiting)
         closest = min(closest, distance)
         beyond = beyond + 1 if distance > index.ratio * closest else 0
         found.append((distance, node))
+        held += index.sizes[node]
         new = index.links[node][~seen[index.links[node]]]
         if len(new):
             new = np.unique(new)
             seen[new] = True
             for pair in zip(measure(new).tolist(), new.tolist()):
                 heapq.heappush(waiting, pair)
-    return [node for distance, node in found if distance <= index.ratio * closest]
+    chosen, held = [], 0
+    for distance, node in sorted(found):
+        if distance > index.ratio * closest and held >= index.enough:
+            break
+        chosen.append(node)
+        held += index.sizes[node]
+    return chosen
 
 
 def assign_lists(x: np.ndarray, points: np.ndarray) -> list[list[int]]:
@@ -115,7 +124,7 @@ def fit_centroids(sample: np.ndarray, total: int, longest: float, k: int, recall
     lists = int(np.clip(total // LIST_SIZE, 1, min(MOST_LISTS, max(1, len(sample) // 8))))
     x = _lifted(sample, longest)
     points = _cluster(x, lists)
-    index = Centroids(points, _graph(points), longest, 1.0)
+    index = Centroids(points, _graph(points), longest, 1.0, np.zeros(lists, dtype=int))
     if lists == 1:
         return index
     asked = sample[np.random.default_rng(5).choice(len(sample), min(200, len(sample)), replace=False)]
@@ -199,6 +208,10 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, recall: float
     index = fit_centroids(np.array([r.v for r in sample]), total, longest, k, recall)
     row = "id bigint, v array<double>, list int"
     posted = written(kept.mapInPandas(_to_lists(index, queries=False), row), "posting-lists")
+    for number, n in posted.groupBy("list").count().collect():
+        index.sizes[number] = n
+    # A vector is in at most COPIES lists, so these hold more than k others.
+    index = index._replace(enough=2 * COPIES * (k + 1))
     asked = cut(usable.where(is_query).mapInPandas(_to_lists(index, queries=True), row))
     # Blocks of both sides of a list meet each other once.
     sizes = (posted.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
