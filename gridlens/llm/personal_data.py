@@ -2,8 +2,8 @@
 
 Exact rules find e-mail addresses, IP addresses, payment cards and phone numbers.  High-recall generators propose more
 spans, which may overlap: numbers in looser groupings, addresses with a spelt-out at sign, and assigned credentials.  Each
-candidate is described by its format and by what stands around it.  Boosted trees learn, from candidates that the strict rules
-confirm or refute, how likely one is real; a threshold for each kind, calibrated on candidates kept out of
+candidate is described by its format and by what stands around it.  Boosted trees learn, from strict spans rewritten in looser
+formats where they stand, how likely one is real; a threshold for each kind, calibrated on candidates kept out of
 the fit, decides which ones join the strict spans.
 """
 
@@ -101,12 +101,43 @@ def features(text: str, span: Span) -> list[float]:
     ]
 
 
-def _confirmed(text: str, span: Span, strict: list[Span]) -> bool:
-    """Whether a strict rule of the kind agrees; a credential is real if it looks drawn at random."""
-    if span[0] == "secret":
-        body = text[span[1]:span[2]]
-        return len(body) >= 12 and any(c.isdigit() for c in body) and any(c.isalpha() for c in body) and len(set(body)) > 6
-    return any(kind == span[0] and start < span[2] and span[1] < end for kind, start, end in strict)
+def _looks_random(body: str) -> bool:
+    """Whether an assigned value is a real credential: those look drawn at random."""
+    return len(body) >= 12 and any(c.isdigit() for c in body) and any(c.isalpha() for c in body) and len(set(body)) > 6
+
+
+def loose_forms(kind: str, body: str) -> list[str]:
+    """A strict span's text as people also write it, in forms that the strict rules don't find."""
+    if kind == "email":
+        name, _, host = body.partition("@")
+        return [f"{name} [at] {host.replace('.', ' [dot] ')}", f"{name}(at){host}"]
+    if kind == "phone":
+        return [body[1:], "00" + body[1:]]
+    if kind == "card":
+        digits = re.sub("[ -]", "", body)
+        groups = [digits[k:k + 4] for k in range(0, len(digits), 4)]
+        return [".".join(groups), "  ".join(groups)]
+    return []
+
+
+def training_examples(text: str) -> Iterator[tuple[list[float], bool | None]]:
+    """Features of candidates, and whether they are real: true, false, or null where the text doesn't tell.
+
+    Real ones are strict spans rewritten in loose forms where they stand.  The same places proposed as another kind are false.
+    """
+    strict = strict_spans(text)
+    for kind, start, end in strict:
+        before, after = text[max(0, start - 80):start], text[end:end + 80]
+        for body in loose_forms(kind, text[start:end]):
+            changed, last = before + body + after, len(before) + len(body)
+            for span in candidate_spans(changed):
+                if span[0] != "secret" and span[1] < last and len(before) < span[2]:
+                    yield features(changed, span), span[0] == kind
+    for span in candidate_spans(text):
+        if span[0] == "secret":
+            yield features(text, span), _looks_random(text[span[1]:span[2]])
+        elif span[0] != "email" and all(span[2] <= s or e <= span[1] for _, s, e in strict):
+            yield features(text, span), None
 
 
 class Judge(NamedTuple):
@@ -120,10 +151,9 @@ def _training_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     for batch in pieces(batches):
         rows, truth = [], []
         for text in batch.column(0).to_pylist():
-            if text and (spans := candidate_spans(text)):
-                strict = strict_spans(text)
-                rows += [features(text, s) for s in spans]
-                truth += [_confirmed(text, s, strict) for s in spans]
+            for x, real in training_examples(text or ""):
+                rows.append(x)
+                truth.append(real)
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(truth, pa.bool_())], ["x", "real"])
 
 
@@ -138,11 +168,20 @@ def fit_judge(docs: DataFrame, text: str = "text") -> Judge:
     sample = docs.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000)).select(text)
     found = sample.mapInArrow(_training_candidates, "x array<double>, real boolean")
     rows = found.orderBy(F.xxhash64("x"), "x").limit(MOST_CANDIDATES).collect()
-    if len(rows) < 40 or len({r.real for r in rows}) < 2:
+    if len(rows) < 40 or not any(r.real for r in rows):
         return Judge([], {})
-    x, y = np.array([r.x for r in rows]), np.array([r.real for r in rows], dtype=float)
-    kept_out = np.arange(len(rows)) % 4 == 0
+    x, y = np.array([r.x for r in rows]), np.array([bool(r.real) for r in rows], dtype=float)
+    kept_out, unknown = np.arange(len(rows)) % 4 == 0, np.array([r.real is None for r in rows])
     trees = fit_trees(x[~kept_out], y[~kept_out])
+    if unknown.any():
+        # Unknown candidates count as false, except those that a first fit can't tell from real ones.
+        odds, clear = log_odds(trees, x), np.ones(len(x), dtype=bool)
+        for number in range(len(KINDS)):
+            own = x[:, 0] == number
+            if (real := own & (y == 1)).any():
+                clear &= ~(own & unknown & (odds >= np.median(odds[real])))
+        x, y, kept_out = x[clear], y[clear], kept_out[clear]
+        trees = fit_trees(x[~kept_out], y[~kept_out])
     odds, least = log_odds(trees, x), {}
     for number, kind in enumerate(KINDS):
         own = kept_out & (x[:, 0] == number)
