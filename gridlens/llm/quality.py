@@ -22,9 +22,11 @@ NOT_SPACE = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
 # Smallest standard deviation used for each feature, so a statistic that is constant in a group (no
-# repeated line anywhere) doesn't make every other value infinitely far.
-FEATURES = {"f_length": 0.5, "f_word": 0.1, "f_symbols": 0.15, "f_lines": 0.15, "f_repeats": 0.15}
+# repeated line anywhere) doesn't make every other value infinitely far.  Each is small enough that its statistic
+# alone can reject a document.
+FEATURES = {"f_length": 0.25, "f_word": 0.05, "f_symbols": 0.075, "f_lines": 0.075, "f_repeats": 0.075}
 MEDIAN_CHI2 = 4.3515  # median of the chi-square distribution with five degrees of freedom
+OUTLIER_CHI2 = 20.515  # its 99.9 % quantile
 
 
 def _let(value: Column, body) -> Column:
@@ -132,7 +134,7 @@ def _first_estimate(rows: DataFrame) -> DataFrame:
 
 
 def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", steps: int = 4, core: float = 0.75,
-                     cutoff: float = 60.0, least_group: int = 50) -> DataFrame:
+                     cutoff: float = OUTLIER_CHI2, least_group: int = 50) -> DataFrame:
     """One row per document: its statistics, ``base_failed``, ``distance`` and ``kept``.
 
     ``base_failed``: under 10 words, or over 20 % of the words in repeated five-word windows.  The others
