@@ -185,21 +185,42 @@ def upload_errors(actions: DataFrame) -> DataFrame:
         "local_root", "rel_path", "path", F.lit("file already exists with identical content").alias("error"))
 
 
+def _offer_place() -> Column:
+    """The rank of each file among those offered for its path; the first one is stored."""
+    newest_first = [F.desc("modified_at"), F.asc("local_root"), F.asc("rel_path")]
+    return F.row_number().over(Window.partitionBy("path").orderBy(*newest_first))
+
+
+def upload_refusals(local: DataFrame, entries: DataFrame, versions: DataFrame) -> DataFrame:
+    """The offered files that an upload round does not store, each with the first reason that holds.
+
+    ``no_checksum``: the file was never hashed; ``superseded``: another file offered for the same path is stored
+    instead; ``identical``: the catalog holds that content already.
+    """
+    offered = with_catalog_path(local)
+    latest = latest_versions(versions).select("path", F.col("checksum").alias("_latest"))
+    live = entries.where(~F.col("is_deleted")).select("path").join(latest, "path")
+    hashed = offered.where("checksum is not null").withColumn("_place", _offer_place()).join(live, "path", "left")
+    reason = F.when(F.col("_place") > 1, "superseded").when(F.col("checksum") == F.col("_latest"), "identical")
+    columns = ["local_root", "rel_path", "path", "reason"]
+    return (hashed.withColumn("reason", reason).where("reason is not null").select(*columns)
+            .unionByName(offered.where("checksum is null").withColumn("reason", F.lit("no_checksum")).select(*columns)))
+
+
 def catalog_upload_apply(local: DataFrame, entries: DataFrame, versions: DataFrame) -> CatalogState:
     """The catalog after one upload round.
 
-    When several mirrors offer a path, the latest ``modified_at`` wins, ties to the
-    smallest ``local_root``.  Each applied upload names the version row it writes:
+    When several files are offered for a path, the latest ``modified_at`` wins, ties to the
+    smallest ``local_root``, then ``rel_path``.  Each applied upload names the version row it writes:
     a new version for create, new_version and undelete_new_version, the latest
-    version for overwrite.  One full outer join per table then applies every
+    version for overwrite, or version 0 if the path has none.  One full outer join per table then applies every
     change at once.  Applying the same round again changes nothing: each applied
     file is then identical to the latest version and is skipped.
     """
     actions = catalog_upload_actions(local, entries, versions)
-    pick = Window.partitionBy("path").orderBy(F.col("modified_at").desc(), F.col("local_root").asc())
     target = (F.when(F.col("action").isin("create", *ACTIONS_WITH_NEW_VERSION), F.col("new_version"))
-              .when(F.col("action") == "overwrite", F.col("latest_version")))
-    chosen = (actions.withColumn("_rn", F.row_number().over(pick))
+              .when(F.col("action") == "overwrite", F.coalesce(F.col("latest_version"), F.lit(0))))
+    chosen = (actions.withColumn("_rn", _offer_place())
               .where((F.col("_rn") == 1) & (F.col("action") != "skip"))
               .select("path", F.col("action").alias("_action"), F.col("checksum").alias("_checksum"),
                       F.col("size_bytes").alias("_size"), F.col("modified_at").alias("_at"),

@@ -9,8 +9,9 @@ is a folder glob.
 
 from __future__ import annotations
 
-import sys
 import json
+import re
+import sys
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -40,6 +41,10 @@ TASK_COLUMNS = ["simulation_id", "task_name", "task_type", "execution_order", "a
                 "file_count"]
 
 
+# A bracket, a string, or anything else between them, with the white space around it.
+JSON_TOKEN = re.compile(r'[ \t\r\n]*([\[\]{}:,]|"(?:[^"\\]|\\.)*"|[^\[\]{}:,"\s]+)[ \t\r\n]*', re.DOTALL)
+
+
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
@@ -48,7 +53,37 @@ def _one_object(text: str | None) -> bool:
     if text is None:
         return False
     try:
-        return isinstance(json.loads(text, parse_constant=_refuse), dict)
+        # Numbers stay text: Python refuses to convert very long ones.
+        return isinstance(json.loads(text, parse_constant=_refuse, parse_int=str), dict)
+    except ValueError:
+        return False
+    except RecursionError:
+        return _one_deep_object(text)
+
+
+def _one_deep_object(text: str) -> bool:
+    """The same check for text nested too deeply for the parser: innermost objects and arrays are taken out one by one."""
+    if JSON_TOKEN.sub("", text):
+        return False
+    open_parts: list[list[str]] = [[]]
+    for token in (found[1] for found in JSON_TOKEN.finditer(text)):
+        if token in ("{", "["):
+            open_parts.append([token])
+        elif token in ("}", "]"):
+            part = " ".join([*open_parts.pop(), token])
+            if not open_parts or not _parses(part):
+                return False
+            # What it held is right, so an empty one stands for it.
+            open_parts[-1].append("{}" if token == "}" else "[]")
+        else:
+            open_parts[-1].append(token)
+    return open_parts == [["{}"]]
+
+
+def _parses(part: str) -> bool:
+    try:
+        json.loads(part, parse_constant=_refuse, parse_int=str)
+        return True
     except ValueError:
         return False
 
@@ -109,6 +144,13 @@ def _glob_matches(refs: DataFrame, live: DataFrame) -> DataFrame:
     return anchored_glob_join(patterns, "ref_path", live, "path")
 
 
+def referenced_paths(refs: DataFrame, paths: DataFrame) -> DataFrame:
+    """``refs`` with each ``path`` of ``paths`` that they name, by a folder glob or exactly."""
+    by_glob = refs.join(_glob_matches(refs, paths), "ref_path")
+    exact = refs.where(~_is_glob(F.col("ref_path"))).withColumn("path", F.col("ref_path")).join(paths, "path", "left_semi")
+    return by_glob.unionByName(exact)
+
+
 def _resolved_paths(refs: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(glob matches, literal refs flagged live) for a set of file references."""
     live = entries.where(~F.col("is_deleted")).select("path")

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlens.operators import catalog as C
 from gridlens.session import fresh_dir
-from gridlens.sources.catalog_store import save_catalog
+from gridlens.sources.catalog_store import run_commands, save_catalog
 from gridlens.sources.tables import read_catalog, read_table
 
 # Patterns the workflow uses: scripts to run, archived results, results to clear, models.
@@ -18,6 +19,9 @@ UNDELETE_GLOBS = ("Projects/**/Models/**",)
 MODEL_FOLDER_GLOB = "Projects/*/Models/**"
 SCRIPT_GLOBS = ("Projects/*/Scripts/**",)
 SNAPSHOT_AT = dt.datetime(2026, 1, 1)
+# Inputs cleared before a new study, and those brought back for it.
+INPUT_GLOBS = ("Projects/**/Inputs/**",)
+DEMAND_GLOBS = ("Projects/*/Inputs/Demand/**",)
 
 # A download manifest: row number, glob, local folder, pinned version, snapshot time.
 MANIFEST_ROWS = [
@@ -43,7 +47,6 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     so numbering it in one ordered pass is cheap.
     """
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
     from gridlens.sources.sinks import scan_csv_table
     rows = scan_csv_table(spark, path, MANIFEST_CSV_SCHEMA, empty_as_null=True).withColumn(
         "_pos", F.monotonically_increasing_id())
@@ -112,6 +115,32 @@ def catalog_upload_apply_job(spark: SparkSession, root: str) -> DataFrame:
     return C.catalog_state_summary(save_catalog(after, fresh_dir(spark, "catalog")))
 
 
+def upload_refusals_job(spark: SparkSession, root: str) -> DataFrame:
+    """The local files that an upload round does not store, and why."""
+    return C.upload_refusals(read_table(spark, root, "local_files"), *read_catalog(spark, root))
+
+
+def catalog_stored_rounds_job(spark: SparkSession, root: str) -> DataFrame:
+    """Keep a stored catalog through an upload, a delete, a restore and the same upload again."""
+    entries, versions = read_catalog(spark, root)
+    known = C.distinct_versions(versions).join(entries.select("path"), "path", "left_semi")
+    local = read_table(spark, root, "local_files")
+
+    def upload(state: C.CatalogState) -> C.CatalogState:
+        return C.catalog_upload_apply(local, *state)
+
+    state = run_commands(spark, fresh_dir(spark, "catalog"), C.CatalogState(entries, known), [
+        upload,
+        lambda state: C.catalog_delete(*state, INPUT_GLOBS),
+        lambda state: C.CatalogState(C.catalog_undelete(state.entries, DEMAND_GLOBS), state.versions),
+        upload,
+    ])
+    counts = state.versions.groupBy("path").agg(F.count("*").alias("version_count"))
+    return C.catalog_state_summary(state).join(counts, "path", "left").select(
+        "path", "is_versioned", "is_deleted", F.coalesce("version_count", F.lit(0)).alias("version_count"),
+        "latest_version", "latest_checksum")
+
+
 def catalog_resolve_manifest_job(spark: SparkSession, root: str) -> DataFrame:
     return C.catalog_resolve_manifest(*read_catalog(spark, root), manifest_frame(spark))
 

@@ -6,9 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.operators import runs
+from gridlens.operators import lineage, runs
 from gridlens.session import ensure_checkpoint_dir
-from gridlens.sources.tables import read_table
+from gridlens.sources.tables import read_solution, read_table
 
 # Default folder below which each run's solution is downloaded.
 SOLUTIONS_ROOT = "/data/solutions"
@@ -47,3 +47,15 @@ def new_runs_job(spark: SparkSession, root: str) -> DataFrame:
 
 def run_status_durations_job(spark: SparkSession, root: str) -> DataFrame:
     return runs.run_status_durations(runs.run_status_changes(_log(spark, root)))
+
+
+def solution_input_lineage_job(spark: SparkSession, root: str) -> DataFrame:
+    # The current status is read twice, and is small next to the log.
+    ensure_checkpoint_dir(spark)
+    current = runs.run_current_status(_log(spark, root)).checkpoint()
+    return lineage.solution_input_lineage(read_table(spark, root, "sim_requests"), current, read_table(spark, root, "file_versions"))
+
+
+def run_delivery_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    return lineage.run_delivery_audit(read_table(spark, root, "sim_requests"), runs.run_current_status(_log(spark, root)),
+                                      read_solution(spark, root))

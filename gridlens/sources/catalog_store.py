@@ -1,56 +1,42 @@
-"""A lasting file catalog: every change is a new numbered state, committed after its tables are complete.
+"""A lasting file catalog: every change stores a new state of both catalog tables, in force once it is complete.
 
-A state is a folder with both catalog tables.  It counts once its commit mark exists, so a change that stops half-way leaves the
-state before it in force, and running it again gives the same result.  Earlier states stay readable.
-One writer at a time is assumed.
+Commands can be numbered: a command whose number is stored already is not run again, so a list of commands that
+stopped anywhere is simply run once more from its start.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 from gridlens.operators.catalog import CatalogState
-from gridlens.session import fresh_name
-from gridlens.sources.files import list_dir, path_in
+from gridlens.sources.table_sets import load_tables, newest_change, save_tables
 
-ENTRIES_SCHEMA = "path string, is_versioned boolean, is_deleted boolean, created_at timestamp_ntz"
-VERSIONS_SCHEMA = "path string, version int, committed_at timestamp_ntz, checksum string, size_bytes bigint"
-COMMITTED = "_COMMITTED"
-
-
-def _newest(spark: SparkSession, root: str) -> tuple[int, str | None]:
-    """The number and folder of the newest committed state; 0 and None without one."""
-    newest = (0, None)
-    fs, folder = path_in(spark, root)
-    for entry in list_dir(spark, root) if fs.exists(folder) else []:
-        named = re.fullmatch(r"state-(\d+)-\w+", entry.name)
-        if named and int(named[1]) > newest[0] and fs.exists(path_in(spark, f"{entry.path}/{COMMITTED}")[1]):
-            newest = (int(named[1]), entry.path)
-    return newest
-
-
-def _read_state(spark: SparkSession, folder: str) -> CatalogState:
-    return CatalogState(spark.read.schema(ENTRIES_SCHEMA).parquet(f"{folder}/entries"),
-                        spark.read.schema(VERSIONS_SCHEMA).parquet(f"{folder}/versions"))
+SCHEMAS = {
+    "entries": "path string, is_versioned boolean, is_deleted boolean, created_at timestamp_ntz",
+    "versions": "path string, version int, committed_at timestamp_ntz, checksum string, size_bytes bigint",
+}
 
 
 def load_catalog(spark: SparkSession, root: str) -> CatalogState:
     """The newest committed state of the catalog stored in ``root``."""
-    _, folder = _newest(spark, root)
-    if folder is None:
-        raise FileNotFoundError(f"no committed catalog state in {root}")
-    return _read_state(spark, folder)
+    return CatalogState(**load_tables(spark, root, SCHEMAS))
 
 
-def save_catalog(state: CatalogState, root: str) -> CatalogState:
+def save_catalog(state: CatalogState, root: str, number: int | None = None) -> CatalogState:
     """Store ``state`` as the catalog's next one and return it as read from its files."""
-    spark = state.entries.sparkSession
-    number, _ = _newest(spark, root)
-    folder = f"{root.rstrip('/')}/{fresh_name(f'state-{number + 1}')}"
-    state.entries.write.parquet(f"{folder}/entries")
-    state.versions.write.parquet(f"{folder}/versions")
-    fs, mark = path_in(spark, f"{folder}/{COMMITTED}")
-    fs.create(mark, False).close()
-    return _read_state(spark, folder)
+    return CatalogState(**save_tables(state._asdict(), root, number))
+
+
+def run_commands(spark: SparkSession, root: str, start: CatalogState,
+                 commands: list[Callable[[CatalogState], CatalogState]]) -> CatalogState:
+    """Store ``start`` and then what each command makes of the state stored before it; returns the last state.
+
+    The start has number 1 and the commands follow.  Those that ``root`` holds already are skipped.
+    """
+    done, _ = newest_change(spark, root)
+    for number, command in enumerate([lambda _: start, *commands], start=1):
+        if number > done:
+            save_catalog(command(load_catalog(spark, root) if number > 1 else start), root, number)
+    return load_catalog(spark, root)

@@ -34,10 +34,13 @@ def _list_folders(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             store, path = fs.FileSystem.from_uri(folder)
             scheme = folder[:len(folder) - len(path)]
             found = store.get_file_info(fs.FileSelector(path))
+            # Types are given, as an empty folder has no values that tell them.
             yield pd.DataFrame({
-                "path": [scheme + e.path for e in found], "is_dir": [e.type == fs.FileType.Directory for e in found],
-                "size_bytes": [e.size or 0 for e in found],
-                "modified_at": [e.mtime and e.mtime.astimezone(dt.timezone.utc).replace(tzinfo=None) for e in found]})
+                "path": pd.Series([scheme + e.path for e in found], dtype=object),
+                "is_dir": pd.Series([e.type == fs.FileType.Directory for e in found], dtype=bool),
+                "size_bytes": pd.Series([e.size or 0 for e in found], dtype="int64"),
+                "modified_at": pd.Series([e.mtime and e.mtime.astimezone(dt.timezone.utc).replace(tzinfo=None) for e in found],
+                                         dtype="datetime64[us]")})
 
 
 @F.pandas_udf(T.StringType())

@@ -145,6 +145,7 @@ def test_sqlite_source_reads_all_rows_in_slices(spark, tmp_path):
 def test_file_inventory_checksums(spark, tmp_path):
     import hashlib
     (tmp_path / "d" / "e").mkdir(parents=True)
+    (tmp_path / "d" / "empty" / "deeper").mkdir(parents=True)
     (tmp_path / "d" / "a.csv").write_bytes(b"x,y\n1,2\n")
     (tmp_path / "d" / "e" / "b.bin").write_bytes(bytes(range(256)))
     from gridlens.sources.inventory import scan_file_inventory

@@ -104,3 +104,10 @@ def test_ole_dates_match_calendar_arithmetic(spark):
         assert got == pytest.approx(expected, abs=1e-9)
 
     check()
+
+
+def test_deep_and_long_payloads_are_judged_by_the_json_rules():
+    deep = '{"a": ' * 50_000 + "[1, \"}\"]" + "}" * 50_000
+    assert P._one_object(deep) and P._one_object('{"n": ' + "9" * 5_000 + "}") and P._one_object("{\n}")
+    broken = [deep[:-1], deep + "}", deep + "1", deep.replace("[1,", "[1 2,"), deep.replace("[1,", "[,"), "[" * 50_000 + "]" * 50_000]
+    assert not any(map(P._one_object, [*broken, None, "", "[]", '{"a": NaN}', '{"a": 1,}', "{} {}"]))
