@@ -268,11 +268,10 @@ def catalog_resolve_manifest(entries: DataFrame, versions: DataFrame, manifest:
 
     Per manifest row and live matching path: a pinned version if it exists, else
     the largest version committed at or before the snapshot, else the largest
-    version; NULL version when nothing qualifies.  The manifest is a short list of
-    parameters and is broadcast; paths meet patterns through their folders.
+    version; NULL version when nothing qualifies.  Paths meet patterns through their folders.
     """
     live = entries.where(~F.col("is_deleted")).select("path")
-    matched = anchored_glob_join(F.broadcast(manifest), "glob", live, "path")
+    matched = anchored_glob_join(manifest, "glob", live, "path")
     cands = matched.join(distinct_versions(versions).select(
         "path", F.col("version").alias("_v"), F.col("checksum").alias("_c"), F.col("committed_at").alias("_t")),
         "path", "inner")
@@ -288,6 +287,17 @@ def catalog_resolve_manifest(entries: DataFrame, versions: DataFrame, manifest:
         F.concat(F.col("local_folder"), F.lit("/"), F.element_at(F.split(F.col("path"), "/"), -1)).alias("local_path"))
 
 
+def manifest_files(entries: DataFrame, versions: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Every manifest line with the files that it names: the version to fetch and its destination, or the ``failure``.
+
+    ``no_version``: the file has no such version; ``no_match``: the line names no live file, and gives one row.
+    """
+    found = catalog_resolve_manifest(entries, versions, manifest)
+    failure = (F.when(F.col("path").isNull(), "no_match").when(F.col("version").isNull(), "no_version"))
+    return (manifest.select("manifest_row").join(found, "manifest_row", "left")
+            .select(F.col("manifest_row").alias("line"), "path", "version", F.col("local_path").alias("local_file"), failure.alias("failure")))
+
+
 def manifest_download_plan(resolved: DataFrame, local: DataFrame) -> DataFrame:
     """Resolved versions that must be downloaded: no mirror file holds that content yet."""
     held = (with_catalog_path(local).where(F.col("checksum").isNotNull())

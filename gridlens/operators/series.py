@@ -75,11 +75,6 @@ def join_series_values(series: DataFrame, datapoints: DataFrame) -> DataFrame:
         *[F.col(c) for c in series.columns], "PeriodId", "Value")
 
 
-def restrict_periods(datapoints: DataFrame, periods: DataFrame) -> DataFrame:
-    """Keep the values whose PeriodId is in ``periods`` (a semi-join, no columns added)."""
-    return datapoints.join(periods.select("PeriodId"), "PeriodId", "left_semi")
-
-
 def series_groups(series: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Label each series with its category group, and give each group a compact id.
 
@@ -94,19 +89,21 @@ def series_groups(series: DataFrame) -> tuple[DataFrame, DataFrame]:
     return series_labels, groups
 
 
-def group_period_sums(series: DataFrame, datapoints: DataFrame) -> tuple[DataFrame, DataFrame]:
+def group_period_sums(series: DataFrame, datapoints: DataFrame, periods: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Sum Value by category group and PeriodId; returns ``(sums, labels)``.
 
     Each series finds its group within the series table, so a value row only meets
     a pair of longs, and the sum shuffles two longs and a partial sum per group
     and period instead of sixteen label strings.  ``sum`` skips NULL values and gives NULL for a group whose values
-    are all NULL.  Labels are joined back once per group and period.
+    are all NULL.  Labels are joined back once per group and period.  ``periods`` (one row per PeriodId) limits the sums
+    to some periods; it meets the values after the series did, which leave far fewer.
     """
     series_labels, groups = series_groups(series)
     group_of = series_labels.join(groups, "_labels", "inner").select("SeriesId", "group_id")
-    sums = (fact_values(datapoints).join(group_of, "SeriesId", "inner")
-            .groupBy("group_id", "PeriodId")
-            .agg(F.sum("Value").alias("TotalValue")))
+    values = fact_values(datapoints).join(group_of, "SeriesId", "inner")
+    if periods is not None:
+        values = values.join(periods.select("PeriodId"), "PeriodId", "inner")
+    sums = values.groupBy("group_id", "PeriodId").agg(F.sum("Value").alias("TotalValue"))
     return sums, groups.select("group_id", "_labels.*")
 
 

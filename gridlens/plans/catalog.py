@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridlens.operators import catalog as C
 from gridlens.session import fresh_dir
 from gridlens.sources.catalog_store import run_commands, save_catalog
+from gridlens.sources.sinks import CSV_TIMESTAMP_FORMAT, scan_csv_table, write_single_csv
 from gridlens.sources.tables import read_catalog, read_table
 
 # Patterns the workflow uses: scripts to run, archived results, results to clear, models.
@@ -43,16 +44,23 @@ MANIFEST_CSV_SCHEMA = "DatahubPath string, LocalPath string, Version int, Snapsh
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """A download manifest CSV (glob, local folder, optional version and UTC snapshot) as manifest rows.
 
-    Rows are numbered in file order.  A manifest is a short hand-written list,
-    so numbering it in one ordered pass is cheap.
+    ``manifest_row`` is the line's place in the file after its header; blank lines count but give no row.  A line with
+    another number of fields, or with a version or time that can't be read, fails the job.  Fields hold no line breaks.
     """
-    from pyspark.sql import Window
-    from gridlens.sources.sinks import scan_csv_table
-    rows = scan_csv_table(spark, path, MANIFEST_CSV_SCHEMA, empty_as_null=True).withColumn(
-        "_pos", F.monotonically_increasing_id())
-    return rows.select(F.row_number().over(Window.orderBy("_pos")).cast("int").alias("manifest_row"),
-                       F.col("DatahubPath").alias("glob"), F.col("LocalPath").alias("local_folder"),
-                       F.col("Version").alias("version"), F.col("SnapshotDateUtc").alias("snapshot"))
+    text = spark.read.text(path, wholetext=True)
+    lines = text.select(F.posexplode(F.split("value", r"\r?\n")).alias("manifest_row", "line")).where(
+        (F.col("manifest_row") > 0) & (F.trim("line") != ""))
+    fields = F.from_csv("line", MANIFEST_CSV_SCHEMA, {"mode": "FAILFAST", "timestampNTZFormat": CSV_TIMESTAMP_FORMAT})
+    return lines.select("manifest_row", fields.alias("f")).select(
+        "manifest_row", F.col("f.DatahubPath").alias("glob"), F.col("f.LocalPath").alias("local_folder"),
+        F.col("f.Version").alias("version"), F.col("f.SnapshotDateUtc").alias("snapshot"))
+
+
+def download_metadata(spark: SparkSession, root: str, manifest_path: str) -> DataFrame:
+    """Resolve a manifest file against the catalog and store the result as the download's metadata file."""
+    rows = C.manifest_files(*read_catalog(spark, root), read_manifest(spark, manifest_path))
+    path = write_single_csv(rows, f"{fresh_dir(spark, 'download')}/download_metadata.csv")
+    return scan_csv_table(spark, path, "line int, path string, version int, local_file string, failure string")
 
 
 def catalog_search_job(spark: SparkSession, root: str) -> DataFrame:

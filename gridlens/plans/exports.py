@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlens.operators.memberships import EXPORT_COLUMNS
 from gridlens.sources.files import REPORT_SCHEMA, scan_run_reports
 from gridlens.sources.sinks import (
     detail_report_name, report_name, scan_csv_table, write_category_reports, write_parquet_report, write_single_csv,
@@ -49,6 +50,10 @@ def write_membership_csv(memberships: DataFrame, folder: str) -> str:
     return write_single_csv(memberships, f"{folder.rstrip('/')}/{MEMBERSHIP_FILE}")
 
 
+def read_membership_csv(spark: SparkSession, path: str) -> DataFrame:
+    return scan_csv_table(spark, path, ", ".join(f"{column} string" for column in EXPORT_COLUMNS))
+
+
 def _report_columns() -> list[str]:
     return [part.strip().split(" ")[0] for part in REPORT_SCHEMA.split(",")]
 
@@ -62,23 +67,3 @@ def category_report_files_job(spark: SparkSession, root: str) -> DataFrame:
     from gridlens.sources.tables import read_solution
     return publish_category_report(spark, category_report(read_solution(spark, root), at=REPORT_AT),
                                    fresh_dir(spark, "category-reports"), REPORT_AT.date(), with_csv=True)
-
-
-def detail_report_file_job(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the detail export as a timestamped Parquet report and read it back."""
-    from gridlens.plans.reports import detail_report
-    from gridlens.session import fresh_dir
-    from gridlens.sources.tables import read_solution
-    path = publish_detail_report(detail_report(read_solution(spark, root)), fresh_dir(spark, "detail-report"))
-    return spark.read.parquet(path)
-
-
-def membership_export_csv_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write the membership export as memberships_data.csv and read the file back."""
-    from gridlens.operators.memberships import EXPORT_COLUMNS, resolve_memberships
-    from gridlens.session import fresh_dir
-    from gridlens.sources.tables import read_model_database
-    path = write_membership_csv(resolve_memberships(*read_model_database(spark, root)),
-                                fresh_dir(spark, "memberships"))
-    schema = ", ".join(f"{c} string" for c in EXPORT_COLUMNS)
-    return scan_csv_table(spark, path, schema)

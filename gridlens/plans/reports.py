@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gridlens.functions.dates import month_start, ntz_literal
 from gridlens.operators.series import (
     DEFAULT_FUEL_CATEGORIES, DETAIL_PROPERTIES, GROUP_KEYS, SERIES_COLUMNS, category_totals, fact_values,
-    group_period_sums, join_series_values, restrict_periods, select_series, series_condition,
+    group_period_sums, join_series_values, select_series, series_condition,
 )
 from gridlens.session import ensure_checkpoint_dir, fresh_dir
 from gridlens.sources.tables import Solution, read_solution, read_table
@@ -53,7 +53,7 @@ def category_report(solution: Solution, at: dt.datetime | None = None, categorie
     """Category totals per solution, label group and period, with period bounds and run stamp.
 
     ``categories`` and ``band`` narrow the series; ``start``/``end`` keep periods
-    with ``start <= StartDate < end`` and are applied to the fact before summing;
+    with ``start <= StartDate < end`` and are applied to the series' values before summing;
     ``solution_ids`` (a list, or a DataFrame with a ``SolutionId`` column) limits
     the report to some runs; a list reaches the series scan as a pushed filter.
     Values are matched to series by SeriesId alone, so by default the whole value
@@ -76,9 +76,7 @@ def category_report(solution: Solution, at: dt.datetime | None = None, categorie
     datapoints = solution.datapoints
     if values_of_listed_runs_only and solution_ids is not None and not isinstance(solution_ids, DataFrame):
         datapoints = datapoints.where(F.col("SolutionId").isin(*solution_ids))
-    if start is not None or end is not None:
-        datapoints = restrict_periods(fact_values(datapoints), periods)
-    sums, labels = group_period_sums(series, datapoints)
+    sums, labels = group_period_sums(series, datapoints, None if start is None and end is None else periods)
     return (sums.join(periods, "PeriodId", "inner")
             .join(labels, "group_id", "inner")
             .withColumn("SolutionDate", _stamp(at))
@@ -89,7 +87,8 @@ def detail_report(solution: Solution, properties: Sequence[str] = DETAIL_PROPERT
     """Series-by-series system values; values whose period is unknown are dropped, NULLs kept."""
     cond = series_condition(child_class=None, properties=properties)
     series = select_series(solution.fullkeyinfo, cond)
-    return restrict_periods(join_series_values(series, solution.datapoints), solution.periods).select(*DETAIL_COLUMNS)
+    # Series first: an inner join stays where it is written, a semi-join would move below and meet every value.
+    return join_series_values(series, solution.datapoints).join(solution.periods.select("PeriodId"), "PeriodId").select(*DETAIL_COLUMNS)
 
 
 def monthly_totals(report: DataFrame, band: int = 1, properties: Sequence[str] | None = None) -> DataFrame:
@@ -211,7 +210,10 @@ def period_range_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detail_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return detail_report(read_solution(spark, root))
+    """Write the detail export as a report file stamped with the time of day, and return it as read back."""
+    from gridlens.plans.exports import publish_detail_report
+    report = detail_report(read_solution(spark, root))
+    return spark.read.schema(report.schema).parquet(publish_detail_report(report, fresh_dir(spark, "detail-report")))
 
 
 def _band_one_report(spark: SparkSession, root: str) -> DataFrame:

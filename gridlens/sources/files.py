@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,7 +100,7 @@ def _table_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 def register_solution_views(spark: SparkSession, root: str, tables: Sequence[str] = STANDARD_TABLES,
                             persistent: bool = False) -> list[str]:
-    """One view per named table folder that exists below ``root``; returns the names registered.
+    """One view per named table folder below ``root``; returns their names.  A missing folder is an error.
 
     Temporary views replace earlier ones of the same name and see the files as
     listed now (register again, or refresh, after new files arrive).  With
@@ -107,11 +108,11 @@ def register_solution_views(spark: SparkSession, root: str, tables: Sequence[str
     over the same folder, so later sessions sharing the metastore can query it.
     """
     fs, _ = path_in(spark, root)
-    done = []
-    for table in tables:
-        folder = f"{root.rstrip('/')}/{table}"
-        if not fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)):
-            continue
+    folders = {table: f"{root.rstrip('/')}/{table}" for table in tables}
+    missing = [table for table, folder in folders.items() if not fs.exists(path_in(spark, folder)[1])]
+    if missing:
+        raise FileNotFoundError(f"{root} has no folder for {', '.join(missing)}")
+    for table, folder in folders.items():
         if persistent:
             partitioned = any(e.is_dir and _is_partition_dir(e.name) for e in list_dir(spark, folder))
             lookup = "" if partitioned else ", recursiveFileLookup 'true', pathGlobFilter '*.parquet'"
@@ -122,8 +123,14 @@ def register_solution_views(spark: SparkSession, root: str, tables: Sequence[str
                 spark.catalog.recoverPartitions(table)
         else:
             _table_frame(spark, folder).createOrReplaceTempView(f"`{table}`")
-        done.append(table)
-    return done
+    return list(folders)
+
+
+def view_row_counts(spark: SparkSession, views: Sequence[str]) -> DataFrame:
+    """``view_name`` and ``row_count``, one distributed count per view in a single small result."""
+    counts = [spark.table(f"`{view}`").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(view).alias("view_name"), "row_count")
+              for view in views]
+    return reduce(DataFrame.unionByName, counts) if counts else spark.createDataFrame([], "view_name string, row_count bigint")
 
 
 def _parquet_files(spark: SparkSession, root: str) -> tuple[str, list[str]]:
@@ -167,23 +174,11 @@ def discover_tables(spark: SparkSession, root: str) -> dict[str, str]:
 
 
 def discover_solution_views(spark: SparkSession, root: str) -> DataFrame:
-    """Register (or replace) one temporary view per table folder; return view names and row counts.
-
-    The row counts are one distributed count per view, combined into a single
-    small result.
-    """
+    """Register (or replace) one temporary view per table folder; return view names and row counts."""
     tables = discover_tables(spark, root)
-    counts = []
-    for view, folder in sorted(tables.items()):
+    for view, folder in tables.items():
         _table_frame(spark, folder).createOrReplaceTempView(f"`{view}`")
-        counts.append(spark.table(f"`{view}`").agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(view).alias("view_name"), "row_count"))
-    if not counts:
-        return spark.createDataFrame([], "view_name string, row_count bigint")
-    out = counts[0]
-    for more in counts[1:]:
-        out = out.unionByName(more)
-    return out
+    return view_row_counts(spark, sorted(tables))
 
 
 def scan_run_reports(spark: SparkSession, root: str, prefix: str = "solution_data", schema: str = REPORT_SCHEMA) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from gridlens.sources.files import path_in
 
 # Largest number of rows per Parquet row group in report files.
 REPORT_ROW_GROUP_ROWS = 100_000
+FILE_CALLS_AT_ONCE = 32
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 CSV_OPTIONS = {
     "header": "true", "sep": ",", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
@@ -72,13 +74,17 @@ def write_category_reports(report: DataFrame, root: str, day: dt.date, as_csv: b
             if status.isDirectory():
                 source = status.getPath()
                 moves.append((source, path_in(spark, f"{root}/{source.getName().partition('=')[2]}/{name}")[1]))
-        for _, target in moves:
-            if fs.exists(target):
-                raise FileExistsError(target.toString())
-        for source, target in moves:
+        def move(source, target) -> None:
             fs.mkdirs(target.getParent())
             if not fs.rename(source, target):
                 raise OSError(f"could not move {source.toString()} to {target.toString()}")
+
+        # File-system calls wait for a server most of the time, so many are made at once.
+        with ThreadPoolExecutor(FILE_CALLS_AT_ONCE) as pool:
+            for (_, target), exists in zip(moves, pool.map(lambda m: fs.exists(m[1]), moves)):
+                if exists:
+                    raise FileExistsError(target.toString())
+            list(pool.map(lambda m: move(*m), moves))
     finally:
         fs.delete(folder, True)
 

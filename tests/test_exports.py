@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import gridlens.plans.exports as exports
+from gridlens.plans.archive import daily_report_archive_job
 from gridlens.plans.reports import REPORT_AT, category_report
 from gridlens.sources import files, sinks
 from gridlens.sources.sqlite import scan_sqlite_table
@@ -20,8 +21,7 @@ from row_checks import ODD, SMALL, assert_same_rows, duck_connection, spark_rows
 PLANS = str(Path(exports.__file__).parent)
 JOBS = {
     "category_report_files": exports.category_report_files_job,
-    "detail_report_file": exports.detail_report_file_job,
-    "membership_export_csv": exports.membership_export_csv_job,
+    "daily_report_archive": daily_report_archive_job,
 }
 
 
@@ -159,7 +159,10 @@ def test_register_named_views_temporary_and_persistent(spark, tmp_path):
     spark.range(3).write.parquet(str(root / "period" / "nested"))
     spark.range(4).withColumn("dataFileId", F.col("id") % 2).write.partitionBy("dataFileId").parquet(
         str(root / "data"))
-    assert files.register_solution_views(spark, str(root)) == ["data", "period"]
+    assert files.register_solution_views(spark, str(root), ("data", "period")) == ["data", "period"]
+    assert [tuple(r) for r in files.view_row_counts(spark, ["data", "period"]).collect()] == [("data", 4), ("period", 3)]
+    with pytest.raises(FileNotFoundError, match="aggregatedseries"):
+        files.register_solution_views(spark, str(root))
     assert spark.table("period").count() == 3 and spark.table("data").count() == 4
     assert files.register_solution_views(spark, str(root), ("data",), persistent=True) == ["data"]
     assert spark.sql("SELECT count(*) FROM spark_catalog.default.data").first()[0] == 4
@@ -191,3 +194,40 @@ def test_membership_export_from_sqlite_equals_parquet(spark, tmp_path):
     con.close()
     got = resolve_memberships(*read_model_database_sqlite(spark, str(db)))
     assert_same_rows(spark_rows(got), spark_rows(resolve_memberships(*parquet)))
+
+
+def test_archive_keeps_the_last_report_of_a_day_whole(spark, tmp_path):
+    from gridlens.sources.report_archive import publish_reports, read_archive
+    root, day = str(tmp_path / "archive"), dt.date(2026, 9, 1)
+    assert read_archive(spark, root).count() == 0
+    report = category_report(read_solution(spark, SMALL), at=REPORT_AT).withColumn("TotalValue", F.lit(1.0))
+    runs = sorted(r[0] for r in report.select("SolutionId").distinct().collect())
+    publish_reports(report, root, day)
+    again = report.where(F.col("SolutionId") == runs[0]).withColumn("TotalValue", F.lit(2.0))
+    stopped = again.withColumn("TotalValue", F.raise_error(F.lit("stopped")).cast("double"))
+    with pytest.raises(Exception, match="stopped"):
+        publish_reports(stopped, root, day)
+    assert_same_rows(spark_rows(read_archive(spark, root)), spark_rows(report))
+    publish_reports(again, root, day)
+    publish_reports(again, root, dt.date(2026, 9, 2))
+    expected = report.where(F.col("SolutionId") != runs[0]).unionByName(again).unionByName(again)
+    assert_same_rows(spark_rows(read_archive(spark, root)), spark_rows(expected))
+
+
+def test_manifest_lines_keep_their_numbers_and_bad_ones_fail(spark, tmp_path):
+    from gridlens.operators.catalog import manifest_files
+    from gridlens.plans.catalog import read_manifest
+    path = tmp_path / "manifest.csv"
+    path.write_text('glob,folder,version,at\r\na/*,./a,,\r\n\r\nnone/**,./n,,\r\n"a/*","./b, c",7,\r\n')
+    at = dt.datetime(2026, 1, 1)
+    entries = spark.createDataFrame([("a/x", True, False, at), ("a/y", True, True, at)],
+                                    "path string, is_versioned boolean, is_deleted boolean, created_at timestamp_ntz")
+    versions = spark.createDataFrame([("a/x", 0, at, "c", 1)] * 2,
+                                     "path string, version int, committed_at timestamp_ntz, checksum string, size_bytes bigint")
+    rows = manifest_files(entries, versions, read_manifest(spark, str(path))).orderBy("line").collect()
+    assert [tuple(r) for r in rows] == [(1, "a/x", 0, "./a/x", None), (3, None, None, None, "no_match"),
+                                        (4, "a/x", None, "./b, c/x", "no_version")]
+    for broken in ("a,b,c", "a,b,,,", "a,b,one,", "a,b,,yesterday"):
+        path.write_text(f"glob,folder,version,at\na/*,./a,,\n{broken}\n")
+        with pytest.raises(Exception):
+            read_manifest(spark, str(path)).collect()

@@ -8,6 +8,7 @@ import gridlens.plans.catalog as catalog_jobs
 import gridlens.plans.reports as report_jobs
 import gridlens.plans.run_requests as request_jobs
 import gridlens.plans.runs as run_jobs
+from gridlens.sources.tables import read_solution
 from row_checks import SMALL, plan_text
 
 
@@ -48,7 +49,7 @@ def test_glob_joins_avoid_nested_loops(spark):
 
 
 def test_series_filters_reach_the_scan(spark):
-    plan = plan_text(report_jobs.detail_report_job(spark, SMALL))
+    plan = plan_text(report_jobs.detail_report(read_solution(spark, SMALL)))
     assert "EqualTo(PeriodTypeName,Interval)" in plan and "EqualTo(ParentClassName,System)" in plan
     assert "ReadSchema: struct<SeriesId:bigint,PeriodId:bigint,Value:double>" in plan
 
@@ -58,3 +59,16 @@ def test_no_python_in_report_plans(spark):
                 run_jobs.run_current_status_job, catalog_jobs.catalog_upload_apply_job):
         plan = plan_text(job(spark, SMALL))
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_series_meet_the_values_before_periods_do(spark):
+    """Without broadcasts, values are shuffled by series first; only those of the report's series go on to the periods."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for report in (report_jobs.detail_report(read_solution(spark, SMALL)), report_jobs.period_range_report_job(spark, SMALL)):
+            lines = plan_text(report, "simple").splitlines()
+            scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "Value#" in line)
+            shuffle = next(line for line in reversed(lines[:scan]) if "Exchange" in line)
+            assert "hashpartitioning(SeriesId#" in shuffle, shuffle
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
