@@ -4,17 +4,18 @@ Status polls arrive as a stream (files, or any source with the same schema) in
 receive order, with late and repeated rows in any micro-batch split.  Each
 micro-batch is handled by ``foreachBatch``:
 
-1. the batch's distinct polls are appended to a poll log, one folder per batch
-   id and ``bucket`` (a hash of simulation_id);
+1. the batch's distinct polls are appended to a poll log, split into ``bucket``s
+   (a hash of simulation_id);
 2. for the simulations the batch touched, the batch operators of
    ``gridlens.operators.runs`` are re-run over their whole logged history, so
    the streamed tables always equal the batch results, whatever the split and
    however late a row arrives;
 3. the recomputed rows are written as that batch's version of each keyed
-   table; readers take, per key, the rows of the latest batch.
+   table; readers take, per key, the rows of the latest batch;
+4. segments of earlier batches are merged now and then (``gridlens.streaming.segments``),
+   so what a batch or a reader opens doesn't grow with the number of batches.
 
-Every write goes to a folder named by the batch id and is overwritten if the
-batch runs again, and Spark records a batch as done in its checkpoint only
+Every write is replaced if the batch runs again, and Spark records a batch as done in its checkpoint only
 after the handler returns.  A stop at any point therefore neither loses nor
 repeats output.  Work per batch is bounded by the touched simulations: the log
 read is pruned to their buckets and semi-joined to their ids.
@@ -30,6 +31,7 @@ from pyspark.sql import types as T
 
 from gridlens.functions.status import SUCCESS_STATUS
 from gridlens.operators import runs
+from gridlens.streaming.segments import FANOUT, SegmentedTable
 
 STATUS_SCHEMA = T.StructType([
     T.StructField("simulation_id", T.StringType()), T.StructField("execution_id", T.StringType()),
@@ -39,7 +41,8 @@ STATUS_SCHEMA = T.StructType([
 ])
 # Number of hash buckets the poll log is split into by simulation_id.
 LOG_BUCKETS = 64
-LEDGER_SCHEMA = "simulation_id string, SolutionId string, batch_id int, bucket int"
+POLLS = ("simulation_id string, execution_id string, observed_at timestamp_ntz, seq bigint, status string,"
+         " solution_ids array<string>, received_at timestamp_ntz")
 OUTPUTS = ("changes", "current", "progress", "announced", "reports")
 
 
@@ -53,35 +56,22 @@ def _bucket(col):
     return F.pmod(F.xxhash64(col), F.lit(LOG_BUCKETS)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def read_versions(spark: SparkSession, path: str, upto: int | None = None, schema: str | None = None) -> DataFrame | None:
-    """All batch versions of a table (with ``batch_id``), up to a batch id; None before the first.
-
-    Tables that a batch may leave empty need their ``schema``, since no file tells it then.
-    """
-    if not _exists(spark, path):
-        return None
-    df = spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
-    return df if upto is None else df.where(F.col("batch_id") <= upto)
-
-
-def latest_by_key(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the rows written by the latest batch that wrote the key."""
-    newest = versions.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return versions.join(newest, [*keys, "batch_id"], "left_semi").drop("batch_id")
-
-
-def read_keyed_table(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The current rows of a table kept per key: for each key, the rows of the latest batch that wrote it."""
-    versions = read_versions(spark, path)
-    if versions is None:
-        raise FileNotFoundError(f"no batch has written {path} yet")
-    return latest_by_key(versions, keys).select(*columns)
+# How each table is kept: its key if later batches replace rows, the folders it is split into, and its columns.
+TABLES = {
+    "log": {"partition_by": ["bucket"], "schema": POLLS + ", batch_id int, bucket int"},
+    "changes": {"keys": ["simulation_id"],
+                "schema": "simulation_id string, execution_id string, observed_at timestamp_ntz, seq bigint, status string, batch_id int"},
+    "current": {"keys": ["simulation_id"], "partition_by": ["ebucket"],
+                "schema": "simulation_id string, execution_id string, status string, observed_at timestamp_ntz, seq bigint,"
+                          " solution_ids array<string>, finished boolean, batch_id int, ebucket int"},
+    "progress": {"keys": ["execution_id"], "schema": "execution_id string, simulations bigint, pending bigint, succeeded bigint,"
+                                                     " finished boolean, batch_id int"},
+    "announced": {"partition_by": ["bucket"],
+                  "schema": "simulation_id string, execution_id string, first_received_at timestamp_ntz, batch_id int, bucket int"},
+    "collected": {"keys": ["simulation_id"], "partition_by": ["bucket"],
+                  "schema": "simulation_id string, SolutionId string, batch_id int, bucket int"},
+    "reports": {},
+}
 
 
 class StatusStreamTables:
@@ -104,27 +94,33 @@ class StatusStreamTables:
         self.root = root.rstrip("/")
         self.outputs = tuple(outputs)
         self.report_for = report_for
+        self.tables = {name: SegmentedTable(f"{self.root}/{name}", **layout) for name, layout in TABLES.items()}
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+    def _write(self, df: DataFrame, table: str, batch_id: int) -> None:
+        self.tables[table].write(df, batch_id)
 
-    def _write(self, df: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path(table)}/batch_id={batch_id}")
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The current rows of a table, with the ``batch_id`` that wrote them."""
+        rows = self.tables[table].read(spark)
+        if rows is None:
+            raise FileNotFoundError(f"no batch has written {self.root}/{table} yet")
+        return rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         polls = runs.distinct_polls(batch.select(*STATUS_SCHEMA.fieldNames())).withColumn(
             "bucket", _bucket(F.col("simulation_id")))
-        self._write(polls, "log", batch_id, ["bucket"])
-        logged = spark.read.parquet(f"{self.path('log')}/batch_id={batch_id}")
+        self._write(polls, "log", batch_id)
+        logged = self.tables["log"].read(spark, batch_id + 1).where(F.col("batch_id") == batch_id)
         touched = logged.select("simulation_id", "bucket").distinct().cache()
         try:
             self._update(spark, touched, batch_id)
         finally:
             touched.unpersist()
+        written = {"log", *self.outputs} | ({"current"} if {"progress", "reports"} & set(self.outputs) else set()) | (
+            {"collected"} if "reports" in self.outputs else set())
+        for table in sorted(written):
+            self.tables[table].merge(spark, batch_id)
 
     def _buckets(self, touched: DataFrame) -> list[int]:
         # At most LOG_BUCKETS small integers.
@@ -132,11 +128,11 @@ class StatusStreamTables:
 
     def _earlier(self, spark: SparkSession, table: str, batch_id: int, touched: DataFrame) -> DataFrame | None:
         """Rows of ``table`` written by earlier batches, in the touched simulations' buckets only."""
-        earlier = read_versions(spark, self.path(table), batch_id - 1)
+        earlier = self.tables[table].read(spark, batch_id)
         return None if earlier is None else earlier.where(F.col("bucket").isin(self._buckets(touched)))
 
     def _history(self, spark: SparkSession, touched: DataFrame, batch_id: int) -> DataFrame:
-        log = read_versions(spark, self.path("log"), batch_id).where(F.col("bucket").isin(self._buckets(touched)))
+        log = self.tables["log"].read(spark, batch_id + 1).where(F.col("bucket").isin(self._buckets(touched)))
         return log.join(touched.select("simulation_id"), "simulation_id", "left_semi").select(
             *STATUS_SCHEMA.fieldNames())
 
@@ -154,18 +150,16 @@ class StatusStreamTables:
         current = None
         if {"current", "progress", "reports"} & set(self.outputs):
             current = runs.run_current_status(history).withColumn("ebucket", _bucket(F.col("execution_id")))
-            self._write(current, "current", batch_id, ["ebucket"])
+            self._write(current, "current", batch_id)
             current = current.drop("ebucket")
         if "progress" in self.outputs:
             executions = history.select("execution_id").distinct().withColumn(
                 "ebucket", _bucket(F.col("execution_id"))).cache()
             try:
                 ebuckets = [r.ebucket for r in executions.select("ebucket").distinct().collect()]
-                members = (read_versions(spark, self.path("current"), batch_id)
-                           .where(F.col("ebucket").isin(ebuckets))
+                members = (self.tables["current"].read(spark, batch_id + 1).where(F.col("ebucket").isin(ebuckets))
                            .join(executions.select("execution_id"), "execution_id", "left_semi"))
-                latest = latest_by_key(members, ["simulation_id"]).drop("ebucket")
-                self._write(runs.execution_progress(latest), "progress", batch_id)
+                self._write(runs.execution_progress(members), "progress", batch_id)
             finally:
                 executions.unpersist()
         if "announced" in self.outputs:
@@ -176,19 +170,18 @@ class StatusStreamTables:
             earlier = self._earlier(spark, "announced", batch_id, touched)
             if earlier is not None:
                 firsts = firsts.join(earlier.select("simulation_id"), "simulation_id", "left_anti")
-            self._write(firsts, "announced", batch_id, ["bucket"])
+            self._write(firsts, "announced", batch_id)
         if "reports" in self.outputs:
             self._collect_reports(spark, current, touched, batch_id)
 
     def _collect_reports(self, spark: SparkSession, current: DataFrame, touched: DataFrame, batch_id: int) -> None:
         solution = F.when(F.col("status") == SUCCESS_STATUS, F.get(F.col("solution_ids"), 0))
         now = current.select("simulation_id", solution.alias("SolutionId"), _bucket(F.col("simulation_id")).alias("bucket"))
-        earlier = read_versions(spark, self.path("collected"), batch_id - 1, LEDGER_SCHEMA)
+        earlier = self._earlier(spark, "collected", batch_id, touched)
         if earlier is None:
             changed = now.where(F.col("SolutionId").isNotNull())
         else:
-            known = latest_by_key(earlier.where(F.col("bucket").isin(self._buckets(touched))), ["simulation_id"]).select(
-                "simulation_id", F.col("SolutionId").alias("_known"))
+            known = earlier.select("simulation_id", F.col("SolutionId").alias("_known"))
             changed = (now.join(known, "simulation_id", "left").where(~F.col("SolutionId").eqNullSafe(F.col("_known")))
                        .drop("_known"))
         changed = changed.cache()
@@ -197,12 +190,12 @@ class StatusStreamTables:
             report = self.report_for(collected.select("SolutionId").distinct())
             rows = collected.join(report, "SolutionId", "inner")
             self._write(rows.select("simulation_id", *report.columns), "reports", batch_id)
-            self._write(changed, "collected", batch_id, ["bucket"])
+            self._write(changed, "collected", batch_id)
         finally:
             changed.unpersist()
 
 
-def run_status_stream(stream: DataFrame, tables: StatusStreamTables, checkpoint: str,
+def run_status_stream(stream: DataFrame, tables: StatusStreamTables | StatusLogArchive, checkpoint: str,
                       available_now: bool = True, processing_time: str | None = None):
     """Start the stream with ``tables`` as its batch handler; returns the StreamingQuery."""
     writer = stream.writeStream.foreachBatch(tables).option("checkpointLocation", checkpoint)
@@ -212,26 +205,55 @@ def run_status_stream(stream: DataFrame, tables: StatusStreamTables, checkpoint:
 
 
 def status_changes_table(spark: SparkSession, tables: StatusStreamTables) -> DataFrame:
-    return read_keyed_table(spark, tables.path("changes"), ["simulation_id"], runs.CHANGE_COLUMNS)
+    return tables.read(spark, "changes").select(*runs.CHANGE_COLUMNS)
 
 
 def current_status_table(spark: SparkSession, tables: StatusStreamTables) -> DataFrame:
-    versions = read_versions(spark, tables.path("current")).drop("ebucket")
-    return latest_by_key(versions, ["simulation_id"]).select(*runs.CURRENT_COLUMNS)
+    return tables.read(spark, "current").select(*runs.CURRENT_COLUMNS)
 
 
 def execution_progress_table(spark: SparkSession, tables: StatusStreamTables) -> DataFrame:
-    return read_keyed_table(spark, tables.path("progress"), ["execution_id"], runs.PROGRESS_COLUMNS)
+    return tables.read(spark, "progress").select(*runs.PROGRESS_COLUMNS)
 
 
 def announced_runs_table(spark: SparkSession, tables: StatusStreamTables) -> DataFrame:
-    return spark.read.parquet(tables.path("announced")).select("simulation_id", "execution_id", "first_received_at")
+    return tables.read(spark, "announced").select("simulation_id", "execution_id", "first_received_at")
 
 
 def collected_reports_table(spark: SparkSession, tables: StatusStreamTables) -> DataFrame:
     """Report rows that still count: those written with the latest ledger entry of their simulation."""
-    ledger = read_versions(spark, tables.path("collected"), schema=LEDGER_SCHEMA)
-    newest = ledger.groupBy("simulation_id").agg(F.max_by("SolutionId", "batch_id").alias("_solution"),
-                                                 F.max("batch_id").alias("batch_id")).where("_solution is not null")
-    return (spark.read.parquet(tables.path("reports")).join(newest, ["simulation_id", "batch_id"], "left_semi")
-            .drop("batch_id"))
+    ledger = tables.read(spark, "collected").where("SolutionId is not null")
+    return tables.read(spark, "reports").join(ledger, ["simulation_id", "batch_id"], "left_semi").drop("batch_id")
+
+
+class StatusLogArchive:
+    """``foreachBatch`` handler that keeps every poll once, under the day on which it was observed.
+
+    Rows with equal ``seq`` are copies, also when they arrive in different batches.  A batch is compared with the
+    archive of its own days only, so late polls are as cheap as others.
+    """
+
+    def __init__(self, root: str, fanout: int = FANOUT):
+        self.table = SegmentedTable(root, partition_by=["observed_day"], fanout=fanout,
+                                    schema=POLLS + ", batch_id int, observed_day date")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        polls = (batch.select(*STATUS_SCHEMA.fieldNames()).dropDuplicates(["seq"])
+                 .withColumn("observed_day", F.to_date("observed_at"))).cache()
+        try:
+            earlier = self.table.read(spark, batch_id)
+            if earlier is not None:
+                # A batch spans few days, however many polls it brings.
+                days = [row.observed_day for row in polls.select("observed_day").distinct().collect()]
+                new = polls.join(earlier.where(F.col("observed_day").isin(days)).select("seq"), "seq", "left_anti")
+            self.table.write(polls if earlier is None else new, batch_id)
+        finally:
+            polls.unpersist()
+        self.table.merge(spark, batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Every archived poll with its ``observed_day``; filters on the day read only its folders."""
+        rows = self.table.read(spark)
+        return (spark.createDataFrame([], self.table.schema) if rows is None else rows).select(
+            "seq", "simulation_id", "execution_id", "observed_at", "status", "solution_ids", "received_at", "observed_day")

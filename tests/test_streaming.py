@@ -6,12 +6,14 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gridlens.operators import runs
 from gridlens.plans.reports import REPORT_AT, category_report
 from gridlens.sources.tables import read_solution
 from gridlens.streaming import status as S
+from gridlens.streaming.segments import SegmentedTable
 from row_checks import ODD, SMALL, assert_same_rows, spark_rows
 
 
@@ -81,3 +83,37 @@ def test_rerun_of_a_batch_does_not_repeat_rows(spark, tmp_path):
     expected = ready.join(category_report(solution, at=REPORT_AT), "SolutionId").select(
         "simulation_id", *category_report(solution, at=REPORT_AT).columns)
     assert_same_rows(spark_rows(S.collected_reports_table(spark, tables)), spark_rows(expected))
+
+
+def test_segments_stay_few_and_a_stopped_merge_loses_nothing(spark, tmp_path):
+    table = SegmentedTable(str(tmp_path), keys=["k"], schema="k int, v int, batch_id int", fanout=2)
+    expected = {}
+    for batch in range(9):
+        rows = [(batch % 5, batch), (100 + batch, batch)]
+        expected |= dict(rows)
+        table.write(spark.createDataFrame(rows, "k int, v int"), batch)
+        if batch == 3:  # the merge of the first four batches stopped before it was marked as done
+            table.merge(spark, batch)
+            (tmp_path / "segment=level2-0" / "_SUCCESS").unlink()
+            assert {r.k: r.v for r in table.read(spark).collect()} == expected
+        table.merge(spark, batch)
+        assert len(table.segments(spark)) <= 3
+    assert [p.removeprefix(f"{tmp_path}/") for p in table.segments(spark)] == ["segment=level3-0", "segment=level0-8"]
+    assert {r.k: r.v for r in table.read(spark).collect()} == expected
+    assert {r.k: r.v for r in table.read(spark, before=5).collect()} == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, **{100 + b: b for b in range(5)}}
+
+
+@pytest.mark.parametrize("shuffle", [False, True], ids=["in-order", "out-of-order"])
+def test_archive_holds_every_poll_once(spark, tmp_path, shuffle):
+    log = spark.read.parquet(f"{ODD}/run_status.parquet")
+    archive = S.StatusLogArchive(str(tmp_path / "archive"), fanout=2)
+    assert archive.read(spark).count() == 0
+    part = F.pmod(F.xxhash64("seq", "received_at"), F.lit(5)) if shuffle else F.ntile(5).over(Window.orderBy("received_at"))
+    marked = log.withColumn("part", part).cache()
+    for batch, number in enumerate([0, 1, 2, 3, 4, 5, 2]):  # one part is delivered twice
+        archive(marked.where(F.col("part") == number), batch)
+        if batch == 3:
+            archive(marked.where(F.col("part") == number), batch)  # run again after a stop
+    got = archive.read(spark)
+    assert_same_rows(spark_rows(got.drop("observed_day")), spark_rows(log.dropDuplicates(["seq"]).select(*got.columns[:-1])))
+    assert got.where("observed_day != to_date(observed_at)").count() == 0
