@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 import types
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,6 +56,22 @@ def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, ROWS_AT_A_TIME)
 
 
+def from_texts(texts: Column | str, make: Callable[[], Callable[[list], list]], returns: str) -> Column:
+    """A column worked out in Python from a text column: each text is sent there once, and only the results come back.
+
+    ``make`` is called once per task and gives a function from some texts (null ones as None) to as many values.
+    """
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        function = make()
+        for batch in batches:
+            values = []
+            for start in range(0, len(batch), ROWS_AT_A_TIME):
+                values += function(batch.slice(start, ROWS_AT_A_TIME).to_pylist())
+            yield pa.array(values, {"double": pa.float64(), "string": pa.string()}[returns])
+
+    return F.arrow_udf(run, returns)(texts)
+
+
 def utf8(array: pa.Array) -> list[bytes | None]:
     """The raw UTF-8 bytes of a string column."""
     return array.cast(pa.binary() if pa.types.is_string(array.type) else pa.large_binary()).to_pylist()

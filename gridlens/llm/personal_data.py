@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm.boosting import Tree, fit_trees, log_odds
-from gridlens.llm.common import extended, pieces, read_corpus_table
+from gridlens.llm.common import extended, from_texts, pieces, read_corpus_table
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 MOST_TRAINING_TEXTS = 20_000
@@ -32,8 +32,11 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NUMBER = re.compile(r"[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){8,}")
+DIGITS = re.compile(r"[0-9]+")
+# Digits of a phone or card number, and the characters up to which a stretch of them is taken for one number.
+LEAST_DIGITS, MOST_DIGITS, LONGEST_NUMBER = 9, 19, 40
 SPELT_ADDRESS = re.compile(r"(?<![\w.+-])[\w.+-]{1,64}+ ?[\[(]at[\])] ?[\w-]+(?: ?(?:\.|[\[(]dot[\])]) ?[\w-]+)+")
-CREDENTIAL = re.compile(r"(?i)(?:password|passwd|pwd|token|secret|api_?key)[ \t]{0,3}[=:][ \t]{0,3}[\"']?([^\s\"',;]{6,256})")
+CREDENTIAL = re.compile(r"(?i)(?:password|passwd|pwd|token|secret|api_?key)[ \t]{0,3}[=:][ \t]{0,3}[\"']?([^\s\"',;]{6,})")
 CONTEXT = {"phone": ("tel", "phone", "call", "fax", "mobile"), "card": ("card", "visa", "credit", "payment"),
            "email": ("mail", "contact", "write"), "ip": ("ip", "host", "address", "server"), "secret": ("=", ":")}
 
@@ -75,9 +78,27 @@ def _place(span: Span) -> tuple[int, int]:
     return span[1], KINDS.index(span[0])
 
 
+def _numbers(text: str) -> Iterator[tuple[int, int]]:
+    """Stretches of digits that may be one number.  A long row of numbers is proposed piece by piece: from each of its
+    digit groups, the longest stretch of whole groups that a number can have."""
+    for found in NUMBER.finditer(text):
+        if found.end() - found.start() <= LONGEST_NUMBER:
+            yield found.span()
+            continue
+        groups = [group.span() for group in DIGITS.finditer(text, *found.span())]
+        for first, (start, _) in enumerate(groups):
+            digits, end = 0, start
+            for begin, stop in groups[first:first + MOST_DIGITS]:
+                if digits + stop - begin > MOST_DIGITS:
+                    break
+                digits, end = digits + stop - begin, stop
+            if digits >= LEAST_DIGITS:
+                yield start, end
+
+
 def candidate_spans(text: str) -> list[Span]:
     """Proposals of the high-recall generators; one number may be proposed as several kinds."""
-    found = [(kind, m.start(), m.end()) for m in NUMBER.finditer(text) if m.end() - m.start() <= 40 for kind in ("card", "phone")]
+    found = [(kind, start, end) for start, end in _numbers(text) for kind in ("card", "phone")]
     if "at]" in text or "at)" in text:
         found += [("email", *m.span()) for m in SPELT_ADDRESS.finditer(text)]
     if "=" in text or ":" in text:
@@ -245,21 +266,14 @@ def masked(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[at:]])
 
 
-def _mask(judge: Judge):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            texts = batch.column(batch.num_columns - 1).to_pylist()
-            found = all_spans([t or "" for t in texts], judge)
-            clean = [t and masked(t, spans) for t, (_, spans) in zip(texts, found)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(clean, pa.string())], batch.schema.names)
-    return run
+def _mask(texts: list[str | None], judge: Judge) -> list[str | None]:
+    found = all_spans([t or "" for t in texts], judge)
+    return [t and masked(t, spans) for t, (_, spans) in zip(texts, found)]
 
 
 def mask_personal_data(docs: DataFrame, judge: Judge, text: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text`` masked; null stays null, all other columns stay as they are."""
-    rows = docs.withColumn("_body", F.col(text))
-    columns = [F.col("_body").alias(text) if c == text else F.col(c) for c in docs.columns]
-    return rows.mapInArrow(_mask(judge), rows.schema).select(*columns)
+    return docs.withColumn(text, from_texts(text, lambda: lambda texts: _mask(texts, judge), "string"))
 
 
 def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm.common import crc_remainder, extended, pieces, read_corpus_table
+from gridlens.llm.common import crc_remainder, from_texts, pieces, read_corpus_table
 
 MOST_LABELLED = 20_000  # labelled texts that the lexicon, classifier and threshold are fitted on
 MOST_ENTRIES = 600
 LEXICON_VOTERS = 12
+KNOWN_WORDS = 200_000  # words whose entries a task remembers at a time
 BEGINNINGS = (4, 5, 6)
 MARKS = ".,;:!?#$%&*|\"'()<>[]{}=+-_/\\~`^@"
 FEATURE_SCHEMA = "doc_id bigint, entries array<int>"
@@ -47,7 +48,7 @@ def _forms(word: str) -> list[str]:
 def _entries_of(text: str | None, entries: dict[str, int], known: dict[str, tuple]) -> Counter:
     """How many different words of the text match each entry."""
     found: Counter = Counter()
-    if len(known) > 1_000_000:
+    if len(known) > KNOWN_WORDS:
         known.clear()
     for word in set((text or "").lower().split()):
         hits = known.get(word)
@@ -236,14 +237,13 @@ def fit_toxicity(train: DataFrame, labels: DataFrame) -> Lexicon:
     return Lexicon(entries, weights, float(bias))
 
 
-def _score(fitted: Lexicon):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, tuple] = {}
-        for batch in pieces(batches):
-            odds = [fitted.bias + sum(fitted.weights[e] * math.log1p(n) for e, n in _entries_of(t, fitted.entries, known).items())
-                    for t in batch.column(batch.num_columns - 1).to_pylist()]
-            scores = 1 / (1 + np.exp(-np.clip(np.array(odds, dtype=float), -30, 30)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "toxicity"])
+def _scores(fitted: Lexicon):
+    known: dict[str, tuple] = {}
+
+    def run(texts: list[str | None]) -> list[float]:
+        odds = [fitted.bias + sum(fitted.weights[e] * math.log1p(n) for e, n in _entries_of(t, fitted.entries, known).items())
+                for t in texts]
+        return (1 / (1 + np.exp(-np.clip(np.array(odds, dtype=float), -30, 30)))).tolist()
     return run
 
 
@@ -252,8 +252,7 @@ def with_toxicity(docs: DataFrame, fitted: Lexicon, text: str = "text") -> DataF
 
     An existing column of that name is replaced.
     """
-    rows = docs.drop("toxicity").withColumn("_body", F.col(text))
-    return rows.mapInArrow(_score(fitted), extended(rows, "toxicity double")).drop("_body")
+    return docs.withColumn("toxicity", from_texts(text, lambda: _scores(fitted), "double"))
 
 
 def training_rows(docs: DataFrame) -> DataFrame:
