@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from pathlib import Path
@@ -38,6 +39,8 @@ def _normalise(value):
         return tuple(_normalise(v) for v in value)
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime().replace(tzinfo=None)
+    if type(value) is dt.date:
+        return dt.datetime(value.year, value.month, value.day)
     return value
 
 
