@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 import types
 import zlib
@@ -54,6 +55,15 @@ def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
             yield batch.slice(start, ROWS_AT_A_TIME)
+    give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system at the end of a task: Python workers live on, and would keep what texts once took."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def from_texts(texts: Column | str, make: Callable[[], Callable[[list], list]], returns: str) -> Column:
@@ -68,6 +78,7 @@ def from_texts(texts: Column | str, make: Callable[[], Callable[[list], list]],
             for start in range(0, len(batch), ROWS_AT_A_TIME):
                 values += function(batch.slice(start, ROWS_AT_A_TIME).to_pylist())
             yield pa.array(values, {"double": pa.float64(), "string": pa.string()}[returns])
+        give_back_memory()
 
     return F.arrow_udf(run, returns)(texts)
 

@@ -27,7 +27,7 @@ MOST_COLUMNS = 20_000  # pricing rounds; the patterns found so far are always a
 END_OF_DOCUMENT = 1
 # Pieces ranked together in one task.
 RANKED_TOGETHER = 50_000
-WORDS_REMEMBERED = 1_000_000
+WORDS_REMEMBERED = 300_000
 # Characters for which composing and lower-casing work letter by letter and white space means the same to Python
 # and to the tokenizer, so a text can be tokenised word by word.
 UNUSUAL = re.compile("[^\t-\r -įı-ſ]|<\\|")

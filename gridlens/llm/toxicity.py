@@ -26,6 +26,7 @@ from gridlens.llm.common import crc_remainder, from_texts, pieces, read_corpus_t
 MOST_LABELLED = 20_000  # labelled texts that the lexicon, classifier and threshold are fitted on
 MOST_ENTRIES = 600
 LEXICON_VOTERS = 12
+HELD_FORMS = 100_000  # forms counted in a task before they are sent on
 KNOWN_WORDS = 200_000  # words whose entries a task remembers at a time
 BEGINNINGS = (4, 5, 6)
 MARKS = ".,;:!?#$%&*|\"'()<>[]{}=+-_/\\~`^@"
@@ -71,7 +72,7 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             for form in {f for w in set((text or "").lower().split()) for f in _forms(w)}:
                 counts.setdefault(form, [0, 0])[0 if toxic else 1] += 1
-        if len(counts) > 500_000:
+        if len(counts) > HELD_FORMS:
             yield emit()
             counts.clear()
     if counts:
