@@ -6,7 +6,6 @@ on the language family and then between the languages of that family only.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
@@ -20,7 +19,6 @@ from gridlens.llm.common import crc_remainder, extended, pieces, read_corpus_tab
 
 MOST_TRAINING_TEXTS = 4000
 SIZE = 4096
-LETTER = re.compile(r"[^\W\d_]")
 # Families of common language codes; any other language is a family of its own.
 FAMILIES = {
     "romance": ["ca", "es", "fr", "gl", "it", "oc", "pt", "ro"],
@@ -118,7 +116,7 @@ def _identify(fitted):
             names, scores = [], []
             for text in batch.column(batch.num_columns - 1).to_pylist():
                 name, score = "und", 0.0
-                if fitted and text and LETTER.search(text):
+                if fitted and text and any(map(str.isalpha, text)):
                     x = trigrams(text)
                     family, sure = fitted[0].decide(x)
                     name, score = fitted[1][family].decide(x)

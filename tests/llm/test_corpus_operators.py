@@ -140,7 +140,7 @@ def test_languages_are_told_apart(spark):
     sounds = {"en": "the wh sh ing", "de": "sch ung ein ich", "fr": "eau oux que ille", "es": "cion ado llo que"}
     rows = [(f"{''.join(rng.choices(sounds[k].split(), k=40))}", k) for k in sounds for _ in range(60)]
     fitted = language.fit_languages(spark.createDataFrame(rows[::2] + [(None, "en"), ("x", None)], "text string, lang string"))
-    found = language.with_language(spark.createDataFrame(rows[1::2] + [(None, "und"), ("12 !", "und")], "text string, lang string"), fitted)
+    found = language.with_language(spark.createDataFrame(rows[1::2] + [(None, "und"), ("12 !", "und"), ("½ ²", "und")], "text string, lang string"), fitted)
     assert found.where("lang <> lang_pred").isEmpty()
 
 
