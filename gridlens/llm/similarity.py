@@ -20,19 +20,18 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm.common import cut, pieces, read_corpus_table, utf8, worker_cache, written
+from gridlens.llm.common import cut, give_back_memory, pieces, read_corpus_table, utf8, worker_cache, written
 from gridlens.llm.components import connected_components
 
 # Share of a set's size by which its prefix is longer than one common shingle needs; linked sets then
 # have about this share of their shingles in common within the prefixes.
 SLACK = 0.05
-# Sets in one block of a cluster.
-BLOCK = 4000
+# Shingles in one block of a cluster, so that a search takes the same memory for short and long texts.
+BLOCK = 2_000_000
 # Texts whose repeated shingles count as frequent; these come last in the global order.  Only speed depends on it.
 SAMPLE_TEXTS = 2000
 MOST_FREQUENT = 200_000
@@ -78,11 +77,6 @@ def shingle_set(text: bytes | None, width: int) -> np.ndarray:
     return np.unique(h)
 
 
-def _shared_least(n: int, percent: int) -> int:
-    """Prefix shingles that a set of ``n`` has in common with any partner."""
-    return 1 + int(SLACK * math.ceil(percent * n / 100))
-
-
 def _fingerprints(percent: int, width: int, frequent: np.ndarray, kind: str):
     """Arrow function: per text its set's size and id, with its prefix (``prefix``) or whole set (``set``)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,18 +112,30 @@ def _frequent_shingles(texts: DataFrame, percent: int, width: int) -> np.ndarray
 _SCHEMA = "id bigint, n bigint, set_id bigint, shingles array<bigint>"
 
 
+def _inverted_lists(sets: list[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles found in two sets or more, where each one's list starts and ends, and the lists: places of sets, rising."""
+    tokens = np.concatenate(sets)
+    order = np.argsort(tokens, kind="stable")
+    tokens = tokens[order]
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
+    del order
+    same = tokens[1:] == tokens[:-1]
+    shared = np.append(same, False)
+    shared[1:] |= same
+    tokens, owners = tokens[shared], owners[shared]
+    starts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1])[:len(tokens)])
+    return tokens[starts], starts, np.append(starts[1:], len(tokens))[:len(starts)], owners
+
+
 def divide_skip(sets: list[np.ndarray], percent: int, groups: list[int]) -> list[tuple[int, int]]:
     """Spanning links between the given sets (of different groups, if there are two): T-occurrence search.
 
     Sets come in order of size.  Each one looks for smaller ones, skipping those it is already connected with.
     """
     sizes = np.array([len(s) for s in sets])
-    owners = np.repeat(np.arange(len(sets)), sizes)
-    tokens = np.concatenate(sets)
-    order = np.argsort(tokens, kind="stable")
-    tokens, owners = tokens[order], owners[order]
-    starts = np.flatnonzero(np.concatenate(([True], tokens[1:] != tokens[:-1])))
-    keys, ends = tokens[starts], np.append(starts[1:], len(tokens))
+    keys, starts, ends, owners = _inverted_lists(sets, sizes)
+    if not len(keys):
+        return []
     parent = list(range(len(sets)))
     across = len(set(groups)) == 2
 
@@ -145,9 +151,9 @@ def divide_skip(sets: list[np.ndarray], percent: int, groups: list[int]) -> list
         smallest = int(np.searchsorted(sizes, math.ceil(percent * n / 100)))
         if smallest >= q:
             continue
-        at = np.searchsorted(keys, sets[q])
+        at = np.minimum(np.searchsorted(keys, sets[q]), len(keys) - 1)
+        at = at[keys[at] == sets[q]]
         lengths = ends[at] - starts[at]
-        at, lengths = at[lengths > 1], lengths[lengths > 1]
         # Least overlap with any smaller partner: percent * (n + m) / (100 + percent) for the least size m.
         need = -(-percent * (n + int(sizes[smallest])) // (100 + percent))
         if len(at) < need:
@@ -172,27 +178,36 @@ def divide_skip(sets: list[np.ndarray], percent: int, groups: list[int]) -> list
 
 
 def _search(percent: int):
-    def run(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["n", "set_id"], kind="stable")
-        sets = [np.asarray(s, dtype=np.int64).view(np.uint64) for s in block["shingles"]]
-        names = block["set_id"].to_numpy()
-        found = divide_skip(sets, percent, block["block"].tolist())
-        return pd.DataFrame({"a": [names[i] for i, _ in found], "b": [names[j] for _, j in found]}, dtype="int64")
+    def run(unit: pa.Table) -> pa.Table:
+        # Sets stay views of the Arrow buffers: a large unit is not copied into objects.
+        sets = [np.asarray(chunk.values)[start:end].view(np.uint64) for chunk in unit["shingles"].chunks
+                for start, end in zip(chunk.offsets[:-1].to_pylist(), chunk.offsets[1:].to_pylist())]
+        names, blocks = np.asarray(unit["set_id"]), np.asarray(unit["block"])
+        order = np.lexsort((names, np.asarray(unit["n"])))
+        found = divide_skip([sets[i] for i in order], percent, blocks[order].tolist())
+        ends = names[order][np.array(found, dtype=np.int64).reshape(-1, 2)]
+        if len(sets) > 1000:
+            give_back_memory()
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
     return run
 
 
 def _units(clusters: DataFrame, percent: int) -> DataFrame:
     """Sets with the search units they belong to: a whole small cluster, or pairs of blocks of a large one.
 
-    Blocks follow set size, and only blocks whose sizes allow a link meet.
+    Blocks follow set size, and only blocks whose sizes allow a link meet.  They are laid out from the count of sets of
+    each size; sets of one size are spread by hash over the blocks that these take, so no task sorts a cluster.
     """
-    by_size = clusters.withColumn("block", F.floor((F.row_number().over(
-        _window("root", "n", "set_id")) - 1) / BLOCK).cast("int"))
-    by_size = cut(by_size)
+    of_size = clusters.groupBy("root", "n").agg((F.count("*") * F.col("n")).alias("length"))
+    before = F.sum("length").over(_window("root", "n")) - F.col("length")
+    of_size = cut(of_size.withColumn("before", before))
+    if of_size.count() <= MOST_BROADCAST_IDS:
+        of_size = F.broadcast(of_size)
+    place = F.col("before") + F.col("length") * (F.pmod(F.xxhash64("set_id"), F.lit(1 << 20)) / (1 << 20))
+    by_size = cut(clusters.join(of_size, ["root", "n"]).select("set_id", "n", "root", F.floor(place / BLOCK).cast("int").alias("block")))
     blocks = by_size.groupBy("root", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     other = blocks.select("root", F.col("block").alias("next"), F.col("low").alias("next_low"))
-    many = blocks.groupBy("root").agg(F.max("block").alias("last"))
-    meet = (blocks.join(other, "root").join(many, "root")
+    meet = (blocks.join(other, "root")
             .where((F.col("next") >= F.col("block")) & (100 * F.col("high") >= percent * F.col("next_low")))
             .select("root", F.col("block").alias("first"), "next"))
     sides = meet.select("root", "first", "next", F.explode(F.array_distinct(F.array("first", "next"))).alias("block"))
@@ -235,7 +250,7 @@ def similar_text_components(docs: DataFrame, percent: int = 85, width: int = 4,
     sets = (texts.join(wanted, "id").mapInArrow(_fingerprints(percent, width, frequent, "set"), _SCHEMA)
             .dropDuplicates(["set_id"]).select("set_id", "shingles"))
     units = _units(chosen.select("set_id", "n", "root"), percent).join(sets, "set_id")
-    links = units.groupBy("root", "first", "next").applyInPandas(_search(percent), "a bigint, b bigint")
+    links = units.groupBy("root", "first", "next").applyInArrow(_search(percent), "a bigint, b bigint")
     linked = connected_components(links)
 
     rows = prints.select("id", "n", "set_id").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")

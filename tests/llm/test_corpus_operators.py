@@ -52,7 +52,7 @@ def brute_components(rows, percent, width):
     return {i: (len(s), root[i]) for i, s in sets.items()}
 
 
-@pytest.mark.parametrize("percent,width,block", [(85, 4, 4000), (80, 5, 7)])
+@pytest.mark.parametrize("percent,width,block", [(85, 4, 2_000_000), (80, 5, 500)])
 def test_similarity_equals_all_pairs(docs, percent, width, block, monkeypatch):
     monkeypatch.setattr(similarity, "BLOCK", block)
     rows = [(r.doc_id, r.text) for r in docs.collect()]
