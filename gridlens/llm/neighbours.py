@@ -163,7 +163,7 @@ def _to_lists(index: Centroids, queries: bool):
 
 def best_matches(queries: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
     """Each query's ``k`` largest inner products, ties to the smaller id, its own id left out."""
-    parts = []
+    counts, found, scores = [], [], []
     for query, own, rough in zip(queries, query_ids, queries @ x.T):
         # Rounding differs between places of a matrix product, so everything near the cut is summed anew, row by row.
         rough = np.where(ids == own, -np.inf, rough)
@@ -174,8 +174,11 @@ def best_matches(queries: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids:
             near = np.flatnonzero(rough > -np.inf)
         exact = (x[near] * query).sum(axis=1)
         order = np.lexsort((ids[near], -exact))[:k]
-        parts.append(pd.DataFrame({"query_id": own, "vec_id": ids[near][order], "score": exact[order]}))
-    return pd.concat(parts) if parts else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        counts.append(len(order))
+        found.append(ids[near][order])
+        scores.append(exact[order])
+    # One table for all queries: a table for each would take longer than the search.
+    return pd.DataFrame({"query_id": np.repeat(query_ids, counts), "vec_id": np.concatenate(found), "score": np.concatenate(scores)})
 
 
 def _search(k: int):
