@@ -1,9 +1,13 @@
-"""Approximate nearest neighbours by inner product over balanced posting lists.
+"""Nearest neighbours by inner product over balanced posting lists.
 
 Vectors are grouped around centroids into posting lists.  A vector near a boundary is copied to the lists on the other side, so
 few lists have to be read for a query.  The centroids sit in memory as a graph: a query walks it from the nearest
 found so far and selects every list whose centroid is at most a fixed ratio farther than the closest one, and the next closest
-until the lists surely hold enough vectors.  That ratio is the smallest that reaches the wanted recall on a sample.  Long lists are split into blocks, which are searched by separate tasks.
+until the lists surely hold enough vectors.  That ratio is the smallest that reaches the wanted recall on a sample.
+
+An exact check follows, since a sample can't tell where every query's neighbours lie.  No vector of a list has a larger inner product
+than its centroid's plus the list's radius times the query's length; every list that could hold one of the nearest by this bound is
+read too.  Lists are stored in shelves of bounded size.  A query goes to each shelf once, and brings back one short table of matches.
 """
 
 from __future__ import annotations
@@ -14,10 +18,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlens.llm.common import cut, read_corpus_table, written
+from gridlens.llm.common import ROWS_AT_A_TIME, give_back_memory, read_corpus_table, written
 
 MOST_FITTED = 20_000  # vectors that the centroids and the ratio are fitted on
 MOST_LISTS = 2048
@@ -25,7 +30,7 @@ LIST_SIZE = 200
 COPIES = 4
 BOUNDARY = 1.1  # a vector is copied to lists at most this many times farther than its own
 LINKS = 16
-BLOCK = 5000
+SHELF_VALUES = 2_000_000  # vector components that one task holds of either side
 
 
 class Centroids(NamedTuple):
@@ -102,11 +107,12 @@ def select_lists(query: np.ndarray, index: Centroids) -> list[int]:
     return chosen
 
 
-def assign_lists(x: np.ndarray, points: np.ndarray) -> list[list[int]]:
+def assign_lists(x: np.ndarray, points: np.ndarray, between: np.ndarray | None = None) -> list[list[int]]:
     """Lists of each lifted vector: the closest, and others nearly as close that lie in another direction."""
     distance = _squares(x, points)
-    between = _squares(points, points)
-    order = np.argsort(distance, axis=1)[:, :4 * COPIES]
+    between = _squares(points, points) if between is None else between
+    order = np.argpartition(distance, min(4 * COPIES, len(points)) - 1, axis=1)[:, :4 * COPIES]
+    order = np.take_along_axis(order, np.argsort(np.take_along_axis(distance, order, axis=1), axis=1), axis=1)
     chosen = []
     for row, candidates in zip(distance, order):
         mine = [int(candidates[0])]
@@ -147,85 +153,159 @@ def _usable(vectors: DataFrame, id_column: str, vector: str) -> DataFrame:
     return rows.where(F.size("v") == (lengths.n if lengths else 0))
 
 
-def _to_lists(index: Centroids, queries: bool):
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for at in range(0, len(frame), 1000):
-                part = frame.iloc[at:at + 1000].reset_index(drop=True)
-                x = np.stack(part["v"].to_numpy())
-                if queries:
-                    lists = [select_lists(q, index) for q in np.hstack([x, np.zeros((len(x), 1))])]
-                else:
-                    lists = assign_lists(_lifted(x, index.longest), index.points)
-                yield part.assign(list=lists).explode("list").astype({"list": "int32"})
+def _rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """A column of vectors of one length as a matrix, without a Python object for each."""
+    joined = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return np.asarray(joined.flatten()).reshape(len(joined), -1)
+
+
+def _post(index: Centroids):
+    """Arrow function: vectors to an entry for each of their lists; ``reach`` is the distance to the first one's centroid, null in copies."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        between = _squares(index.points, index.points)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_A_TIME):
+                part = batch.slice(at, ROWS_AT_A_TIME)
+                x = _rows(part.column(1))
+                lists = assign_lists(_lifted(x, index.longest), index.points, between)
+                reach = np.sqrt(((x - index.points[[mine[0] for mine in lists], :-1]) ** 2).sum(axis=1))
+                entries = part.take(pa.array(np.repeat(np.arange(len(x)), [len(mine) for mine in lists])))
+                yield pa.RecordBatch.from_arrays(
+                    [*entries.columns, pa.array([c for mine in lists for c in mine], pa.int32()),
+                     pa.array([r if c == mine[0] else None for r, mine in zip(reach.tolist(), lists) for c in mine], pa.float64())],
+                    ["id", "v", "list", "reach"])
+    return run
+
+
+def _ask(index: Centroids, sample: np.ndarray, k: int):
+    """Arrow function: queries with the lists that they select, and ``least``, which their ``k`` nearest surely reach."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_A_TIME):
+                part = batch.slice(at, ROWS_AT_A_TIME)
+                x = _rows(part.column(1))
+                lists = [select_lists(q, index) for q in np.hstack([x, np.zeros((len(x), 1))])]
+                # The sample may hold the query itself, so one more is counted.
+                least = np.full(len(x), -np.inf)
+                if len(sample) > k:
+                    least = np.concatenate([np.partition(x[i:i + 64] @ sample.T, len(sample) - k - 1, axis=1)[:, len(sample) - k - 1]
+                                            for i in range(0, len(x), 64)])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(lists, pa.list_(pa.int32())), pa.array(least)],
+                                                 ["id", "v", "lists", "least"])
+        give_back_memory()
     return run
 
 
-def best_matches(queries: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
-    """Each query's ``k`` largest inner products, ties to the smaller id, its own id left out."""
-    counts, found, scores = [], [], []
-    for query, own, rough in zip(queries, query_ids, queries @ x.T):
-        # Rounding differs between places of a matrix product, so everything near the cut is summed anew, row by row.
-        rough = np.where(ids == own, -np.inf, rough)
-        if len(x) > k:
-            edge = np.partition(rough, len(x) - k)[len(x) - k]
-            near = np.flatnonzero(rough >= edge - 1e-9 * max(1.0, abs(edge)) if np.isfinite(edge) else rough > -np.inf)
-        else:
-            near = np.flatnonzero(rough > -np.inf)
-        exact = (x[near] * query).sum(axis=1)
-        order = np.lexsort((ids[near], -exact))[:k]
-        counts.append(len(order))
-        found.append(ids[near][order])
-        scores.append(exact[order])
-    # One table for all queries: a table for each would take longer than the search.
-    return pd.DataFrame({"query_id": np.repeat(query_ids, counts), "vec_id": np.concatenate(found), "score": np.concatenate(scores)})
-
-
-def _search(k: int):
-    def run(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or vectors.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return best_matches(np.stack(queries["v"].to_numpy()), queries["id"].to_numpy(), np.stack(vectors["v"].to_numpy()),
-                            vectors["id"].to_numpy(), k)
+def best_matches(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Places of each query's ``k`` largest scores among the matches found, ties to the smaller id, each id once."""
+    order = np.lexsort((ids, -scores, query))
+    # The copies of a vector have the same score, so they follow each other.
+    repeated = np.append(False, (query[order][1:] == query[order][:-1]) & (ids[order][1:] == ids[order][:-1]))[:len(order)]
+    order = order[~repeated]
+    first = np.searchsorted(query[order], query[order])
+    return order[np.arange(len(order)) - first < k]
+
+
+def _search(k: int, index: Centroids, radius: np.ndarray):
+    """Arrow function: some queries and a shelf of lists to each query's best matches there."""
+    most = 4_000_000  # matches kept before only the best of them stay
+
+    def run(queries: pa.Table, vectors: pa.Table) -> pa.Table:
+        found = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
+        if queries.num_rows and vectors.num_rows:
+            q, own, least = _rows(queries["v"]), np.asarray(queries["id"]), np.asarray(queries["least"]).copy()
+            x, ids = _rows(vectors["v"]), np.asarray(vectors["id"])
+            lists, first = np.asarray(vectors["list"]), np.asarray(vectors["reach"].is_valid())
+            length = np.sqrt((q**2).sum(axis=1))
+            selected = np.zeros((len(q), len(radius)), dtype=bool)
+            chosen = queries["lists"].combine_chunks()
+            selected[np.repeat(np.arange(len(q)), np.asarray(chosen.value_lengths())), np.asarray(chosen.flatten())] = True
+            order = np.argsort(lists, kind="stable")
+            waiting, held = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
+            for entries in np.split(order, np.flatnonzero(np.diff(lists[order])) + 1):
+                number = lists[entries[0]]
+                # Rounding differs between ways to sum, so the bounds leave some room.
+                room = 1e-9 * length * (index.longest + 1e-300)
+                able = q @ index.points[number, :-1] + length * radius[number] >= least - room
+                # A list read only for the check need not repeat the copies that lie first in another one.
+                for asking, here in ((np.flatnonzero(selected[:, number]), entries),
+                                     (np.flatnonzero(able & ~selected[:, number]), entries[first[entries]])):
+                    for at in range(0, len(asking), 1024):
+                        some = asking[at:at + 1024]
+                        for start in range(0, len(here), 256):
+                            near = here[start:start + 256]
+                            a, b = np.divmod(np.flatnonzero(q[some] @ x[near].T >= (least - room)[some, None]), len(near))
+                            a, b = some[a], near[b]
+                            a, b = a[own[a] != ids[b]], b[own[a] != ids[b]]
+                            waiting.append((a, ids[b], (q[a] * x[b]).sum(axis=1)))
+                            held += len(a)
+                            if held > most:
+                                waiting, held = [_best(waiting, k, least)], 0
+            a, b, scores = _best(waiting, k, least)
+            found = [own[a], b, scores]
+        give_back_memory()
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
     return run
 
 
-def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, recall: float = 0.97, id_column: str = "vec_id",
+def _best(found: list[tuple], k: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best matches of all tables; queries with ``k`` of them need no worse ones, so ``least`` rises."""
+    query, ids, scores = (np.concatenate(part) for part in zip(*found))
+    best = best_matches(query, ids, scores, k)
+    query, ids, scores = query[best], ids[best], scores[best]
+    full = np.flatnonzero(np.bincount(query, minlength=len(least)) == k)
+    last = np.searchsorted(query, full, side="right") - 1
+    least[full] = np.maximum(least[full], scores[last])
+    return query, ids, scores
+
+
+def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, recall: float = 0.1, id_column: str = "vec_id",
                        vector: str = "embedding") -> DataFrame:
     """The ``k`` nearest of all vectors for each row with ``is_query`` (a condition on the column ``id``), nearest first.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double precision.  Ties go to the
     smaller id.  A row is no candidate for itself.  Null and zero vectors, and those with null or non-finite components, take no part;
-    of repeated ids one row counts.  Other columns are ignored.
+    of repeated ids one row counts.  Other columns are ignored.  ``recall`` is the share of neighbours expected in the lists that a
+    query selects; the check finds the others, so it changes the speed and not the result.
     """
     usable = written(_usable(vectors, id_column, vector).dropDuplicates(["id"]), "vectors")
-    total, longest = usable.agg(F.count("*"), F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)))).first()
+    total, width, longest = usable.agg(F.count("*"), F.max(F.size("v")),
+                                       F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)))).first()
     # Of equal vectors only the k + 1 smallest ids can be among anyone's k nearest.
     equal = Window.partitionBy("v").orderBy("id")
     kept = usable.withColumn("_n", F.row_number().over(equal)).where(F.col("_n") <= k + 1).drop("_n")
     share = min(1.0, MOST_FITTED / max(1, total))
-    sample = kept.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)).orderBy("id").select("v").collect()
-    if not sample:
+    rows = kept.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)).orderBy("id").select("v").collect()
+    if not rows:
+        rows = kept.orderBy("id").select("v").limit(MOST_FITTED).collect()
+    if not rows:
         return usable.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), F.col("id").alias("vec_id"),
                              F.lit(0.0).alias("score")).limit(0)
-    index = fit_centroids(np.array([r.v for r in sample]), total, longest, k, recall)
-    row = "id bigint, v array<double>, list int"
-    posted = written(kept.mapInPandas(_to_lists(index, queries=False), row), "posting-lists")
-    for number, n in posted.groupBy("list").count().collect():
-        index.sizes[number] = n
+    sample = np.array([r.v for r in rows])
+    index = fit_centroids(sample, total, longest, k, recall)
+    posted = written(kept.mapInArrow(_post(index), "id bigint, v array<double>, list int, reach double"), "posting-lists")
+    radius = np.zeros(len(index.points))
+    for number, n, reach in posted.groupBy("list").agg(F.count("*"), F.max("reach")).collect():
+        index.sizes[number], radius[number] = n, reach or 0.0
     # A vector is in at most COPIES lists, so these hold more than k others.
     index = index._replace(enough=2 * COPIES * (k + 1))
-    asked = cut(usable.where(is_query).mapInPandas(_to_lists(index, queries=True), row))
-    # Blocks of both sides of a list meet each other once.
-    sizes = (posted.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-             .join(asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("asks")), "list"))
-    left = asked.join(sizes, "list").withColumn("ask", F.pmod(F.xxhash64("id"), F.col("asks"))).withColumn(
-        "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1)))
-    right = posted.join(sizes, "list").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).withColumn(
-        "ask", F.explode(F.sequence(F.lit(0).cast("long"), F.col("asks").cast("long") - 1)))
-    unit = ["list", "part", "ask"]
-    found = (left.select(*unit, "id", "v").groupBy(*unit).cogroup(right.select(*unit, "id", "v").groupBy(*unit))
-             .applyInPandas(_search(k), "query_id bigint, vec_id bigint, score double"))
+    asked = written(usable.where(is_query).mapInArrow(_ask(index, sample, k), "id bigint, v array<double>, lists array<int>, least double"),
+                    "queries")
+    # Lists lie on the shelves in order, a long one on several; every block of queries meets every shelf once.
+    size = max(1, SHELF_VALUES // width)
+    before = np.cumsum(index.sizes) - index.sizes
+    shelves, blocks = -(-int(index.sizes.sum()) // size), max(1, -(-asked.count() // size))
+    places = posted.sparkSession.createDataFrame(
+        [(i, int(b), int(n)) for i, (b, n) in enumerate(zip(before, index.sizes))], "list int, _before bigint, _size bigint")
+    place = F.col("_before") + F.pmod(F.xxhash64("id"), F.col("_size"))
+    left = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn(
+        "shelf", F.explode(F.sequence(F.lit(0), F.lit(shelves - 1))))
+    right = posted.join(F.broadcast(places), "list").withColumn("shelf", F.floor(place / size).cast("int")).withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    unit = ["shelf", "block"]
+    found = (left.select(*unit, "id", "v", "lists", "least").groupBy(*unit)
+             .cogroup(right.select(*unit, "id", "v", "list", "reach").groupBy(*unit))
+             .applyInArrow(_search(k, index, radius), "query_id bigint, vec_id bigint, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
