@@ -177,18 +177,28 @@ def _csv_field(text: str) -> str:
     return text
 
 
+def _must_read_whole(spark: SparkSession, path: str) -> bool:
+    """Whether a line break lies inside a field of these CSV files, or a line holds nothing but white space.
+
+    Quotes come in pairs within each record, so a line with an odd number of them ends inside a field.
+    """
+    lines = spark.read.text(path)
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    return not lines.where((quotes % 2 == 1) | F.col("value").rlike(r"\A[\x00-\x20]+\z")).isEmpty()
+
+
 def scan_csv_table(spark: SparkSession, path: str, schema: str, empty_as_null: bool = False,
-                   multi_line: bool = True) -> DataFrame:
+                   multi_line: bool | None = None) -> DataFrame:
     """Read CSV with an explicit schema; a malformed row fails the job instead of becoming NULLs.
 
     Blank fields read as NULL, white space is kept and blank lines are skipped.
     A quoted empty field (``""``) reads as an empty string, so files written here
     round-trip exactly, unless ``empty_as_null`` turns it into NULL as well.
-    ``multi_line`` allows line breaks inside quoted fields; each file is then read
-    by one task, so large exports should stay split into part files.  Turn it off
-    for files known to hold no line breaks to split them by bytes.
+    With ``multi_line`` quoted fields may hold line breaks, and each file is read by one task; without, many tasks
+    share a large file.  By default a first parallel pass over the lines finds out whether any field holds one.
     """
-    options = dict(CSV_OPTIONS, emptyValue="", multiLine=str(multi_line).lower())
+    whole = _must_read_whole(spark, path) if multi_line is None else multi_line
+    options = dict(CSV_OPTIONS, emptyValue="", multiLine=str(whole).lower())
     if not empty_as_null:
         options["nullValue"] = _NO_NULL_TEXT
     return spark.read.options(**options).option("mode", "FAILFAST").schema(schema).csv(path)
