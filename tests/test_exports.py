@@ -231,3 +231,15 @@ def test_manifest_lines_keep_their_numbers_and_bad_ones_fail(spark, tmp_path):
         path.write_text(f"glob,folder,version,at\na/*,./a,,\n{broken}\n")
         with pytest.raises(Exception):
             read_manifest(spark, str(path)).collect()
+
+
+def test_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("id", "concat('a,\"', id, '\"') AS name", "IF(id % 3 = 0, NULL, '') AS note")
+    target = sinks.write_single_csv(rows, str(tmp_path / "large.csv"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        back = sinks.scan_csv_table(spark, target, "id bigint, name string, note string")
+        assert back.rdd.getNumPartitions() > 4
+        assert back.exceptAll(rows).isEmpty() and back.count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
