@@ -1,10 +1,10 @@
 """Checks and inventories of solution stars before reporting.
 
 Both jobs reduce the large value table to a few counts per solution.  The
-integrity check first counts identical rows with a grouping on all five
+integrity check first finds the different rows with a grouping on all five
 columns, whose partial aggregation collapses copies before any shuffle (so a
-row copied millions of times is no hot spot), and then reduces those counts per
-(SolutionId, SeriesId, PeriodId) key.
+row copied millions of times is no hot spot), and then compares the values of each
+(SolutionId, SeriesId, PeriodId) key.  All other counts come straight from the scan.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlens.operators.series import period_copies
 from gridlens.sources.tables import Solution
 
 INTEGRITY_COLUMNS = ["SolutionId", "data_rows", "repeated_rows", "conflicting_keys", "orphan_series_rows",
@@ -27,22 +28,27 @@ def _zero(c: str):
 def solution_integrity_check(solution: Solution) -> DataFrame:
     """Per solution: value rows, exact repeats, restated keys, orphans, NULL values and empty series."""
     dp = solution.datapoints.select(*_KEY, "Value", "dataFileId")
-    copies = dp.groupBy(*_KEY, "Value", "dataFileId").agg(F.count(F.lit(1)).alias("_n"))
-    per_key = copies.groupBy(*_KEY).agg(
-        F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
-        (F.min("Value") < F.max("Value")).alias("_conflict"),
-        F.sum(F.when(F.col("Value").isNull(), F.col("_n")).otherwise(0)).alias("_nulls"))
-    # SeriesId and PeriodId are unique keys of their dimensions, so the flags add no rows.
-    known_series = solution.fullkeyinfo.select("SeriesId").withColumn("_series_ok", F.lit(True))
-    known_periods = solution.periods.select("PeriodId").withColumn("_period_ok", F.lit(True))
-    flagged = per_key.join(known_series, "SeriesId", "left").join(known_periods, "PeriodId", "left")
-    values = flagged.groupBy("SolutionId").agg(
-        F.sum("_rows").alias("data_rows"),
-        (F.sum("_rows") - F.sum("_distinct")).alias("repeated_rows"),
-        F.count_if(F.col("_conflict")).alias("conflicting_keys"),
-        F.sum(F.when(F.col("_series_ok").isNull(), F.col("_rows")).otherwise(0)).alias("orphan_series_rows"),
-        F.sum(F.when(F.col("_period_ok").isNull(), F.col("_rows")).otherwise(0)).alias("orphan_period_rows"),
-        F.sum("_nulls").alias("null_values"))
+    # Both uses of the different rows share one shuffle.
+    different = dp.distinct()
+    per_key = different.groupBy(*_KEY).agg((F.min("Value") < F.max("Value")).alias("_conflict"))
+    unknown_series = F.broadcast(dp.select("SeriesId").distinct().join(solution.fullkeyinfo.select("SeriesId"), "SeriesId", "left_anti")
+                                 .select(F.col("SeriesId").alias("_series")))
+    rows = (dp.join(unknown_series, F.col("SeriesId").eqNullSafe(F.col("_series")), "left")
+            .withColumn("_no_series", F.col("_series").isNotNull() | F.col("SeriesId").isNull())
+            .join(period_copies(solution), "PeriodId", "left")
+            .withColumn("_no_period", F.col("PeriodId").isNull() | F.coalesce(F.col("_times") == 0, F.lit(False))))
+    parts = [
+        rows.groupBy("SolutionId").agg(
+            F.count(F.lit(1)).alias("data_rows"), F.count_if("_no_series").alias("orphan_series_rows"),
+            F.count_if("_no_period").alias("orphan_period_rows"), F.count_if(F.col("Value").isNull()).alias("null_values")),
+        different.groupBy("SolutionId").agg(F.count(F.lit(1)).alias("_different")),
+        per_key.groupBy("SolutionId").agg(F.count_if("_conflict").alias("conflicting_keys")),
+    ]
+    values = parts[0]
+    for part in parts[1:]:
+        part = part.withColumnRenamed("SolutionId", "_solution")
+        values = values.join(part, F.col("SolutionId").eqNullSafe(F.col("_solution"))).drop("_solution")
+    values = values.withColumn("repeated_rows", F.col("data_rows") - F.col("_different"))
     # Distinct series ids straight from the scan: deduplicated map-side, so only the ids are shuffled.
     with_data = solution.datapoints.select("SeriesId").distinct().withColumn("_has_data", F.lit(True))
     series = (solution.fullkeyinfo.select("SolutionId", "SeriesId").join(with_data, "SeriesId", "left")

@@ -14,6 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlens.session import ensure_checkpoint_dir
+from gridlens.sources.tables import Solution
+
+# Periods are looked up by a broadcast of their ids up to this many, by a shuffled join beyond.
+MOST_BROADCAST_IDS = 1_000_000
 # The fifteen series labels a category report keeps, in report order.
 REPORT_LABELS = [
     "PhaseName", "BandId", "PeriodTypeName", "ParentObjectCategoryName", "ParentObjectName",
@@ -111,3 +116,16 @@ def category_totals(series: DataFrame, datapoints: DataFrame) -> DataFrame:
     """Totals of a category's objects per solution, labels and PeriodId, before any period lookup."""
     sums, labels = group_period_sums(series, datapoints)
     return sums.join(labels, "group_id", "inner").select(*GROUP_KEYS, "PeriodId", "TotalValue")
+
+
+def period_copies(solution: Solution) -> DataFrame:
+    """``PeriodId`` and ``_times`` of the value rows' periods that the period table doesn't hold exactly once: unknown ones 0 times.
+
+    There are few, so looking them up spares a shuffle of all value rows by period.
+    """
+    held = solution.periods.groupBy("PeriodId").agg(F.count("*").alias("_times"))
+    used = solution.datapoints.select("PeriodId").distinct()
+    odd = used.join(held, "PeriodId", "left").select("PeriodId", F.coalesce("_times", F.lit(0)).alias("_times")).where("_times <> 1")
+    ensure_checkpoint_dir(odd.sparkSession)
+    odd = odd.checkpoint()
+    return F.broadcast(odd) if odd.count() <= MOST_BROADCAST_IDS else odd
