@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.operators.series import select_series, series_condition
+from gridlens.operators.series import period_copies, select_series, series_condition
 from gridlens.sources.tables import Solution
 
 # The search for typical days runs on executors, which need not have the package.
@@ -37,12 +37,16 @@ def merged_values(solution: Solution, series: DataFrame | None = None) -> DataFr
     disagree.  ``series`` (rows of the series table) limits the work to some series.
     """
     series = solution.fullkeyinfo if series is None else series
+    times = F.when(F.col("PeriodId").isNotNull(), F.coalesce("_times", F.lit(1))).otherwise(0)
     known = (solution.datapoints.select("SeriesId", "PeriodId", "Value", "dataFileId")
              .join(series.select("SeriesId", "SolutionId"), "SeriesId")
-             .join(solution.periods.select("PeriodId"), "PeriodId"))
+             .join(period_copies(solution), "PeriodId", "left").withColumn("_times", times).where("_times > 0")
+             # Value rows are narrower than partial sums, and few of them merge, so they are shuffled as they are;
+             # by period alone, which also serves later sums per period.
+             .repartition("PeriodId"))
     newest = F.max(F.when(F.col("Value").isNotNull(), F.struct("dataFileId", "Value")))
     return (known.groupBy("SolutionId", "SeriesId", "PeriodId")
-            .agg(newest.alias("_newest"), F.count("*").alias("source_rows"),
+            .agg(newest.alias("_newest"), F.sum("_times").alias("source_rows"),
                  F.coalesce(F.min("Value") != F.max("Value"), F.lit(False)).alias("restated"))
             .select("SolutionId", "SeriesId", "PeriodId", F.col("_newest.Value").alias("Value"), "source_rows", "restated"))
 
@@ -50,8 +54,9 @@ def merged_values(solution: Solution, series: DataFrame | None = None) -> DataFr
 def rejected_values(solution: Solution) -> DataFrame:
     """The value rows that ``merged_values`` leaves out, unchanged, with the ``reason``: unknown_series or unknown_period."""
     no_series = solution.datapoints.join(solution.fullkeyinfo.select("SeriesId"), "SeriesId", "left_anti")
+    unknown = period_copies(solution).where("_times = 0").select(F.col("PeriodId").alias("_unknown"))
     no_period = (solution.datapoints.join(solution.fullkeyinfo.select("SeriesId"), "SeriesId", "left_semi")
-                 .join(solution.periods.select("PeriodId"), "PeriodId", "left_anti"))
+                 .join(unknown, F.col("PeriodId").eqNullSafe(F.col("_unknown")), "left_semi"))
     return (no_series.withColumn("reason", F.lit("unknown_series"))
             .unionByName(no_period.withColumn("reason", F.lit("unknown_period"))))
 

@@ -8,6 +8,7 @@ import gridlens.plans.catalog as catalog_jobs
 import gridlens.plans.reports as report_jobs
 import gridlens.plans.run_requests as request_jobs
 import gridlens.plans.runs as run_jobs
+from gridlens.operators.values import merged_values, rejected_values
 from gridlens.sources.tables import read_solution
 from row_checks import SMALL, plan_text
 
@@ -72,3 +73,23 @@ def test_series_meet_the_values_before_periods_do(spark):
             assert "hashpartitioning(SeriesId#" in shuffle, shuffle
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_integrity_check_looks_up_periods_without_shuffling_values(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")  # the period table counts as large
+    try:
+        plan = plan_text(report_jobs.solution_integrity_check_job(spark, SMALL), "simple")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not [e for e in _exchanges(plan) if e.startswith("hashpartitioning(PeriodId")]
+
+
+def test_clean_values_are_shuffled_once(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    try:
+        solution = read_solution(spark, SMALL)
+        plan = plan_text(merged_values(solution, solution.fullkeyinfo.hint("broadcast")), "simple")
+        rejected = plan_text(rejected_values(solution._replace(fullkeyinfo=solution.fullkeyinfo.hint("broadcast"))), "simple")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(_exchanges(plan)) == 1 and not _exchanges(rejected)
