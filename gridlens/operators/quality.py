@@ -28,8 +28,8 @@ def _zero(c: str):
 def solution_integrity_check(solution: Solution) -> DataFrame:
     """Per solution: value rows, exact repeats, restated keys, orphans, NULL values and empty series."""
     dp = solution.datapoints.select(*_KEY, "Value", "dataFileId")
-    # Both uses of the different rows share one shuffle.
-    different = dp.distinct()
+    # Both uses of the different rows need their number of copies, so they share one shuffle.
+    different = dp.groupBy(*_KEY, "Value", "dataFileId").agg(F.count(F.lit(1)).alias("_n")).where("_n > 0")
     per_key = different.groupBy(*_KEY).agg((F.min("Value") < F.max("Value")).alias("_conflict"))
     unknown_series = F.broadcast(dp.select("SeriesId").distinct().join(solution.fullkeyinfo.select("SeriesId"), "SeriesId", "left_anti")
                                  .select(F.col("SeriesId").alias("_series")))
