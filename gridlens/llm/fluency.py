@@ -12,6 +12,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -48,9 +49,11 @@ class Vocabulary(NamedTuple):
         return len(self.class_of)
 
     def encode(self, words: list[str]) -> np.ndarray:
-        first, get = len(self.class_of) - RARE, self.ids.get
-        return np.fromiter((i if (i := get(w)) is not None else first + zlib.crc32(w.encode()) % RARE for w in words),
-                           dtype=np.int32, count=len(words))
+        first = len(self.class_of) - RARE
+        found = np.fromiter(map(self.ids.get, words, repeat(-1)), dtype=np.int32, count=len(words))
+        rare = np.flatnonzero(found < 0)
+        found[rare] = [first + zlib.crc32(words[i].encode()) % RARE for i in rare.tolist()]
+        return found
 
 
 def _words(text: str | None) -> list[str]:
@@ -89,18 +92,11 @@ def fit_vocabulary(texts: DataFrame) -> Vocabulary:
                       others.where("n > 1").select("word", F.log("n").alias("log_n")))
 
 
-def _log_shares(scores: np.ndarray) -> np.ndarray:
-    """Log-probabilities in each row."""
-    scores -= scores.max(axis=1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-    return scores
-
-
 class Network:
     """Context words to probabilities: weighted word vectors, one bend, a linear layer for classes and one for each class's words."""
 
     def __init__(self, vocabulary: Vocabulary, flat: np.ndarray | None = None):
-        self.class_of, self.share = vocabulary.class_of, vocabulary.within
+        self.class_of = vocabulary.class_of
         self.starts = np.searchsorted(self.class_of, np.arange(CLASSES + 1))
         size = len(self.class_of)
         shapes = {"words": (size + 1, WIDTH), "place": (len(OFFSETS), WIDTH), "out": (WIDTH, CLASSES), "bias": (1, CLASSES), "inner": (size, WIDTH)}
@@ -111,56 +107,106 @@ class Network:
             parts = [rng.normal(0, 0.3, shapes["words"]), np.ones(shapes["place"]),
                      rng.normal(0, 0.1, shapes["out"]), bias, np.zeros(shapes["inner"])]
             flat = np.concatenate([p.ravel() for p in parts])
-        self.flat = flat.astype(np.float32)
         at = 0
         for name, shape in shapes.items():
-            setattr(self, name, self.flat[at:at + shape[0] * shape[1]].reshape(shape))
+            setattr(self, name, flat[at:at + shape[0] * shape[1]].reshape(shape).astype(np.float32))
             at += shape[0] * shape[1]
+        # Each word's weights, log-share and a one lie side by side, so that one product gives its score, another the sums.
+        self.table = np.hstack([self.inner, vocabulary.within[:, None], np.ones((size, 1))]).astype(np.float32)
+        self.inner = self.table[:, :WIDTH]
 
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values and class log-probabilities for rows of context word ids."""
-        hidden = np.tanh(sum(self.words[around[:, k]] * self.place[k] for k in range(len(OFFSETS))))
-        return hidden, _log_shares(hidden @ self.out + self.bias)
-
-    def in_classes(self, hidden: np.ndarray, target: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
-        """For each class of several ids in ``target``: its rows, its ids, and these ids' log-probabilities within the class."""
-        kinds = self.class_of[target]
-        order = np.argsort(kinds, kind="stable")
-        ends = np.searchsorted(kinds[order], np.arange(CLASSES + 1))
-        for c in np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.starts) > 1)):
-            rows, ids = order[ends[c]:ends[c + 1]], slice(self.starts[c], self.starts[c + 1])
-            yield rows, ids, _log_shares(hidden[rows] @ self.inner[ids].T + self.share[ids])
+    @property
+    def flat(self) -> np.ndarray:
+        """All parameters in one row."""
+        return np.concatenate([part.ravel() for part in (self.words, self.place, self.out, self.bias, self.inner)])
+
+    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Hidden values, class probabilities and the vectors of the words around, for rows of context word ids."""
+        near = [self.words.take(around[:, k], axis=0) for k in range(len(OFFSETS))]
+        hidden = np.tanh(sum(x * weight for x, weight in zip(near, self.place)))
+        shares = _powers(hidden @ self.out + self.bias)
+        shares /= shares.sum(axis=1, keepdims=True)
+        return hidden, shares, near
+
+    def in_classes(self, hidden: np.ndarray, target: np.ndarray) -> list[tuple[slice, slice, np.ndarray]]:
+        """For each class in ``target``, which is sorted: its rows, its ids, and these ids' shares of the class before scaling."""
+        ends = np.searchsorted(target, self.starts).tolist()
+        starts = self.starts.tolist()
+        present = [c for c in range(CLASSES) if ends[c] < ends[c + 1]]
+        values = np.empty(sum((ends[c + 1] - ends[c]) * (starts[c + 1] - starts[c]) for c in present), dtype=np.float32)
+        with_one = np.zeros((len(hidden), WIDTH + 2), dtype=np.float32)
+        with_one[:, :WIDTH], with_one[:, WIDTH] = hidden, 1
+        found, at = [], 0
+        for c in present:
+            rows, ids = slice(ends[c], ends[c + 1]), slice(starts[c], starts[c + 1])
+            shape = rows.stop - rows.start, ids.stop - ids.start
+            part = values[at:at + shape[0] * shape[1]].reshape(shape)
+            np.matmul(with_one[rows], self.table[ids].T, out=part)
+            found.append((rows, ids, part))
+            at += part.size
+        _powers(values)
+        return found
 
     def log_probabilities(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Of each target id, given the ids around it."""
-        hidden, scores = self.forward(around)
-        found = scores[np.arange(len(target)), self.class_of[target]]
-        for rows, ids, inner in self.in_classes(hidden, target):
-            found[rows] += inner[np.arange(len(rows)), target[rows] - ids.start]
+        order = _sorted_places(target)
+        around, target = around[order], target[order]
+        hidden, shares, _ = self.forward(around)
+        inner = np.empty(len(target), dtype=np.float32)
+        for rows, ids, part in self.in_classes(hidden, target):
+            inner[rows] = part[np.arange(len(part)), target[rows] - ids.start] / part.sum(axis=1)
+        found = np.empty(len(target), dtype=np.float32)
+        found[order] = np.log(shares[np.arange(len(target)), self.class_of[target]]) + np.log(inner)
         return found
 
     def learn(self, around: np.ndarray, target: np.ndarray, rate: float) -> None:
         """One step down the gradient of the cross-entropy."""
-        hidden, scores = self.forward(around)
-        error = np.exp(scores)
+        order = _sorted_places(target)
+        around, target = around[order], target[order]
+        hidden, error, near = self.forward(around)
         error[np.arange(len(target)), self.class_of[target]] -= 1
-        back = error @ self.out.T
-        for rows, ids, inner in self.in_classes(hidden, target):
-            wrong = np.exp(inner)
-            wrong[np.arange(len(rows)), target[rows] - ids.start] -= 1
-            back[rows] += wrong @ self.inner[ids]
+        classes = self.in_classes(hidden, target)
+        sums, scale = np.empty((len(target), WIDTH + 2), dtype=np.float32), np.empty((len(target), 1), dtype=np.float32)
+        for rows, ids, part in classes:
+            np.matmul(part, self.table[ids], out=sums[rows])
             # Only a class's own positions move its words, so the step follows their number.
-            self.inner[ids] -= rate / max(32, len(rows)) * (wrong.T @ hidden[rows])
+            scale[rows] = rate / max(32, len(part))
+        total = sums[:, -1:]
+        back = error @ self.out.T + sums[:, :WIDTH] / total - self.inner[target]
+        wanted, expected = hidden * scale, hidden * (scale / total)
+        moves = np.zeros((len(self.class_of), WIDTH), dtype=np.float32)
+        for rows, ids, part in classes:
+            np.matmul(part.T, expected[rows], out=moves[ids])
+        self.inner -= moves
+        first = _firsts(target)
+        self.inner[target[first]] += np.add.reduceat(wanted, first)
         back *= 1 - hidden**2
-        self.out -= rate / len(target) * (hidden.T @ error)
-        self.bias -= rate / len(target) * error.sum(axis=0)
+        step = rate / len(target)
+        self.out -= step * (hidden.T @ error)
+        self.bias -= step * error.sum(axis=0)
         # Word vectors are touched rarely, so they take larger steps than the shared layers.
-        steps = (-rate * 8 / len(target) * back[:, None] * self.place).reshape(-1, WIDTH)
-        self.place -= rate / len(target) * (back[:, None] * self.words[around]).sum(axis=0)
-        order = np.argsort(around, axis=None, kind="stable")
-        ids = around.ravel()[order]
-        first = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
-        self.words[ids[first]] += np.add.reduceat(steps[order], first)
+        steps = np.concatenate([back * (-8 * step * weight) for weight in self.place])
+        self.place -= step * np.stack([np.einsum("ij,ij->j", back, x) for x in near])
+        ids = around.T.ravel()
+        order = _sorted_places(ids)
+        ids = ids[order]
+        first = _firsts(ids)
+        self.words[ids[first]] += np.add.reduceat(steps.take(order, axis=0), first)
+
+
+def _powers(scores: np.ndarray) -> np.ndarray:
+    """``exp`` in place, kept within what single precision can add up."""
+    return np.exp(np.clip(scores, -80, 80, out=scores), out=scores)
+
+
+def _sorted_places(ids: np.ndarray) -> np.ndarray:
+    """Places of the ids in rising order; short integers are sorted fastest."""
+    return np.argsort(ids.astype(np.uint16) if VOCABULARY + RARE < 1 << 16 else ids, kind="stable")
+
+
+def _firsts(ids: np.ndarray) -> np.ndarray:
+    """Where each distinct id starts in sorted ones."""
+    return np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
 
 
 def windows(ids: np.ndarray, edge: int) -> np.ndarray:
@@ -191,7 +237,8 @@ def _train(vocabulary: Vocabulary, start: np.ndarray, rate: float):
             network.learn(np.concatenate(around), np.concatenate(target), rate)
             seen += waiting
         if seen:
-            parts = [network.flat[k:k + CHUNK].tobytes() for k in range(0, len(network.flat), CHUNK)]
+            flat = network.flat
+            parts = [flat[k:k + CHUNK].tobytes() for k in range(0, len(flat), CHUNK)]
             yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([seen] * len(parts), pa.int64()),
                                               pa.array(parts, pa.binary())], ["chunk", "seen", "values"])
     return run

@@ -187,6 +187,28 @@ def test_fluency_prefers_the_corpus_order(spark):
     assert score[0] > score[1] and score[2] is None
 
 
+def test_fluency_step_follows_the_whole_gradient():
+    """A step moves the words' weights by the gradient worked out over every word of every class at once."""
+    rng, size = np.random.default_rng(2), 40 + fluency.RARE
+    class_of = np.sort(np.concatenate((rng.integers(0, 5, 40), np.full(fluency.RARE, 5))))
+    within = np.log(1 / np.bincount(class_of)[class_of])
+    network = fluency.Network(fluency.Vocabulary({}, class_of, within, np.zeros(size), None))
+    network.inner += rng.normal(0, 0.3, network.inner.shape)
+    around, target = rng.integers(0, size, (300, 4)), rng.integers(0, 60, 300)
+    hidden = np.tanh((network.words[around] * network.place).sum(axis=1))
+    shares = np.exp(hidden @ network.inner.T + within) * (class_of == class_of[target][:, None])
+    shares /= shares.sum(axis=1, keepdims=True)
+    classes = np.exp(hidden @ network.out + network.bias)
+    classes /= classes.sum(axis=1, keepdims=True)
+    at = np.arange(len(target))
+    assert np.allclose(network.log_probabilities(around, target), np.log(shares[at, target] * classes[at, class_of[target]]), atol=1e-4)
+    shares[at, target] -= 1
+    rate = 0.5 / np.maximum(32, np.bincount(class_of[target], minlength=6))
+    expected = network.inner - rate[class_of][:, None] * (shares.T @ hidden)
+    network.learn(around, target, 0.5)
+    assert np.allclose(network.inner, expected, atol=1e-4)
+
+
 def test_fluency_learns_from_every_word(spark):
     rng = random.Random(9)
     texts = [sentence(rng, n) for n in range(1, 30)]
