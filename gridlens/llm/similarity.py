@@ -4,8 +4,8 @@ Two texts link when their shingle sets overlap enough.  The join never compares
 
 1. equal sets collapse into one;
 2. shingles have one global order.  Two linked sets must share several shingles near its start, so each
-   set shows only that prefix, and sets that share too little of it with any other can't link at all;
-3. the few remaining sets form clusters over shared prefix shingles.  Inside a cluster, and in blocks of
+   set shows only that prefix, and pairs that share too little of it can't link at all;
+3. the few remaining pairs form clusters.  Inside a cluster, and in blocks of
    bounded size if it is large, inverted lists are searched by DivideSkip: the short lists of a set's
    shingles are merged and counted, the long ones are probed by binary search, and the sets that reach
    the required overlap are its partners.
@@ -30,6 +30,8 @@ from gridlens.llm.components import connected_components
 # Share of a set's size by which its prefix is longer than one common shingle needs; linked sets then
 # have about this share of their shingles in common within the prefixes.
 SLACK = 0.05
+# Sets that show a shingle, up to which all pairs of them are counted.
+FEW = 8
 # Shingles in one block of a cluster, so that a search takes the same memory for short and long texts.
 BLOCK = 2_000_000
 # Texts whose repeated shingles count as frequent; these come last in the global order.  Only speed depends on it.
@@ -219,6 +221,31 @@ def _window(key: str, *order: str):
     return Window.partitionBy(key).orderBy(*order)
 
 
+def _possible_links(shared: DataFrame, percent: int) -> DataFrame:
+    """Edges ``a``-``b`` that connect all sets with enough prefix shingles in common.
+
+    For shingles that few sets show, each pair's common ones are counted.  What two sets have in common beyond that is at most
+    what either shows of the frequent ones.  Pairs that meet in frequent shingles alone are connected through these.
+    """
+    least = 1 + F.floor(SLACK * F.ceil(percent * F.ceil(percent * F.col("n") / 100) / 100))
+    able = cut(shared.groupBy("set_id", "n").agg(F.count("*").alias("all"), F.count_if(F.col("size") > FEW).alias("often"))
+               .withColumn("least", least).where(F.col("all") >= F.col("least")).select("set_id", "often", "least"))
+    sides = [able.select(F.col("set_id").alias(x), F.col("often").alias(f"often_{x}"), F.col("least").alias(f"least_{x}")) for x in "ab"]
+    busy = able.where(F.col("often") >= F.col("least")).select("set_id")
+    if able.count() <= MOST_BROADCAST_IDS:
+        sides, busy = [F.broadcast(side) for side in sides], F.broadcast(busy)
+    pairs = shared.where(F.size("next") > 0).select(F.col("set_id").alias("a"), F.explode("next").alias("b"))
+    for side, x in zip(sides, "ab"):
+        pairs = pairs.join(side.select(x), x, "left_semi")
+    pairs = pairs.groupBy("a", "b").count()
+    for side, x in zip(sides, "ab"):
+        pairs = pairs.join(side, x)
+    pairs = pairs.where(F.col("count") + F.least("often_a", "often_b") >= F.greatest("least_a", "least_b")).select("a", "b")
+    through = (shared.where(F.col("size") > FEW).join(busy, "set_id", "left_semi")
+               .select(F.col("set_id").alias("a"), F.min("set_id").over(_all_rows("s")).alias("b")))
+    return pairs.unionByName(through)
+
+
 def similar_text_components(docs: DataFrame, percent: int = 85, width: int = 4, id_column: str = "doc_id",
                             text: str = "text") -> DataFrame:
     """Per row of ``docs``: its id, ``n_shingles`` and ``component_id``, the least id reachable over links.
@@ -234,13 +261,11 @@ def similar_text_components(docs: DataFrame, percent: int = 85, width: int = 4,
     different = prints.where("n > 0").select("set_id", "n", "shingles").dropDuplicates(["set_id"])
     shown = different.select("set_id", "n", F.explode("shingles").alias("s"))
     ids = _all_rows("s")
-    shared = written(shown.withColumns({"low": F.min("set_id").over(ids), "high": F.max("set_id").over(ids)})
-                     .where("low <> high").select("set_id", "n", "s"), "shared-shingles")
-    least = 1 + F.floor(SLACK * F.ceil(percent * F.ceil(percent * F.col("n") / 100) / 100))
-    able = shared.groupBy("set_id", "n").count().where(F.col("count") >= least).select("set_id")
-    candidates = shared.join(able, "set_id").withColumn("low", F.min("set_id").over(ids))
-    roots = connected_components(candidates.select(F.col("set_id").alias("a"), F.col("low").alias("b")))
-    clusters = roots.select(F.col("node").alias("set_id"), "root")
+    shared = shown.withColumn("size", F.count("*").over(ids)).where("size > 1")
+    shared = written(shared.withColumn("next", F.when(F.col("size") <= FEW, F.collect_list("set_id").over(
+        _window("s", "set_id").rowsBetween(1, FEW - 1)))), "shared-shingles")
+    clusters = connected_components(_possible_links(shared, percent))
+    clusters = clusters.select(F.col("node").alias("set_id"), "root")
 
     chosen = cut(prints.select("id", "n", "set_id").join(clusters, "set_id").groupBy("set_id", "n", "root")
                  .agg(F.min("id").alias("id")))
