@@ -11,7 +11,6 @@ Only the histogram and the patterns pass through the driver; both are bounded by
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -27,13 +26,21 @@ MOST_COLUMNS = 20_000  # pricing rounds; the patterns found so far are always a
 END_OF_DOCUMENT = 1
 # Pieces ranked together in one task.
 RANKED_TOGETHER = 50_000
+# Words whose ids are looked up, not worked out again; in two halves, the newer of which keeps what is still in use.
 WORDS_REMEMBERED = 300_000
-# Characters for which composing and lower-casing work letter by letter and white space means the same to Python
-# and to the tokenizer, so a text can be tokenised word by word.
-UNUSUAL = re.compile("[^\t-\r -įı-ſ]|<\\|")
+# Words given to the tokenizer as one text.
+WORDS_TOGETHER = 1000
+# UTF-8 bytes of the characters for which composing and lower-casing work letter by letter and white space means the same
+# to Python and to the tokenizer (up to U+017F, but for U+0130), so a text of these can be tokenised word by word.
+USUAL = bytes([*range(9, 14), *range(32, 192), *range(0xC2, 0xC6)])
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids array<int>, ids_crc32 bigint, doc_tokens bigint"
 
 
+def _is_usual(text: str) -> bool:
+    raw = text.encode()
+    return not raw.translate(None, USUAL) and "İ".encode() not in raw and b"<|" not in raw
+
+
 class WordTokenizer:
     """Token ids of whole texts as little-endian 32-bit bytes; repeated words are looked up, not tokenised again."""
 
@@ -42,26 +49,48 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        # Ids that end a word, if the tokenizer marks them.
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        if suffix:
+            self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def _tokenise(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _tokenise_letters(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words of nothing but letters: many are tokenised as one text, and cut apart where a word ends."""
+        for k in range(0, len(words), WORDS_TOGETHER):
+            some = words[k:k + WORDS_TOGETHER]
+            ids, = self._tokenise([" ".join(some)])
+            stops = (4 * np.flatnonzero(self.ends[np.frombuffer(ids, dtype="<u4")]) + 4).tolist()
+            if len(stops) == len(some) and stops[-1] == len(ids):
+                yield from (ids[start:stop] for start, stop in zip([0, *stops], stops))
+            else:
+                yield from self._tokenise(some)
+
     def _learn(self, words: set[str]) -> None:
+        if len(self.known) > WORDS_REMEMBERED // 2:
+            self.older, self.known = self.known, {}
+        known, older = self.known, self.older
+        new = words.difference(known)
+        again = new.intersection(older)
+        known.update((w, older[w]) for w in again)
+        new -= again
         # "word," is the word and its comma; a run of several marks is one token and stays whole.
-        parts = {w: (w[:-1], w[-1]) if len(w) > 1 and w[-1] in ",." and w[-2].isalpha() else (w,)
-                 for w in words if w not in self.known}
-        new = list({p for pair in parts.values() for p in pair if p not in self.known})
-        self.known.update(zip(new, self._tokenise(new)))
-        for word, pair in parts.items():
-            if len(pair) == 2:
-                self.known[word] = self.known[pair[0]] + self.known[pair[1]]
+        marked = [w for w in new if w[-1] in ",." and w[-2:-1].isalpha()]
+        parts = new.difference(marked).union([w[:-1] for w in marked], [w[-1] for w in marked]).difference(known)
+        letters = [w for w in parts if w.isalpha()]
+        others = list(parts.difference(letters))
+        known.update(zip(letters, self._tokenise_letters(letters)))
+        known.update(zip(others, self._tokenise(others)))
+        known.update([(w, known[w[:-1]] + known[w[-1]]) for w in marked])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > WORDS_REMEMBERED:
-            self.known.clear()
-        split = [None if UNUSUAL.search(t) else t.lower().split() for t in texts]
-        self._learn({w for words in split if words for w in words})
+        split = [t.lower().split() if _is_usual(t) else None for t in texts]
+        self._learn(set().union(*filter(None, split)))
         whole = iter(self._tokenise([t for t, words in zip(texts, split) if words is None]))
         return [next(whole) if words is None else b"".join(map(self.known.__getitem__, words)) for words in split]
 
@@ -93,23 +122,24 @@ def _cut_documents(definition: str, length: int):
 
 def _best_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     """The most valuable multiset of sizes that fits: an unbounded knapsack by dynamic programming."""
-    worth, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+    price = np.full(capacity + 1, -np.inf)  # by size
+    price[sizes] = prices
+    place = dict(zip(sizes.tolist(), range(len(sizes))))
+    # From the largest room to none, so that the rooms left by pieces of rising size lie in a row.
+    worth, choice, best = np.zeros(capacity + 1), [0] * (capacity + 1), 0.0
     for c in range(1, capacity + 1):
-        fitting = int(np.searchsorted(sizes, c, side="right"))
-        worth[c], choice[c] = worth[c - 1], -1
-        if fitting:
-            options = worth[c - sizes[:fitting]] + prices[:fitting]
-            k = int(options.argmax())
-            if options[k] > worth[c] + 1e-12:
-                worth[c], choice[c] = options[k], k
+        options = worth[capacity + 1 - c:] + price[1:c + 1]
+        k = options.argmax()
+        value = options.item(k)
+        if value > best + 1e-12:
+            best, choice[c] = value, int(k) + 1
+        worth[capacity - c] = best
     pattern, c = np.zeros(len(sizes)), capacity
     while c > 0:
-        if choice[c] < 0:
-            c -= 1
-        else:
-            pattern[choice[c]] += 1
-            c -= int(sizes[choice[c]])
-    return float(worth[capacity]), pattern
+        if choice[c]:
+            pattern[place[choice[c]]] += 1
+        c -= choice[c] or 1
+    return best, pattern
 
 
 def filling_patterns(demand: dict[int, int], capacity: int = CLASSES) -> list[tuple[dict[int, int], int]]:
