@@ -66,18 +66,20 @@ def give_back_memory() -> None:
         trim(0)
 
 
+def answers(batches: Iterator[pa.Array], function: Callable[[list], list], kind: pa.DataType) -> Iterator[pa.Array]:
+    """What ``function`` makes of all values, ``ROWS_AT_A_TIME`` at a time, so that no whole batch of long texts is held again."""
+    for batch in batches:
+        for start in range(0, max(1, len(batch)), ROWS_AT_A_TIME):  # an empty batch has an empty answer
+            yield pa.array(function(batch.slice(start, ROWS_AT_A_TIME).to_pylist()) if len(batch) else [], kind)
+
+
 def from_texts(texts: Column | str, make: Callable[[], Callable[[list], list]], returns: str) -> Column:
     """A column worked out in Python from a text column: each text is sent there once, and only the results come back.
 
     ``make`` is called once per task and gives a function from some texts (null ones as None) to as many values.
     """
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = make()
-        for batch in batches:
-            values = []
-            for start in range(0, len(batch), ROWS_AT_A_TIME):
-                values += function(batch.slice(start, ROWS_AT_A_TIME).to_pylist())
-            yield pa.array(values, {"double": pa.float64(), "string": pa.string()}[returns])
+        yield from answers(batches, make(), {"double": pa.float64(), "string": pa.string()}[returns])
         give_back_memory()
 
     return F.arrow_udf(run, returns)(texts)
