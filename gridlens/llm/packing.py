@@ -200,21 +200,23 @@ def _places(plan: list[tuple[dict[int, int], int]]) -> list[tuple[int, int, int,
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 2048, id_column: str = "doc_id",
-                   text: str = "text") -> DataFrame:
+                   text: str = "text", with_ids: bool = True) -> DataFrame:
     """One row per piece: where it comes from, its token ids, and its place in a training sequence.
 
     A document's ids are those of its whole text and a closing id; a null or empty text is that id alone.  Columns:
     ``doc_id``, ``start`` and ``length`` within the document, ``ids``, ``ids_crc32`` (of little-endian 32-bit ids),
     ``doc_tokens``, ``sequence_id`` and ``offset`` within the sequence.  No sequence exceeds ``length`` ids.
-    Repeated rows are packed as separate documents; other columns are ignored.
+    Repeated rows are packed as separate documents; other columns are ignored.  ``with_ids=False`` leaves out ``ids``.
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as source:
         definition = source.read()
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).alias("text"))
     unit = -(-length // CLASSES)
-    cut = written(texts.mapInArrow(_cut_documents(definition, length), PIECE_SCHEMA), "pieces")
-    sized = cut.withColumn("_size", F.ceil(F.col("length") / unit).cast("int"))
+    cut = written(texts.mapInArrow(_cut_documents(definition, length), PIECE_SCHEMA)
+                  .withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+    # Places are found without the token ids, which are by far the largest column and join last.
+    sized = cut.drop("ids").withColumn("_size", F.ceil(F.col("length") / unit).cast("int"))
     demand = {r["_size"]: r["count"] for r in sized.groupBy("_size").count().collect()}
     groups = max(1, sum(demand.values()) // RANKED_TOGETHER)
     places = spark.createDataFrame(_places(filling_patterns(demand, length // unit)),
@@ -232,11 +234,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 2048, id_
         "sequence_id": F.expr("_sequence + (_rank - _first) div _each"), "_slot": F.expr("(_rank - _first) % _each")})
     earlier = (Window.partitionBy("sequence_id").orderBy(F.desc("_size"), "_slot")
                .rowsBetween(Window.unboundedPreceding, -1))
-    return placed.withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0))).select(
-        "doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    packed = placed.withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0)))
+    if with_ids:
+        packed = packed.join(cut.select("_piece", "ids"), "_piece")
+    return packed.select("doc_id", "start", "length", *(["ids"] if with_ids else []), "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def packed_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens; ids are given by their checksum."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(read_corpus_table(spark, folder, "documents"), tokenizer).drop("ids")
+    return pack_documents(read_corpus_table(spark, folder, "documents"), tokenizer, with_ids=False)

@@ -26,3 +26,12 @@ def test_new_words_are_tokenised_together(tokenizer, monkeypatch):
     found = [ids for k in range(0, len(texts), 3) for ids in tokenizer.encode(texts[k:k + 3])]
     assert [list(memoryview(ids).cast("I")) for ids in found] == expected
     assert len(given) < 60  # 512 different words
+
+
+def test_token_ids_are_shuffled_once_at_most(spark, capsys):
+    docs = spark.createDataFrame([(i % 7, "some words " * i) for i in range(30)], "doc_id long, text string")
+    packed = packing.pack_documents(docs, str(Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json"), length=512)
+    assert packed.count() == 30 and packed.where("size(ids) != length").count() == 0
+    packed.explain("formatted")
+    windows = [part for part in capsys.readouterr().out.split("\n\n") if ") Window" in part]
+    assert windows and not any(" ids#" in part or "[ids#" in part for part in windows)
