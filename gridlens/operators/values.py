@@ -25,6 +25,8 @@ TIGHTEST_PERIODS = 10
 TYPICAL_DAYS = 4
 # A swap of typical days counts as better only beyond this share of the summed distance, so rounding can't go on for ever.
 LEAST_GAIN = 1e-6
+# Value rows whose periods are merged in one task; larger value tables are dealt out to more tasks.
+MERGED_TOGETHER = 2_000_000
 # Candidate days compared with all days at a time.
 BLOCK_DAYS = 512
 
@@ -40,10 +42,12 @@ def merged_values(solution: Solution, series: DataFrame | None = None) -> DataFr
     times = F.when(F.col("PeriodId").isNotNull(), F.coalesce("_times", F.lit(1))).otherwise(0)
     known = (solution.datapoints.select("SeriesId", "PeriodId", "Value", "dataFileId")
              .join(series.select("SeriesId", "SolutionId"), "SeriesId")
-             .join(period_copies(solution), "PeriodId", "left").withColumn("_times", times).where("_times > 0")
-             # Value rows are narrower than partial sums, and few of them merge, so they are shuffled as they are;
-             # by period alone, which also serves later sums per period.
-             .repartition("PeriodId"))
+             .join(period_copies(solution), "PeriodId", "left").withColumn("_times", times).where("_times > 0"))
+    # Value rows are narrower than partial sums, and few of them merge, so they are shuffled as they are;
+    # by period alone, which also serves later sums per period.
+    tasks = solution.datapoints.count() // MERGED_TOGETHER
+    usual = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = known.repartition(tasks, "PeriodId") if tasks > usual else known.repartition("PeriodId")
     newest = F.max(F.when(F.col("Value").isNotNull(), F.struct("dataFileId", "Value")))
     return (known.groupBy("SolutionId", "SeriesId", "PeriodId")
             .agg(newest.alias("_newest"), F.sum("_times").alias("source_rows"),

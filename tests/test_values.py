@@ -119,3 +119,12 @@ def test_days_that_lack_an_hour_do_not_count(spark):
     solution = _solution(spark, [(1, "Region", "Load", None), (2, "Region", "Load", None)], values)
     days = V.daily_load_profiles(solution).collect()
     assert [(r.day, r.loads) for r in days] == [(dt.date(2030, 1, 2), [3.0] * 6 + [2.0] + [3.0] * 16 + [1.0])]
+
+
+def test_larger_value_tables_are_merged_in_more_tasks(spark, monkeypatch):
+    values = [(1, h, float(h), f) for h in range(1, 401) for f in (1, 2)]
+    solution = _solution(spark, [(1, "Region", "Price", None)], values, hours=400)
+    monkeypatch.setattr(V, "MERGED_TOGETHER", 20)
+    merged = V.merged_values(solution)
+    assert merged.rdd.getNumPartitions() == 40
+    assert {(r.PeriodId, r.Value, r.source_rows) for r in merged.collect()} == {(h, float(h), 2) for h in range(1, 401)}
