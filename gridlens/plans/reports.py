@@ -33,6 +33,12 @@ DETAIL_COLUMNS = [
 REPORT_AT = dt.datetime(2026, 9, 1)
 # The shared base-case run that scenario runs are compared with.
 BASE_SOLUTION = "5e0b7c1a-9d42-4f6e-b8a3-00000000b45e"
+# Folders that stored sums are split into by run.
+RUN_FOLDERS = 64
+
+
+def _run_folder():
+    return F.pmod(F.xxhash64("SolutionId"), F.lit(RUN_FOLDERS)).cast("int")
 
 
 def _stamp(at: dt.datetime | None):
@@ -77,12 +83,46 @@ def category_report(solution: Solution, at: dt.datetime | None = None, categorie
     if values_of_listed_runs_only and solution_ids is not None and not isinstance(solution_ids, DataFrame):
         datapoints = datapoints.where(F.col("SolutionId").isin(*solution_ids))
     sums, labels = group_period_sums(series, datapoints, None if start is None and end is None else periods)
+    return _report_rows(sums, labels, periods, at)
+
+
+def _report_rows(sums: DataFrame, labels: DataFrame, periods: DataFrame, at: dt.datetime | None) -> DataFrame:
     return (sums.join(periods, "PeriodId", "inner")
             .join(labels, "group_id", "inner")
             .withColumn("SolutionDate", _stamp(at))
             .select(*REPORT_COLUMNS))
 
 
+class CategoryReports:
+    """``category_report`` for a few runs at a time, called with a table of their ``SolutionId``.
+
+    The first call sums the values of all runs and stores the sums by run; every call then reads those of its own runs,
+    so many calls read the value table once.  Values that are loaded after the first call are not seen.
+    """
+
+    def __init__(self, solution: Solution, at: dt.datetime | None = None):
+        self.solution, self.at, self.stored = solution, at, None
+
+    def _store(self) -> tuple[DataFrame, DataFrame]:
+        spark = self.solution.datapoints.sparkSession
+        path = fresh_dir(spark, "category-sums")
+        sums, labels = group_period_sums(select_series(self.solution.fullkeyinfo, series_condition()), self.solution.datapoints)
+        labels.write.parquet(f"{path}/labels")
+        labels = spark.read.schema(labels.schema).parquet(f"{path}/labels")
+        by_run = sums.join(labels.select("group_id", _run_folder().alias("folder")), "group_id")
+        by_run.hint("rebalance", "folder").write.partitionBy("folder").parquet(f"{path}/sums")
+        return spark.read.schema(by_run.schema).parquet(f"{path}/sums"), labels
+
+    def __call__(self, solution_ids: DataFrame) -> DataFrame:
+        self.stored = self.stored or self._store()
+        sums, labels = self.stored
+        # At most RUN_FOLDERS small integers.
+        folders = [row.folder for row in solution_ids.select(_run_folder().alias("folder")).distinct().collect()]
+        labels = labels.join(solution_ids.select("SolutionId").distinct(), "SolutionId", "left_semi")
+        periods = self.solution.periods.select("PeriodId", "StartDate", "EndDate")
+        return _report_rows(sums.where(F.col("folder").isin(folders)).drop("folder"), labels, periods, self.at)
+
+
 def detail_report(solution: Solution, properties: Sequence[str] = DETAIL_PROPERTIES) -> DataFrame:
     """Series-by-series system values; values whose period is unknown are dropped, NULLs kept."""
     cond = series_condition(child_class=None, properties=properties)

@@ -70,8 +70,11 @@ class SegmentedTable:
         return latest_by_key(rows, self.keys) if self.keys else rows
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        writer = rows.write.mode("overwrite")
-        (writer.partitionBy(*self.partition_by) if self.partition_by else writer).parquet(path)
+        if self.partition_by:
+            # A folder's rows meet before they are written: else every task would add a small file to every folder.
+            rows.hint("rebalance", *self.partition_by).write.mode("overwrite").partitionBy(*self.partition_by).parquet(path)
+        else:
+            rows.write.mode("overwrite").parquet(path)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch; a batch that runs again replaces what it wrote before."""

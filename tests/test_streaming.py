@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gridlens.operators import runs
-from gridlens.plans.reports import REPORT_AT, category_report
+from gridlens.plans.reports import REPORT_AT, CategoryReports, category_report
 from gridlens.sources.tables import read_solution
 from gridlens.streaming import status as S
 from gridlens.streaming.segments import SegmentedTable
@@ -85,6 +85,24 @@ def test_rerun_of_a_batch_does_not_repeat_rows(spark, tmp_path):
     assert_same_rows(spark_rows(S.collected_reports_table(spark, tables)), spark_rows(expected))
 
 
+def test_stored_reports_equal_those_of_the_tables(spark):
+    """Runs may be asked for in any order and again; the values are summed on the first call only."""
+    solution = read_solution(spark, SMALL)
+    reports = CategoryReports(solution, at=REPORT_AT)
+    runs = [r.SolutionId for r in solution.fullkeyinfo.select("SolutionId").distinct().orderBy("SolutionId").collect()]
+    for some in (runs[1:3], runs[:2], ["no such run"]):
+        ids = spark.createDataFrame([(run,) for run in some], "SolutionId string")
+        assert_same_rows(spark_rows(reports(ids)), spark_rows(category_report(solution, at=REPORT_AT, solution_ids=some)))
+        reports.solution = solution._replace(datapoints=solution.datapoints.limit(0))
+
+
+def test_a_batch_adds_one_file_to_a_folder(spark, tmp_path):
+    table = SegmentedTable(str(tmp_path), partition_by=["bucket"], schema="v bigint, batch_id int, bucket int")
+    table.write(spark.range(400, numPartitions=8).selectExpr("id as v", "cast(id % 5 as int) as bucket"), 0)
+    assert [len(list(folder.glob("part-*"))) for folder in tmp_path.glob("segment=*/bucket=*")] == [1] * 5
+    assert table.read(spark).where("v % 5 = bucket").count() == 400
+
+
 def test_segments_stay_few_and_a_stopped_merge_loses_nothing(spark, tmp_path):
     table = SegmentedTable(str(tmp_path), keys=["k"], schema="k int, v int, batch_id int", fanout=2)
     expected = {}
